@@ -207,13 +207,13 @@ def _has_ckpt(spark: SparkSession) -> bool:
 
 
 def note_rank(spark: SparkSession, note_links: DataFrame, notes: DataFrame, damping: float = 0.85,
-              tol: float = 1e-10, max_rounds: int = 300, checkpoint_every: int = 10) -> DataFrame:
+              tol: float = 1e-9, max_rounds: int = 300) -> DataFrame:
     """PageRank over the resolved link graph; dangling notes spread their rank evenly. Ranks sum to 1.
 
-    One job per round: the new ranks are cached while ``observe`` collects
-    the L1 change and the dangling mass that the next round spreads; every
-    ``checkpoint_every`` rounds the ranks are checkpointed to cut the lineage.
-    Stops when the change falls below ``tol``.
+    One job per round: the new ranks are checkpointed (which also cuts the
+    plan, since each round reads the previous ranks twice) while ``observe``
+    collects the L1 change and the dangling mass that the next round
+    spreads.  Stops when the change falls below ``tol``.
     """
     from pyspark.sql import Observation
 
@@ -231,7 +231,6 @@ def note_rank(spark: SparkSession, note_links: DataFrame, notes: DataFrame, damp
                          .select("node", F.col("deg").isNull().alias("dangling")))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = nodes.filter("dangling").count() / n
-    previous = None
     for i in range(1, max_rounds + 1):
         contrib = e.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") / F.col("deg")).alias("c"))
@@ -243,11 +242,7 @@ def note_rank(spark: SparkSession, note_links: DataFrame, notes: DataFrame, damp
         new = new.observe(obs, F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                           F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dmass"))
         new = new.select("node", "dangling", "rank")
-        new = _materialize(spark, new, cut=(i % checkpoint_every == 0))
-        if previous is not None:
-            previous.unpersist()
-        previous = ranks if ranks.is_cached else None
-        ranks = new
+        ranks = _materialize(spark, new)
         stats = obs.get
         dangling_mass = stats.get("dmass") or 0.0
         if (stats.get("delta") or 0.0) < tol:

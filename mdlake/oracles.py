@@ -1,6 +1,177 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests.
+"""Reference SQL (DuckDB dialect) stating what some queries return; the tests compare each query with it.
 
-Each constant is named for what it computes; ``ORACLE_SQL`` maps query names to them.
+The tables are registered as views under their own names.  Each constant is
+named for what it computes; ``ORACLE_SQL`` maps query names to them.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+_REQUESTS = """
+req AS (SELECT DISTINCT ON (query_id) * FROM search_requests WHERE query_embedding IS NOT NULL ORDER BY query_id)
+"""
+
+_SCORED_WITH_NOTES = """
+scored AS (
+  SELECT r.query_id, s.id AS section_id, s.note_id, s.raw_content, s.type AS section_type, s.section_order,
+         n.title AS note_title, n.file_path AS note_path,
+         1 - list_distance(r.query_embedding::DOUBLE[], s.embedding::DOUBLE[]) AS similarity,
+         r.match_threshold, least(coalesce(r.match_count, 200), 200) AS k
+  FROM req r
+  JOIN note_sections s ON s.embedding IS NOT NULL AND len(s.embedding) = len(r.query_embedding)
+  JOIN notes n ON s.note_id = n.id
+  WHERE r.folder_path IS NULL OR n.file_path LIKE r.folder_path || '%'
+)
+"""
+
+SECTIONS_ABOVE_THRESHOLD_PER_REQUEST = f"""
+WITH {_REQUESTS}, {_SCORED_WITH_NOTES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, section_id) AS rank
+  FROM scored WHERE similarity > match_threshold
+)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, section_id, note_id, raw_content, section_type, section_order,
+       note_title, note_path, similarity
+FROM ranked WHERE rank <= k
+"""
+
+BEST_FIFTY_SECTIONS_PER_REQUEST = f"""
+WITH {_REQUESTS}, {_SCORED_WITH_NOTES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, section_id) AS rank FROM scored)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, section_id, note_id, raw_content, section_type, section_order,
+       note_title, note_path, similarity
+FROM ranked WHERE rank <= 50
+"""
+
+CANDIDATE_SCORE_BUCKETS = f"""
+WITH cands AS ({BEST_FIFTY_SECTIONS_PER_REQUEST})
+SELECT query_id, trunc(round(similarity, 2) * 10) / 10.0 AS bucket, count(*) AS candidates
+FROM cands GROUP BY ALL
+"""
+
+SECTIONS_JOINED_TO_NOTES = """
+SELECT s.id AS section_id, s.note_id, s.raw_content, s.type AS section_type, s.section_order,
+       n.title AS note_title, n.file_path AS note_path
+FROM note_sections s JOIN notes n ON s.note_id = n.id
+"""
+
+EDGE_COUNTS_PER_NOTE = """
+SELECT n.id AS note_id, n.title,
+  (SELECT count(*) FROM note_links l WHERE l.end_node_id = n.id) AS in_edges,
+  (SELECT count(DISTINCT start_node_id) FROM note_links l WHERE l.end_node_id = n.id) AS in_sources,
+  (SELECT count(*) FROM note_links l WHERE l.start_node_id = n.id) AS out_edges,
+  (SELECT count(*) FROM note_links l WHERE l.start_node_id = n.id AND l.end_node_id IS NULL) AS out_dangling
+FROM notes n
+"""
+
+UNRESOLVED_TARGETS_BY_LOWER_TITLE = """
+SELECT lower(end_node_title) AS target_key, count(*) AS edges, count(DISTINCT start_node_id) AS source_notes,
+       count(DISTINCT end_node_title) AS spellings, min(end_node_title) AS example_title
+FROM note_links WHERE end_node_id IS NULL GROUP BY 1
+"""
+
+NOTES_WITHOUT_EDGES = """
+SELECT id, file_path, title FROM notes n
+WHERE NOT EXISTS (SELECT 1 FROM note_links l WHERE l.start_node_id = n.id OR l.end_node_id = n.id)
+"""
+
+MOST_LINKED_NOTES = """
+WITH g AS (
+  SELECT end_node_id, count(*) AS edges, count(DISTINCT start_node_id) AS sources
+  FROM note_links WHERE end_node_id IS NOT NULL GROUP BY 1
+), r AS (SELECT *, row_number() OVER (ORDER BY edges DESC, end_node_id) AS rank FROM g)
+SELECT CAST(rank AS INTEGER) AS rank, r.end_node_id, n.title, edges, sources
+FROM r LEFT JOIN notes n ON n.id = r.end_node_id WHERE rank <= 20
+"""
+
+NOTES_AND_LINKS_PER_FOLDER = """
+WITH f AS (
+  SELECT id, CASE WHEN strpos(file_path, '/') > 0 THEN regexp_extract(file_path, '^(.*)/[^/]*$', 1) ELSE '' END AS folder,
+         properties, content FROM notes
+)
+SELECT folder, count(*) AS notes, count(properties) AS with_properties,
+       sum(coalesce(length(content), 0)) AS content_chars,
+       coalesce(sum((SELECT count(*) FROM note_links l WHERE l.start_node_id = f.id)), 0) AS out_edges,
+       coalesce(sum((SELECT count(*) FROM note_links l WHERE l.start_node_id = f.id AND l.end_node_id IS NULL)), 0) AS dangling_edges
+FROM f GROUP BY folder
+"""
+
+STORED_TABLE_HEALTH = """
+SELECT (SELECT count(*) FROM notes) AS notes,
+       (SELECT count(*) FROM notes WHERE content IS NOT NULL AND content <> '') AS notes_with_content,
+       (SELECT count(*) FROM note_links) AS edges,
+       (SELECT count(*) FROM note_links WHERE end_node_id IS NULL) AS dangling_edges,
+       (SELECT count(*) FROM note_sections) AS sections,
+       (SELECT count(DISTINCT note_id) FROM note_sections WHERE note_id IN (SELECT id FROM notes)) AS notes_with_sections,
+       (SELECT count(*) FROM note_sections WHERE type = 'content') AS content_sections,
+       (SELECT coalesce(max(c), 0) FROM (SELECT count(*) AS c FROM note_sections WHERE type = 'content' GROUP BY note_id)) AS max_chunks_per_note
+"""
+
+FIRST_COPY_OF_EACH_EDGE = """
+SELECT id, start_node_id, start_node_title, end_node_id, end_node_title, relationship_type, context, section,
+       created_at, updated_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY start_node_id, start_node_title, end_node_id, end_node_title, relationship_type, context, section
+    ORDER BY created_at ASC NULLS LAST, id) AS r
+  FROM note_links)
+WHERE r = 1
+"""
+
+EDGES_IN_AND_OUT_OF_EVERY_NOTE = """
+SELECT n.id AS note_id, 'out' AS direction, l.id AS edge_id, l.end_node_id AS other_node_id,
+       l.end_node_title AS other_node_title, l.context, l.section
+FROM notes n JOIN note_links l ON l.start_node_id = n.id
+UNION ALL
+SELECT n.id, 'in', l.id, l.start_node_id, l.start_node_title, l.context, l.section
+FROM notes n JOIN note_links l ON l.end_node_id = n.id
+"""
+
+SECTIONS_TO_REBUILD = """
+WITH s AS (
+  SELECT s.*, n.id IS NOT NULL AS has_note, n.file_modified_at AS note_modified,
+         row_number() OVER (PARTITION BY s.note_id, s.section_order
+                            ORDER BY s.created_at DESC NULLS LAST, s.id DESC NULLS LAST) AS pos
+  FROM note_sections s LEFT JOIN notes n ON n.id = s.note_id
+)
+SELECT id AS section_id, note_id,
+       CASE WHEN NOT has_note THEN 'orphan' WHEN pos > 1 THEN 'copy'
+            WHEN note_modified > created_at THEN 'stale' END AS reason
+FROM s
+WHERE NOT has_note OR pos > 1 OR note_modified > created_at
+"""
+
+WORDS_PER_NOTE = """
+SELECT id AS note_id,
+  CAST(coalesce(len(regexp_extract_all(title, '[^\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+')), 0) AS INTEGER) AS title_words,
+  CAST(coalesce(len(regexp_extract_all(content, '[^\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+')), 0) AS INTEGER) AS content_words
+FROM notes
+"""
+
+CHARACTERS_PER_NOTE = """
+SELECT id AS note_id, CAST(coalesce(length(title), 0) AS INTEGER) AS title_chars,
+       CAST(coalesce(length(content), 0) AS INTEGER) AS content_chars
+FROM notes
+"""
+
+SHARED_TITLES = """
+WITH t AS (SELECT lower(title) AS title_key, id, file_path FROM notes WHERE title IS NOT NULL)
+SELECT title_key, count(*) AS notes, arg_min(id, file_path) AS winner_id, list_sort(list(file_path)) AS file_paths
+FROM t GROUP BY title_key HAVING count(*) >= 2
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
+    "search_candidates": BEST_FIFTY_SECTIONS_PER_REQUEST,
+    "similarity_histogram": CANDIDATE_SCORE_BUCKETS,
+    "sections_with_notes": SECTIONS_JOINED_TO_NOTES,
+    "backlink_counts": EDGE_COUNTS_PER_NOTE,
+    "dangling_link_report": UNRESOLVED_TARGETS_BY_LOWER_TITLE,
+    "orphan_notes": NOTES_WITHOUT_EDGES,
+    "popular_link_targets": MOST_LINKED_NOTES,
+    "folder_summary": NOTES_AND_LINKS_PER_FOLDER,
+    "table_counts": STORED_TABLE_HEALTH,
+    "dedupe_relationships": FIRST_COPY_OF_EACH_EDGE,
+    "note_neighbors": EDGES_IN_AND_OUT_OF_EVERY_NOTE,
+    "stale_sections": SECTIONS_TO_REBUILD,
+    "word_counts": WORDS_PER_NOTE,
+    "character_counts": CHARACTERS_PER_NOTE,
+    "title_collisions": SHARED_TITLES,
+}
