@@ -205,7 +205,8 @@ def scored_top_k(spark: SparkSession, requests: DataFrame, sections: DataFrame,
         bc = spark.sparkContext.broadcast(_prepare(block, plan))
         parts.append(sections.mapInArrow(_scorer(bc, plan), _OUT_SCHEMA))
     if not parts:
-        return spark.createDataFrame([], _OUT_SCHEMA).withColumn("rank", F.lit(1)).drop("_k")
+        empty = spark.createDataFrame([], _OUT_SCHEMA).withColumn("rank", F.lit(1))
+        return empty.select("query_id", "rank", *SECTION_COLUMNS, "similarity")
     local = parts[0]
     for p in parts[1:]:
         local = local.unionByName(p)

@@ -105,6 +105,11 @@ def build_relationships(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_root: st
     return store.write_version(links.build_relationships(t.notes, run_ts), "relationships", sort_by="start_node_id")
 
 
+def link_extraction_issues(spark, tables_dir):
+    """Notes the link graph skips, with the reason."""
+    return links.extraction_issues(_t(spark, tables_dir).notes)
+
+
 def note_headings(spark, tables_dir):
     return links.note_headings(_t(spark, tables_dir).notes)
 
@@ -413,3 +418,19 @@ def tag_counts(spark, tables_dir):
 
 def metadata_filter(spark, tables_dir, prop_key="status", prop_value="active", level=1, level_name="Projects"):
     return reports.metadata_filter(_t(spark, tables_dir).notes, prop_key, prop_value, level, level_name)
+
+
+# --- streams ------------------------------------------------------------------
+
+def sync_notes_stream(spark, tables_dir, root: str | None = None):
+    """Streams the file reads into the notes table; returns the table once drained."""
+    from mdlake.streaming.sync_stream import sync_notes_stream as run
+
+    return run(spark, tables_dir, root or workspace(spark, "sync_notes_stream"))
+
+
+def search_requests_stream(spark, tables_dir, root: str | None = None):
+    """Answers streamed search requests once each; returns every answer once drained."""
+    from mdlake.streaming.search_stream import search_requests_stream as run
+
+    return run(spark, tables_dir, root or workspace(spark, "search_requests_stream"))
