@@ -434,3 +434,19 @@ def search_requests_stream(spark, tables_dir, root: str | None = None):
     from mdlake.streaming.search_stream import search_requests_stream as run
 
     return run(spark, tables_dir, root or workspace(spark, "search_requests_stream"))
+
+
+def relationships_stream(spark, tables_dir, root: str | None = None):
+    """Streams the notes into the link graph; returns the edges once drained."""
+    from mdlake.streaming.links_stream import relationships_stream as run
+
+    return run(spark, tables_dir, root or workspace(spark, "relationships_stream"))
+
+
+def embeddings_stream(spark, tables_dir, root: str | None = None, model=None):
+    """Streams the notes into embedded sections; returns them once drained."""
+    from mdlake.config import ensure_importable
+    from mdlake.streaming.sections_stream import embeddings_stream as run
+
+    ensure_importable(spark)
+    return run(spark, tables_dir, root or workspace(spark, "embeddings_stream"), model)
