@@ -157,6 +157,102 @@ SELECT title_key, count(*) AS notes, arg_min(id, file_path) AS winner_id, list_s
 FROM t GROUP BY title_key HAVING count(*) >= 2
 """
 
+# White space as the notes' rules define it (Unicode White_Space plus U+001C..U+001F),
+# spelled out because RE2's \s is ASCII only.
+_WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_WS_CHARS = ("chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(28) || chr(29) || chr(30) || chr(31)"
+             " || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196)"
+             " || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233)"
+             " || chr(8239) || chr(8287) || chr(12288)")
+_LINK = r"\[\[([^\]]+)\]\]"
+_HEAD = r"(?m)^(#{1,6})" + _WS + r"*(.+)$"
+
+_LINK_ROWS = f"""
+parts AS (
+  SELECT id, content,
+         regexp_extract_all(content, '{_LINK}', 0) AS m,
+         regexp_extract_all(content, '{_LINK}', 1) AS g,
+         string_split_regex(content, '{_LINK}') AS p
+  FROM notes WHERE content IS NOT NULL
+),
+occ AS (
+  SELECT id, content, i, m[i] AS whole, g[i] AS raw,
+         coalesce(list_sum(list_transform(list_slice(p, 1, i), lambda x: length(x))), 0)
+         + coalesce(list_sum(list_transform(list_slice(m, 1, i - 1), lambda x: length(x))), 0) AS start
+  FROM (SELECT *, unnest(range(1, len(m) + 1)) AS i FROM parts)
+),
+links AS (
+  SELECT id AS note_id, CAST(start AS INTEGER) AS match_start, raw AS raw_link,
+         trim(split_part(split_part(raw, '|', 1), '#', 1), {_WS_CHARS}) AS target_title,
+         content, CAST(start AS BIGINT) AS start, CAST(start + length(whole) AS BIGINT) AS stop
+  FROM occ
+)
+"""
+
+_HEADING_ROWS = f"""
+hparts AS (
+  SELECT id,
+         regexp_extract_all(content, '{_HEAD}', 0) AS m,
+         regexp_extract_all(content, '{_HEAD}', 2) AS t,
+         string_split_regex(content, '{_HEAD}') AS p
+  FROM notes WHERE content IS NOT NULL
+),
+heads AS (
+  SELECT id AS note_id,
+         CAST(coalesce(list_sum(list_transform(list_slice(p, 1, i), lambda x: length(x))), 0)
+              + coalesce(list_sum(list_transform(list_slice(m, 1, i - 1), lambda x: length(x))), 0) AS INTEGER) AS heading_start,
+         trim(t[i], {_WS_CHARS}) AS heading_text
+  FROM (SELECT *, unnest(range(1, len(m) + 1)) AS i FROM hparts)
+)
+"""
+
+EVERY_WIKI_LINK = f"""
+WITH {_LINK_ROWS}
+SELECT note_id, match_start, raw_link, target_title FROM links WHERE target_title <> ''
+"""
+
+EVERY_HEADING = f"""
+WITH {_HEADING_ROWS}
+SELECT note_id, heading_start, heading_text FROM heads
+"""
+
+LINK_SNIPPETS = f"""
+WITH {_LINK_ROWS}
+SELECT note_id, match_start,
+       trim(replace(substring(content, greatest(start - 50, 0) + 1, stop + 50 - greatest(start - 50, 0)), chr(10), ' '),
+            {_WS_CHARS}) AS context
+FROM links WHERE target_title <> ''
+"""
+
+HEADING_ABOVE_EACH_LINK = f"""
+WITH {_LINK_ROWS}, {_HEADING_ROWS}
+SELECT l.note_id, l.match_start,
+       coalesce((SELECT h.heading_text FROM heads h WHERE h.note_id = l.note_id AND h.heading_start <= l.match_start
+                 ORDER BY h.heading_start DESC LIMIT 1), 'No Section') AS section
+FROM links l WHERE l.target_title <> ''
+"""
+
+TARGET_RESOLUTION = f"""
+WITH {_LINK_ROWS},
+targets AS (SELECT DISTINCT target_title FROM links WHERE target_title <> ''),
+winners AS (
+  SELECT lower(title) AS k, arg_min(id, file_path) AS end_node_id, arg_min(title, file_path) AS end_node_title,
+         count(*) AS candidates
+  FROM notes WHERE title IS NOT NULL GROUP BY 1
+)
+SELECT t.target_title, w.end_node_id, coalesce(w.end_node_title, t.target_title) AS end_node_title,
+       coalesce(w.candidates, 0) AS candidates
+FROM targets t LEFT JOIN winners w ON lower(t.target_title) = w.k
+"""
+
+DISTINCT_TARGETS_PER_NOTE = f"""
+WITH {_LINK_ROWS},
+per AS (SELECT note_id, list_sort(list(DISTINCT target_title)) AS targets FROM links WHERE target_title <> '' GROUP BY 1)
+SELECT n.id AS note_id, n.file_path, coalesce(per.targets, []) AS targets
+FROM notes n LEFT JOIN per ON per.note_id = n.id
+WHERE n.content IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "search_candidates": BEST_FIFTY_SECTIONS_PER_REQUEST,
@@ -174,4 +270,10 @@ ORACLE_SQL: dict[str, str] = {
     "word_counts": WORDS_PER_NOTE,
     "character_counts": CHARACTERS_PER_NOTE,
     "title_collisions": SHARED_TITLES,
+    "wiki_links": EVERY_WIKI_LINK,
+    "note_headings": EVERY_HEADING,
+    "link_context": LINK_SNIPPETS,
+    "link_sections": HEADING_ABOVE_EACH_LINK,
+    "resolve_links": TARGET_RESOLUTION,
+    "related_notes": DISTINCT_TARGETS_PER_NOTE,
 }
