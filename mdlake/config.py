@@ -106,13 +106,16 @@ def env_flag(name: str, default: bool = False) -> bool:
 _SHIPPED: set[int] = set()
 
 
-def ensure_importable(spark: SparkSession) -> None:
+def ensure_importable(spark: SparkSession | None = None) -> None:
     """Ship the mdlake package to Python workers once per SparkContext.
 
     Arrow UDFs are pickled by reference, so workers must import mdlake even
     when the job was started from another directory.  The package is zipped
     into the shared checkpoint folder and added with ``addPyFile``.
     """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mdlake.config import as_timestamp, ensure_importable
 from mdlake.functions.embedders import embedding_col
 from mdlake.functions.text import char_count, uuid_from, word_count
-from mdlake.functions.tokens import CHUNK_TARGET, chunks_col, token_count_col
+from mdlake.functions.tokens import CHUNK_TARGET, chunks_col, sections_col, token_count_col
 
 SECTION_OUT = ["note_id", "section_order", "type", "raw_content", "word_count", "character_count", "token_count"]
 STORED_ORDER = ["id", "note_id", "type", "raw_content", "embedding", "section_order", "word_count",
@@ -32,31 +32,28 @@ def chunk_by_tokens(spark: SparkSession, notes: DataFrame, encoding=None, target
 
 
 def note_sections(spark: SparkSession, notes: DataFrame, encoding=None, target: int = CHUNK_TARGET) -> DataFrame:
-    """Title section (order 0) and content chunks (order 1..n) with word, character and token counts."""
+    """Title section (order 0) and content chunks (order 1..n) with word, character and token counts.
+
+    One Arrow UDF call per batch of notes tokenizes each content once and
+    recounts each chunk; word and character counts stay in the JVM.
+    """
     ensure_importable(spark)
     base = notes.select(F.col("id").alias("note_id"), "title", "content")
-    title_part = F.when(
-        F.col("title").isNotNull() & (F.col("title") != ""),
-        F.array(F.struct(F.lit("title").alias("type"), F.col("title").alias("text"))),
-    ).otherwise(F.array().cast("array<struct<type:string,text:string>>"))
-    chunks = F.transform(
-        chunks_col(F.col("content"), encoding, target),
-        lambda c: F.struct(F.lit("content").alias("type"), c["chunk_text"].alias("text")),
-    )
-    parts = F.concat(title_part, F.coalesce(chunks, F.array().cast("array<struct<type:string,text:string>>")))
     has_title = (F.col("title").isNotNull() & (F.col("title") != "")).cast("int")
-    rows = base.select("note_id", has_title.alias("_t"), F.posexplode(parts))
+    rows = base.select("note_id", has_title.alias("_t"),
+                       F.posexplode(sections_col(F.col("title"), F.col("content"), encoding, target)))
     rows = rows.select(
         "note_id",
         (F.col("pos") + 1 - F.col("_t")).cast("int").alias("section_order"),
         F.col("col.type").alias("type"),
         F.col("col.text").alias("raw_content"),
+        F.col("col.tokens").alias("token_count"),
     )
     return rows.select(
         *SECTION_OUT[:4],
         word_count("raw_content").alias("word_count"),
         char_count("raw_content").alias("character_count"),
-        token_count_col(F.col("raw_content"), encoding).alias("token_count"),
+        "token_count",
     )
 
 
