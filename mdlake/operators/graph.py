@@ -110,8 +110,9 @@ def popular_link_targets(note_links: DataFrame, notes: DataFrame, top: int = 20)
     g = note_links.filter(F.col("end_node_id").isNotNull()).groupBy("end_node_id").agg(
         F.count(F.lit(1)).alias("edges"), F.countDistinct("start_node_id").alias("sources")
     )
-    w = Window.orderBy(F.desc("edges"), F.asc("end_node_id"))
-    ranked = g.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    # A per-partition top-n merged once; the rank is numbered on the few rows kept.
+    best = g.orderBy(F.desc("edges"), F.asc("end_node_id")).limit(top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("edges"), F.asc("end_node_id"))))
     t = notes.select(F.col("id").alias("end_node_id"), "title")
     return ranked.join(t, "end_node_id", "left").select(F.col("rank").cast("int"), "end_node_id", "title", "edges", "sources")
 
