@@ -253,6 +253,82 @@ FROM notes n LEFT JOIN per ON per.note_id = n.id
 WHERE n.content IS NOT NULL
 """
 
+LINKED_TITLE_LOOKUP = """
+WITH req AS (SELECT DISTINCT end_node_title AS requested_title FROM note_links WHERE end_node_title IS NOT NULL),
+w AS (SELECT lower(title) AS k, arg_min(id, file_path) AS id, arg_min(title, file_path) AS title, min(file_path) AS file_path
+      FROM notes WHERE title IS NOT NULL GROUP BY 1)
+SELECT r.requested_title, w.id, w.title, w.file_path FROM req r JOIN w ON lower(r.requested_title) = w.k
+"""
+
+DANGLING_EDGES_RESOLVED_NOW = """
+WITH w AS (SELECT lower(title) AS k, arg_min(id, file_path) AS id, arg_min(title, file_path) AS title
+           FROM notes WHERE title IS NOT NULL GROUP BY 1)
+SELECT l.id, l.start_node_id, l.start_node_title,
+       CASE WHEN l.end_node_id IS NULL AND w.id IS NOT NULL THEN w.id ELSE l.end_node_id END AS end_node_id,
+       CASE WHEN l.end_node_id IS NULL AND w.id IS NOT NULL THEN w.title ELSE l.end_node_title END AS end_node_title,
+       l.relationship_type, l.context, l.section, l.created_at,
+       CASE WHEN l.end_node_id IS NULL AND w.id IS NOT NULL THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE l.updated_at END AS updated_at
+FROM note_links l LEFT JOIN w ON l.end_node_id IS NULL AND lower(l.end_node_title) = w.k
+"""
+
+ROWS_REMOVED_BY_DELETION = """
+WITH d AS (SELECT DISTINCT note_id FROM note_deletions)
+SELECT 'notes' AS table_name, id AS row_id FROM notes WHERE id IN (SELECT note_id FROM d)
+UNION ALL
+SELECT 'note_sections', id FROM note_sections WHERE note_id IN (SELECT note_id FROM d)
+UNION ALL
+SELECT 'note_links', id FROM note_links WHERE start_node_id IN (SELECT note_id FROM d) OR end_node_id IN (SELECT note_id FROM d)
+"""
+
+CONSTRAINT_VIOLATIONS = """
+WITH ids AS (SELECT DISTINCT id FROM notes WHERE id IS NOT NULL)
+SELECT DISTINCT * FROM (
+  SELECT 'notes' AS table_name, id AS row_id, 'duplicate_key' AS rule, 'id' AS column_name FROM notes WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'note_sections', id, 'duplicate_key', 'id' FROM note_sections WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'note_links', id, 'duplicate_key', 'id' FROM note_links WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'notes', file_path, 'duplicate_path', 'file_path' FROM notes WHERE file_path IS NOT NULL GROUP BY file_path HAVING count(*) > 1
+  UNION ALL SELECT 'notes', id, 'null_required', 'id' FROM notes WHERE id IS NULL
+  UNION ALL SELECT 'notes', id, 'null_required', 'file_path' FROM notes WHERE file_path IS NULL
+  UNION ALL SELECT 'note_sections', id, 'null_required', 'id' FROM note_sections WHERE id IS NULL
+  UNION ALL SELECT 'note_sections', id, 'null_required', 'note_id' FROM note_sections WHERE note_id IS NULL
+  UNION ALL SELECT 'note_sections', id, 'null_required', 'type' FROM note_sections WHERE type IS NULL
+  UNION ALL SELECT 'note_sections', id, 'null_required', 'raw_content' FROM note_sections WHERE raw_content IS NULL
+  UNION ALL SELECT 'note_links', id, 'null_required', 'id' FROM note_links WHERE id IS NULL
+  UNION ALL SELECT 'note_links', id, 'null_required', 'start_node_id' FROM note_links WHERE start_node_id IS NULL
+  UNION ALL SELECT 'note_links', id, 'null_required', 'start_node_title' FROM note_links WHERE start_node_title IS NULL
+  UNION ALL SELECT 'note_links', id, 'null_required', 'end_node_title' FROM note_links WHERE end_node_title IS NULL
+  UNION ALL SELECT 'note_sections', id, 'orphan_reference', 'note_id' FROM note_sections WHERE note_id IS NOT NULL AND note_id NOT IN (SELECT id FROM ids)
+  UNION ALL SELECT 'note_links', id, 'orphan_reference', 'start_node_id' FROM note_links WHERE start_node_id IS NOT NULL AND start_node_id NOT IN (SELECT id FROM ids)
+  UNION ALL SELECT 'note_links', id, 'orphan_reference', 'end_node_id' FROM note_links WHERE end_node_id IS NOT NULL AND end_node_id NOT IN (SELECT id FROM ids)
+  UNION ALL SELECT 'note_sections', id, 'bad_vector_length', 'embedding' FROM note_sections WHERE embedding IS NOT NULL AND len(embedding) <> 1536
+  UNION ALL SELECT 'note_sections', id, 'bad_section_type', 'type' FROM note_sections WHERE type IS NULL OR type NOT IN ('title', 'content')
+)
+"""
+
+FRONTMATTER_TAGS = """
+WITH t AS (
+  SELECT id, json_extract(properties, '$.tags') AS tags FROM notes
+  WHERE properties IS NOT NULL AND json_valid(properties) AND json_type(properties) = 'OBJECT'
+), tags AS (
+  SELECT id, unnest(json_extract_string(tags, '$[*]')) AS tag, unnest(json_transform(json_extract(tags, '$[*]'), '["JSON"]')) AS raw
+  FROM t WHERE json_type(tags) = 'ARRAY'
+  UNION ALL
+  SELECT id, json_extract_string(tags, '$') AS tag, tags AS raw FROM t WHERE json_type(tags) = 'VARCHAR'
+)
+SELECT tag, count(DISTINCT id) AS notes FROM tags WHERE json_type(raw) = 'VARCHAR' GROUP BY tag
+"""
+
+FRONTMATTER_KEYS = """
+WITH o AS (SELECT id, properties FROM notes
+           WHERE properties IS NOT NULL AND json_valid(properties) AND json_type(properties) = 'OBJECT'),
+k AS (SELECT id, unnest(json_keys(properties)) AS key, properties FROM o),
+kv AS (SELECT id, key, json_type(json_extract(properties, '$."' || replace(key, '"', '\\"') || '"')) AS kind FROM k)
+SELECT key, count(DISTINCT id) AS notes,
+       count(DISTINCT id) FILTER (WHERE kind NOT IN ('ARRAY', 'OBJECT')) AS scalar_notes,
+       count(DISTINCT id) FILTER (WHERE kind = 'ARRAY') AS list_notes
+FROM kv GROUP BY key
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "search_candidates": BEST_FIFTY_SECTIONS_PER_REQUEST,
@@ -276,4 +352,10 @@ ORACLE_SQL: dict[str, str] = {
     "link_sections": HEADING_ABOVE_EACH_LINK,
     "resolve_links": TARGET_RESOLUTION,
     "related_notes": DISTINCT_TARGETS_PER_NOTE,
+    "note_by_title": LINKED_TITLE_LOOKUP,
+    "reresolve_dangling_links": DANGLING_EDGES_RESOLVED_NOW,
+    "delete_notes_cascade": ROWS_REMOVED_BY_DELETION,
+    "validate_tables": CONSTRAINT_VIOLATIONS,
+    "tag_counts": FRONTMATTER_TAGS,
+    "property_key_counts": FRONTMATTER_KEYS,
 }
