@@ -136,60 +136,102 @@ _OUT_SCHEMA = T.StructType([
 ])
 
 
+#: Requests scored together against one batch (bounds the score matrix).
+QUERY_CHUNK = 512
+#: (request, section) pairs whose exact distance is computed at once.
+PAIR_CHUNK = 8192
+
+
+def _score_group(g: dict, s: np.ndarray, sid: np.ndarray, paths, plan: _Plan):
+    """Best rows of one batch for every request of one width group, vectorized over requests.
+
+    Returns (row indices into ``s``, request positions, exact similarities).
+    """
+    s_sq = np.einsum("ij,ij->i", s, s)
+    nq = len(g["query_id"])
+    out_r, out_q, out_s = [], [], []
+    for lo in range(0, nq, QUERY_CHUNK):
+        hi = min(lo + QUERY_CHUNK, nq)
+        q = g["q"][lo:hi]
+        fast = V.fast_similarity(q, s, s_sq)
+        valid = np.ones(fast.shape, dtype=bool)
+        k = np.minimum(g["k"][lo:hi], len(sid))
+        if plan.use_threshold:
+            thr = np.array([np.nan if t is None else t for t in g["thr"][lo:hi]], dtype=np.float64)
+            k = np.where(np.isnan(thr), 0, k)
+            valid &= fast > np.nan_to_num(thr, nan=np.inf)[:, None] - V.SLACK
+        if plan.use_folder:
+            folders = g["folder"][lo:hi]
+            for folder in {f for f in folders if f is not None}:
+                rx = V.like_prefix_regex(folder)
+                hit = np.fromiter((p is not None and rx.match(p) is not None for p in paths), dtype=bool, count=len(paths))
+                rows = [j for j, f in enumerate(folders) if f == folder]
+                valid[rows] &= hit[None, :]
+        k = np.where(k > 0, k, 0)
+        kmax = int(k.max()) if len(k) else 0
+        if kmax == 0:
+            continue
+        masked = np.where(valid, fast, -np.inf)
+        if kmax < masked.shape[1]:
+            top = -np.partition(-masked, kmax - 1, axis=1)[:, :kmax]
+        else:
+            top = masked
+        top = -np.sort(-top, axis=1)
+        kth = top[np.arange(len(k)), np.maximum(k, 1) - 1]
+        cand = valid & (masked >= kth[:, None] - V.SLACK) & (k[:, None] > 0)
+        qi, ri = np.nonzero(cand)
+        if len(qi) == 0:
+            continue
+        exact = np.empty(len(qi))
+        for a in range(0, len(qi), PAIR_CHUNK):
+            b = min(a + PAIR_CHUNK, len(qi))
+            d = s[ri[a:b]] - q[qi[a:b]]
+            exact[a:b] = 1.0 - np.sqrt(np.einsum("ij,ij->i", d, d))
+        keep = np.ones(len(qi), dtype=bool)
+        if plan.use_threshold:
+            keep &= exact > thr[qi]
+        qi, ri, exact = qi[keep], ri[keep], exact[keep]
+        order = np.lexsort((sid[ri], -exact, qi))
+        qi, ri, exact = qi[order], ri[order], exact[order]
+        starts = np.searchsorted(qi, qi, side="left")
+        pos = np.arange(len(qi)) - starts
+        keep = pos < k[qi]
+        out_r.append(ri[keep])
+        out_q.append(qi[keep] + lo)
+        out_s.append(exact[keep])
+    if not out_r:
+        return None
+    return np.concatenate(out_r), np.concatenate(out_q), np.concatenate(out_s)
+
+
 def _scorer(bc, plan: _Plan):
     def score(batches):
         groups = bc.value
         for batch in batches:
             out_idx, out_q, out_sim, out_k = [], [], [], []
             ids = np.asarray(batch.column("section_id").to_numpy(zero_copy_only=False), dtype=object)
-            paths = batch.column("note_path").to_pylist() if plan.use_folder else None
+            all_paths = batch.column("note_path").to_pylist() if plan.use_folder else None
             for dim, g in groups.items():
                 rows, s = V.list_matrix(batch.column("embedding"), dim)
                 if len(rows) == 0:
                     continue
-                sid = ids[rows]
-                s_sq = np.einsum("ij,ij->i", s, s)
-                fast = V.fast_similarity(g["q"], s, s_sq)
-                masks = {}
-                for j in range(len(g["query_id"])):
-                    k = int(g["k"][j])
-                    thr = g["thr"][j]
-                    if k <= 0 or (plan.use_threshold and thr is None):
-                        continue
-                    keep = np.ones(len(rows), dtype=bool)
-                    folder = g["folder"][j] if plan.use_folder else None
-                    if folder is not None:
-                        if folder not in masks:
-                            rx = V.like_prefix_regex(folder)
-                            masks[folder] = np.fromiter(
-                                (p is not None and rx.match(p) is not None for p in (paths[r] for r in rows)),
-                                dtype=bool, count=len(rows),
-                            )
-                        keep &= masks[folder]
-                    if plan.use_threshold:
-                        keep &= fast[j] > thr - V.SLACK
-                    cand = np.nonzero(keep)[0]
-                    if len(cand) == 0:
-                        continue
-                    if len(cand) > k:
-                        kth = np.partition(-fast[j, cand], k - 1)[k - 1]
-                        cand = cand[-fast[j, cand] <= kth + V.SLACK]
-                    exact = V.exact_similarity(g["q"][j], s[cand])
-                    if plan.use_threshold:
-                        ok = exact > thr
-                        cand, exact = cand[ok], exact[ok]
-                    pick = V.top_rows(exact, sid[cand], k)
-                    out_idx.append(rows[cand[pick]])
-                    out_sim.append(exact[pick])
-                    out_q.append(np.full(len(pick), g["query_id"][j], dtype=np.int64))
-                    out_k.append(np.full(len(pick), k, dtype=np.int64))
+                paths = [all_paths[r] for r in rows] if plan.use_folder else None
+                got = _score_group(g, s, ids[rows], paths, plan)
+                if got is None:
+                    continue
+                ri, qj, sim = got
+                out_idx.append(rows[ri])
+                out_sim.append(sim)
+                out_q.append(g["query_id"][qj])
+                out_k.append(g["k"][qj])
             if not out_idx:
                 continue
             idx = np.concatenate(out_idx)
             taken = batch.select(SECTION_COLUMNS).take(pa.array(idx))
-            arrays = [pa.array(np.concatenate(out_q), pa.int64())]
+            arrays = [pa.array(np.concatenate(out_q).astype(np.int64), pa.int64())]
             arrays += [taken.column(c) for c in SECTION_COLUMNS]
-            arrays += [pa.array(np.concatenate(out_sim), pa.float64()), pa.array(np.concatenate(out_k), pa.int64())]
+            arrays += [pa.array(np.concatenate(out_sim), pa.float64()),
+                       pa.array(np.concatenate(out_k).astype(np.int64), pa.int64())]
             arrays = [a.cast(f[1]) if a.type != f[1] else a for a, f in zip(arrays, _OUT_FIELDS)]
             yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(_OUT_FIELDS))
 
