@@ -331,6 +331,7 @@ FROM kv GROUP BY key
 
 ORACLE_SQL: dict[str, str] = {
     "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
+    "sql_match_function": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "search_candidates": BEST_FIFTY_SECTIONS_PER_REQUEST,
     "similarity_histogram": CANDIDATE_SCORE_BUCKETS,
     "sections_with_notes": SECTIONS_JOINED_TO_NOTES,

@@ -226,6 +226,14 @@ def match_notes_by_similarity(spark, tables_dir):
     return search.match_notes_by_similarity(spark, t.search_requests, t.note_sections, t.notes)
 
 
+def sql_match_function(spark, tables_dir):
+    """Registers the SQL table function and applies it laterally to every request."""
+    from mdlake.operators.sql_functions import match_via_sql_function
+
+    t = _t(spark, tables_dir)
+    return match_via_sql_function(spark, t.search_requests, t.note_sections, t.notes)
+
+
 def search_candidates(spark, tables_dir):
     t = _t(spark, tables_dir)
     return search.search_candidates(spark, t.search_requests, t.note_sections, t.notes)

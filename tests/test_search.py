@@ -83,3 +83,21 @@ def test_like_prefix_rule():
     assert rx.match("Workshop/b.md") and rx.match("Work/a.md") and not rx.match("work/a.md")
     assert like_prefix_regex("W_rk").match("Wark/x.md")
     assert like_prefix_regex("a%b").match("a/x/b.md")
+
+
+def test_sql_table_function_with_a_literal_vector(spark):
+    from mdlake.operators.sql_functions import register_match_function
+    from mdlake.sources.tables import VaultTables
+
+    t = VaultTables(spark, data_dir("sf0.1"))
+    register_match_function(spark, t.note_sections, t.notes)
+    req = search.distinct_requests(t.search_requests).filter("match_threshold IS NOT NULL").orderBy("query_id").first()
+    vec = ", ".join(f"CAST({x!r} AS FLOAT)" for x in req.query_embedding)
+    folder = "NULL" if req.folder_path is None else "'" + req.folder_path.replace("'", "''") + "'"
+    count = "NULL" if req.match_count is None else str(req.match_count)
+    rows = spark.sql(
+        f"SELECT section_id, similarity FROM match_notes_by_similarity(array({vec}), {req.match_threshold!r}, {count}, {folder})"
+    ).collect()
+    batch = search.match_notes_by_similarity(spark, t.search_requests, t.note_sections, t.notes)
+    want = batch.filter(batch.query_id == req.query_id).orderBy("rank").collect()
+    assert [(r.section_id, round(r.similarity, 9)) for r in rows] == [(r.section_id, round(r.similarity, 9)) for r in want]

@@ -105,3 +105,29 @@ def test_ann_recall(spark):
         assert len(got.get(r["query_id"], ())) == min(10, len(secs))
         recalls.append(len(exact & got.get(r["query_id"], set())) / len(exact))
     assert np.mean(recalls) >= 0.9
+
+
+def test_near_duplicates_in_one_crowded_cell(spark):
+    # Invented vectors: most sit close to one point, so one cell is crowded and must be split.
+    from mdlake import schemas
+    import datetime as dt
+
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=1536)
+    base /= np.linalg.norm(base)
+    vecs = []
+    for i in range(90):
+        v = base + (0.001 if i < 60 else 1.0) * rng.normal(size=1536)
+        vecs.append((v / np.linalg.norm(v)).astype(np.float32))
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"s{i:02d}", f"n{i % 45}", "content", "x", [float(x) for x in v], 1, 1, 1, 1, t0, t0)
+            for i, v in enumerate(vecs)]
+    df = spark.createDataFrame(rows, schemas.NOTE_SECTIONS)
+    want = set()
+    for i in range(90):
+        for j in range(i + 1, 90):
+            if i % 45 != j % 45 and _sim(vecs[i], vecs[j]) >= 0.9:
+                want.add((f"s{i:02d}", f"s{j:02d}"))
+    got = vector_joins.near_duplicate_sections(spark, df, 0.9, block_rows=8).collect()
+    assert {(r.section_a, r.section_b) for r in got} == want
+    assert len(want) > 100
