@@ -80,6 +80,29 @@ def sync_notes(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_root: str | None
     return store.write_version(merged, "notes", sort_by="file_path")
 
 
+def sync_folder(spark, vault_dir: str, notes_dir: str | None = None, run_ts=DEFAULT_RUN_TS,
+                store_root: str | None = None):
+    """Sync a vault folder into the notes table: read every file, then upsert by path.
+
+    ``notes_dir`` holds the current ``notes.parquet`` (omit it for a first
+    sync); the result is written as a new table version.
+    """
+    from mdlake import schemas
+    from mdlake.config import ensure_importable
+    from mdlake.sources.vault_folder import read_vault_folder
+
+    ensure_importable(spark)
+    apply_session_conf(spark)
+    files = read_vault_folder(spark, vault_dir)
+    if notes_dir:
+        notes = spark.read.schema(schemas.NOTES).parquet(f"{notes_dir}/notes.parquet")
+    else:
+        notes = spark.createDataFrame([], schemas.NOTES)
+    store = TableStore(spark, store_root or workspace(spark, "sync_folder"))
+    store.write_version(ingest.rejected_files(files), "rejected_files")
+    return store.write_version(upsert.sync_notes(files, notes, run_ts), "notes", sort_by="file_path")
+
+
 def upsert_notes(spark, tables_dir, from_ts=None, to_ts=None, run_ts=DEFAULT_RUN_TS, store_root: str | None = None):
     """Upsert one window of reads; by default the window spans every read in the table."""
     from mdlake.config import ensure_importable
