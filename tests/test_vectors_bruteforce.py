@@ -24,8 +24,8 @@ def _sim(a, b):
     return 1.0 - np.sqrt(((np.asarray(a, dtype=np.float64) - np.asarray(b, dtype=np.float64)) ** 2).sum())
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_similar_notes(spark, sf):
+@pytest.mark.parametrize("sf,block_rows", [("sf0.01", 4096), ("sf0.01", 12), ("odd", 20)])
+def test_similar_notes(spark, sf, block_rows):
     folder = data_dir(sf)
     secs = _sections(folder, with_notes=True)
     best = {}
@@ -41,7 +41,7 @@ def test_similar_notes(spark, sf):
     want = {n: [o for _, o in sorted(v)[:5]] for n, v in want.items()}
     t = VaultTables(spark, folder)
     got = {}
-    for r in vector_joins.similar_notes(spark, t.note_sections, t.notes).collect():
+    for r in vector_joins.similar_notes(spark, t.note_sections, t.notes, block_rows=block_rows).collect():
         got.setdefault(r.note_id, []).append((r.rank, r.other_note_id, r.similarity))
     assert set(got) == set(want)
     for n, rows in got.items():
