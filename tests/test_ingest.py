@@ -16,6 +16,7 @@ def reads(spark, rows):
 
 
 def test_scan_latest_decoded_and_rejected(spark):
+    # Made-up file reads for the test; "bad.md" and "nul.md" are deliberately corrupted.
     vf = reads(spark, [
         ("a.md", b"old", 1), ("a.md", b"x\r\ny\rz", 5), ("a.md", b"x\r\ny\rz", 5),
         ("bad.md", b"\xff\xfe", 2), ("nul.md", b"a\x00b", 2), ("U.MD", b"# u", 1), ("n.txt", b"t", 1),

@@ -18,6 +18,7 @@ def notes_df(spark, rows):
 
 
 def test_build_relationships_resolves_by_lowercased_title(spark):
+    # Made-up notes for the test.
     notes = notes_df(spark, [
         ("1", "b/x.md", "Target", "# Target\n[[target]] [[Missing|m]] [[#local]]"),
         ("2", "a/y.md", "TARGET", "[[Target#h]]\n## S\n[[  Target  ]]"),

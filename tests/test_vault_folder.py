@@ -9,7 +9,8 @@ from mdlake.operators import ingest
 from mdlake.sources.vault_folder import read_vault_folder
 from tests.conftest import data_dir
 
-FILES = {  # invented notes, including the odd kinds a vault holds
+# Made-up files for the test, including the odd kinds a vault holds and one corrupted note.
+FILES = {
     "a.md": b"# A\r\n[[B]]",
     "_templates/t.md": b"# T",
     ".trash/x.md": b"",
