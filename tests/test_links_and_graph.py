@@ -83,3 +83,68 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for v in nodes:
         assert got[v] == pytest.approx(r[v], abs=1e-8)
+
+
+def _stored_graph(folder):
+    import pyarrow.parquet as pq
+
+    notes = [r["id"] for r in pq.read_table(f"{folder}/notes.parquet", columns=["id"]).to_pylist()]
+    links = pq.read_table(f"{folder}/note_links.parquet", columns=["start_node_id", "end_node_id"]).to_pylist()
+    return notes, [(r["start_node_id"], r["end_node_id"]) for r in links if r["end_node_id"] is not None]
+
+
+def test_components_reachability_and_rank_on_stored_graph(spark):
+    from mdlake.plans import jobs
+
+    folder = data_dir("sf0.01")
+    notes, edges = _stored_graph(folder)
+    ids = set(notes)
+    parent = {n: n for n in notes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        if a in ids and b in ids:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in notes:
+        members.setdefault(find(n), []).append(n)
+    want = {n: (min(members[find(n)]), len(members[find(n)])) for n in notes}
+    got = {r.note_id: (r.component_id, r.component_size) for r in jobs.note_components(spark, folder).collect()}
+    assert got == want
+
+    out = {}
+    for a, b in set(edges):
+        out.setdefault(a, set()).add(b)
+    want_reach = set()
+    for seed in notes:
+        frontier, seen = {seed}, {}
+        for hop in (1, 2):
+            frontier = {b for a in frontier for b in out.get(a, ())} - set(seen) - {seed}
+            for b in frontier:
+                seen[b] = hop
+        want_reach |= {(seed, b, h) for b, h in seen.items()}
+    got_reach = {(r.seed_id, r.note_id, r.hops) for r in jobs.link_reachability(spark, folder).collect()}
+    assert got_reach == want_reach
+
+    pairs = {(a, b) for a, b in edges if a in ids and b in ids and a != b}
+    deg = {}
+    for a, _ in pairs:
+        deg[a] = deg.get(a, 0) + 1
+    n, d = len(notes), 0.85
+    r = {v: 1 / n for v in notes}
+    for _ in range(300):
+        dm = sum(r[v] for v in notes if v not in deg)
+        nxt = {v: (1 - d) / n + d * dm / n for v in notes}
+        for a, b in pairs:
+            nxt[b] += d * r[a] / deg[a]
+        r = nxt
+    got_rank = {row.note_id: row.rank for row in jobs.note_rank(spark, folder).collect()}
+    assert set(got_rank) == set(notes)
+    assert max(abs(got_rank[v] - r[v]) for v in notes) < 1e-8
