@@ -48,3 +48,11 @@ def test_upsert_keeps_ids_and_never_deletes(spark):
     assert out["gone.md"].sync_modified_at == T0.replace(tzinfo=None)
     again = upsert.sync_notes(vf, upsert.sync_notes(vf, notes, "2026-01-01").cache(), "2026-01-02")
     assert {r.file_path: r.id for r in again.collect()} == {k: v.id for k, v in out.items()}
+
+
+def test_rename_adds_a_row_and_keeps_the_old_one(spark):
+    notes = spark.createDataFrame([("id-old", "old/name.md", "N", "# N", None, None, T0, T0, T0)], schemas.NOTES)
+    vf = reads(spark, [("new/name.md", b"# N", 3)])
+    out = {r.file_path: r for r in upsert.sync_notes(vf, notes, "2026-01-01").collect()}
+    assert set(out) == {"old/name.md", "new/name.md"}
+    assert out["old/name.md"].id == "id-old" and out["new/name.md"].id != "id-old"

@@ -148,3 +148,23 @@ def test_components_reachability_and_rank_on_stored_graph(spark):
     got_rank = {row.note_id: row.rank for row in jobs.note_rank(spark, folder).collect()}
     assert set(got_rank) == set(notes)
     assert max(abs(got_rank[v] - r[v]) for v in notes) < 1e-8
+
+
+def test_cascade_keeps_only_other_notes_dangling_edges(spark):
+    from mdlake.operators import maintenance
+
+    # Made-up notes, sections and edges: A -> B, B -> C, A -> (dangling); note B is deleted.
+    notes = notes_df(spark, [("A", "a.md", "A", ""), ("B", "b.md", "B", ""), ("C", "c.md", "C", "")])
+    secs = spark.createDataFrame([("sB", "B", "title", "B", None, 0, 1, 1, 1, T0, T0),
+                                  ("sA", "A", "title", "A", None, 0, 1, 1, 1, T0, T0)], schemas.NOTE_SECTIONS)
+    links_df = spark.createDataFrame([
+        ("e1", "A", "A", "B", "B", "default", None, None, T0, T0),
+        ("e2", "B", "B", "C", "C", "default", None, None, T0, T0),
+        ("e3", "A", "A", None, "Nowhere", "default", None, None, T0, T0),
+    ], schemas.NOTE_LINKS)
+    dels = spark.createDataFrame([("B", None, T0), ("B", "b.md", T0), ("Z", None, T0)], schemas.NOTE_DELETIONS)
+    removed = {(r.table_name, r.row_id) for r in maintenance.deletion_plan(dels, notes, secs, links_df).collect()}
+    assert removed == {("notes", "B"), ("note_sections", "sB"), ("note_links", "e1"), ("note_links", "e2")}
+    kept_notes, kept_secs, kept_links = maintenance.apply_deletions(dels, notes, secs, links_df)
+    assert {r.id for r in kept_links.collect()} == {"e3"}
+    assert {r.id for r in kept_notes.collect()} == {"A", "C"} and {r.id for r in kept_secs.collect()} == {"sA"}
