@@ -36,7 +36,7 @@ def note_reads(vault_files: DataFrame) -> DataFrame:
         vault_files.filter(F.col("file_path").endswith(NOTE_SUFFIX))
         .withColumn("reason", reason)
         .withColumn("text", F.when(F.col("reason").isNull(), normalize_newlines(raw)))
-        .withColumn("size_bytes", F.coalesce(F.col("size_bytes"), F.octet_length("content")).cast("bigint"))
+        .withColumn("size_bytes", F.octet_length("content").cast("bigint"))
     )
 
 
