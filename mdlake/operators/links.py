@@ -158,3 +158,30 @@ def related_notes(notes: DataFrame) -> DataFrame:
         "file_path",
         F.array_sort(F.array_distinct(F.transform("links", lambda l: l["target"]))).alias("targets"),
     )
+
+
+EDGE_KEY = ["start_node_id", "end_node_title", "context", "section"]
+
+
+def link_drift(notes: DataFrame, note_links: DataFrame) -> DataFrame:
+    """Per note, how far the stored edges have drifted from a fresh extraction of its links.
+
+    Edges compare as a multiset of (target title as resolved, context,
+    section): ``missing`` counts fresh edges the store lacks, ``extra``
+    stored edges no longer extracted.  Notes whose edges agree give no row,
+    so the result lists exactly the notes to re-link.  Both sides are
+    counted per key before the join, so a hub with many identical links
+    costs one row per key.
+    """
+    fresh = relationships_from(notes, notes).groupBy(*EDGE_KEY).agg(F.count(F.lit(1)).alias("fresh_n"))
+    stored = note_links.groupBy(*EDGE_KEY).agg(F.count(F.lit(1)).alias("stored_n"))
+    j = fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in EDGE_KEY], "full_outer").select(
+        F.coalesce(fresh.start_node_id, stored.start_node_id).alias("note_id"),
+        F.coalesce("fresh_n", F.lit(0)).alias("fresh_n"), F.coalesce("stored_n", F.lit(0)).alias("stored_n"))
+    per_note = j.groupBy("note_id").agg(
+        F.sum("stored_n").cast("bigint").alias("stored_edges"),
+        F.sum("fresh_n").cast("bigint").alias("fresh_edges"),
+        F.sum(F.greatest(F.col("fresh_n") - F.col("stored_n"), F.lit(0))).cast("bigint").alias("missing"),
+        F.sum(F.greatest(F.col("stored_n") - F.col("fresh_n"), F.lit(0))).cast("bigint").alias("extra"),
+    )
+    return per_note.filter((F.col("missing") > 0) | (F.col("extra") > 0))

@@ -133,6 +133,12 @@ def link_extraction_issues(spark, tables_dir):
     return links.extraction_issues(_t(spark, tables_dir).notes)
 
 
+def link_drift(spark, tables_dir):
+    """Notes whose stored edges differ from a fresh extraction of their links."""
+    t = _t(spark, tables_dir)
+    return links.link_drift(t.notes, t.note_links)
+
+
 def note_headings(spark, tables_dir):
     return links.note_headings(_t(spark, tables_dir).notes)
 

@@ -168,3 +168,15 @@ def test_cascade_keeps_only_other_notes_dangling_edges(spark):
     kept_notes, kept_secs, kept_links = maintenance.apply_deletions(dels, notes, secs, links_df)
     assert {r.id for r in kept_links.collect()} == {"e3"}
     assert {r.id for r in kept_notes.collect()} == {"A", "C"} and {r.id for r in kept_secs.collect()} == {"sA"}
+
+
+def test_link_drift_counts_missing_and_extra_edges(spark):
+    # Made-up notes and stored edges: note 1 gained a link, note 2 lost one, note 3 is unchanged.
+    notes = notes_df(spark, [("1", "a.md", "One", "[[Two]] [[Three]]"), ("2", "b.md", "Two", "plain"),
+                             ("3", "c.md", "Three", "[[One]]")])
+    fresh = links.build_relationships(notes, "2026-01-01")
+    stored = fresh.filter("match_start <> 8").drop("match_start")
+    lost = spark.createDataFrame([("x", "2", "Two", None, "Gone", "default", "[[Gone]]", "No Section", T0, T0)],
+                                 schemas.NOTE_LINKS)
+    got = {r.note_id: (r.missing, r.extra) for r in links.link_drift(notes, stored.unionByName(lost)).collect()}
+    assert got == {"1": (1, 0), "2": (0, 1)}
