@@ -67,6 +67,19 @@ def sections_with_notes(note_sections: DataFrame, notes: DataFrame, with_embeddi
     return out.select(*SECTION_COLUMNS, *(["embedding"] if with_embedding else []))
 
 
+def search_layout(store, notes: DataFrame, note_sections: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Store notes and sections bucketed by note id, so every later search joins them without a shuffle.
+
+    Writing the layout shuffles each table once; searches over it then
+    stream both tables bucket by bucket.  Returns (notes, sections).
+    """
+    n = store.write_bucketed(notes.select("id", "title", "file_path"), "search_notes", "id", buckets)
+    s = store.write_bucketed(
+        note_sections.select("id", "note_id", "raw_content", "type", "section_order", "embedding"),
+        "search_sections", "note_id", buckets)
+    return n, s
+
+
 def sections_alone(note_sections: DataFrame) -> DataFrame:
     """Sections without the notes join (title and path null)."""
     return note_sections.select(

@@ -94,3 +94,16 @@ class TableStore:
             if row[0] == "Location":
                 return row[1]
         return None
+
+    def write_bucketed(self, df: DataFrame, table: str, column: str, buckets: int) -> DataFrame:
+        """Write ``df`` as a new version bucketed (and sorted) by ``column``.
+
+        Two tables bucketed by their join keys with the same bucket count
+        join without a shuffle.  The previous version's files stay on disk.
+        """
+        location = self.new_location(table)
+        name = self.qualified(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        (df.write.bucketBy(buckets, column).sortBy(column).option("path", location)
+         .mode("errorifexists").saveAsTable(name))
+        return self.read(table)

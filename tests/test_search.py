@@ -101,3 +101,25 @@ def test_sql_table_function_with_a_literal_vector(spark):
     batch = search.match_notes_by_similarity(spark, t.search_requests, t.note_sections, t.notes)
     want = batch.filter(batch.query_id == req.query_id).orderBy("rank").collect()
     assert [(r.section_id, round(r.similarity, 9)) for r in rows] == [(r.section_id, round(r.similarity, 9)) for r in want]
+
+
+def test_bucketed_layout_joins_without_a_shuffle(spark):
+    import tempfile
+
+    from mdlake.sources.tables import TableStore, VaultTables
+
+    t = VaultTables(spark, data_dir("sf0.01"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="mdlake-layout-"))
+    notes, secs = search.search_layout(store, t.notes, t.note_sections, 4)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = [spark.conf.get(k) for k in keys]
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        joined = search.sections_with_notes(secs, notes, with_embedding=True)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == search.sections_with_notes(t.note_sections, t.notes).count()
+    finally:
+        for k, v in zip(keys, old):
+            spark.conf.set(k, v)
