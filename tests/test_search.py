@@ -112,7 +112,7 @@ def test_bucketed_layout_joins_without_a_shuffle(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="mdlake-layout-"))
     notes, secs = search.search_layout(store, t.notes, t.note_sections, 4)
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    old = [spark.conf.get(k) for k in keys]
+    old = [spark.conf.get(k, None) for k in keys]
     try:
         for k in keys:
             spark.conf.set(k, "-1")
@@ -122,4 +122,7 @@ def test_bucketed_layout_joins_without_a_shuffle(spark):
         assert joined.count() == search.sections_with_notes(t.note_sections, t.notes).count()
     finally:
         for k, v in zip(keys, old):
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
