@@ -132,15 +132,19 @@ def ensure_importable(spark: SparkSession | None = None) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    target = workspace(spark, "pyfiles")
-    if "://" in target and not target.startswith("file:"):
-        import tempfile
-
-        target = tempfile.mkdtemp(prefix="mdlake-pyfiles-")
-    target = local_path(target)
-    os.makedirs(target, exist_ok=True)
-    zpath = os.path.join(target, "mdlake.zip")
-    with open(zpath, "wb") as fh:
-        fh.write(buf.getvalue())
+    zpath = f"{workspace(spark, 'pyfiles')}/mdlake.zip"
+    _write_bytes(spark, zpath, buf.getvalue())
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to any Hadoop-supported location (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
