@@ -107,11 +107,14 @@ def content_digest(c) -> Column:
     return F.sha2(col, 256)
 
 
-def note_change_log(vault_files: DataFrame) -> DataFrame:
+def note_change_log(vault_files: DataFrame, slice_unit: str = "hour") -> DataFrame:
     """Reads where a note file first appeared or its text changed, in scan order.
 
-    Only a digest of each text crosses the shuffle; the window then compares
-    each read with the previous read of its path.
+    Only a 256-bit digest of each text crosses the shuffle.  A path that is
+    read constantly must not land in one task, so each path's reads are
+    split into time slices (``slice_unit``): a window compares reads within
+    a slice, and the first read of a slice is compared with the last read of
+    the path's previous slice, found on a table with one row per (path, slice).
     """
     reads = (
         note_reads(vault_files)
@@ -124,15 +127,18 @@ def note_change_log(vault_files: DataFrame) -> DataFrame:
             char_count("text").alias("content_chars"),
         )
         .dropDuplicates(["file_path", "scanned_at"])
+        .withColumn("slice", F.date_trunc(slice_unit, "scanned_at"))
     )
-    w = Window.partitionBy("file_path").orderBy("scanned_at")
-    prev = F.lag("digest").over(w)
-    first = F.row_number().over(w) == 1
-    return (
-        reads.withColumn("change", F.when(first, F.lit("added")).when(prev != F.col("digest"), F.lit("modified")))
-        .filter(F.col("change").isNotNull())
-        .select("file_path", "scanned_at", "file_modified_at", "change", "content_chars")
-    )
+    within = Window.partitionBy("file_path", "slice").orderBy("scanned_at")
+    reads = reads.withColumn("_prev", F.lag("digest").over(within))
+    lasts = reads.groupBy("file_path", "slice").agg(F.max_by("digest", "scanned_at").alias("_last"))
+    by_path = Window.partitionBy("file_path").orderBy("slice")
+    carried = lasts.select("file_path", "slice", F.lag("_last").over(by_path).alias("_carry"))
+    j = reads.join(carried, ["file_path", "slice"])
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    change = F.when(prev.isNull(), F.lit("added")).when(prev != F.col("digest"), F.lit("modified"))
+    return j.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "file_path", "scanned_at", "file_modified_at", "change", "content_chars")
 
 
 def vault_diff(vault_files: DataFrame, notes: DataFrame) -> DataFrame:

@@ -70,3 +70,31 @@ def test_path_metadata(spark, sf):
         assert m.directories == dirs and m.depth == len(dirs)
         assert m.filename == PurePosixPath(parts[-1]).stem
         assert m.directory_levels == ({f"level_{i}": d for i, d in enumerate(dirs, 1)} or {"level_1": None})
+
+
+@pytest.mark.parametrize("sf,unit", [("sf0.01", "hour"), ("odd", "minute")])
+def test_change_log_against_python(spark, sf, unit):
+    from mdlake.operators import ingest
+    from mdlake.sources.tables import VaultTables
+
+    folder = data_dir(sf)
+    reads = {}
+    for r in pq.read_table(f"{folder}/vault_files.parquet").to_pylist():
+        if not r["file_path"].endswith(".md"):
+            continue
+        try:
+            text = bytes(r["content"]).decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        if "\x00" not in text:
+            reads.setdefault(r["file_path"], {})[r["scanned_at"]] = text.replace("\r\n", "\n").replace("\r", "\n")
+    want = set()
+    for path, by_time in reads.items():
+        prev = None
+        for ts in sorted(by_time):
+            text = by_time[ts]
+            if prev is None or text != prev:
+                want.add((path, ts.replace(tzinfo=None), "added" if prev is None else "modified", len(text)))
+            prev = text
+    log = ingest.note_change_log(VaultTables(spark, folder).vault_files, unit).collect()
+    assert {(r.file_path, r.scanned_at, r.change, r.content_chars) for r in log} == want
