@@ -217,9 +217,24 @@ def _score_group(g: dict, s: np.ndarray, sid: np.ndarray, paths, plan: _Plan):
     return np.concatenate(out_r), np.concatenate(out_q), np.concatenate(out_s)
 
 
+def _keep_best(table: pa.Table) -> pa.Table:
+    """Per request, only its best ``_k`` rows (similarity descending, then section id)."""
+    if table.num_rows == 0:
+        return table
+    q = table.column("query_id").to_numpy()
+    sim = table.column("similarity").to_numpy()
+    sid = np.asarray(table.column("section_id").to_pylist(), dtype=object)
+    k = table.column("_k").to_numpy()
+    order = np.lexsort((sid, -sim, q))
+    q_sorted = q[order]
+    pos = np.arange(len(order)) - np.searchsorted(q_sorted, q_sorted, side="left")
+    return table.take(pa.array(order[pos < k[order]]))
+
+
 def _scorer(bc, plan: _Plan):
     def score(batches):
         groups = bc.value
+        kept = None
         for batch in batches:
             out_idx, out_q, out_sim, out_k = [], [], [], []
             ids = np.asarray(batch.column("section_id").to_numpy(zero_copy_only=False), dtype=object)
@@ -246,11 +261,34 @@ def _scorer(bc, plan: _Plan):
             arrays += [pa.array(np.concatenate(out_sim), pa.float64()),
                        pa.array(np.concatenate(out_k).astype(np.int64), pa.int64())]
             arrays = [a.cast(f[1]) if a.type != f[1] else a for a, f in zip(arrays, _OUT_FIELDS)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(_OUT_FIELDS))
+            found = pa.Table.from_arrays(arrays, schema=pa.schema(_OUT_FIELDS))
+            # A running top k per request across the partition's batches: the
+            # partition emits at most k rows per request, however many batches it has.
+            kept = found if kept is None else _keep_best(pa.concat_tables([kept, found]))
+        if kept is not None and kept.num_rows:
+            yield from _keep_best(kept).to_batches()
 
     return score
 
 
+#: Scoring partitions merged by one task in the first level of the top-k merge.
+MERGE_FAN_IN = 64
+
+
+def _estimated_partitions(df: DataFrame) -> int:
+    """Input partitions of the scans under ``df``: the sum of its leaf relations' sizes over the split size.
+
+    Uses the optimizer's statistics (file sizes for file scans), so no job runs.
+    """
+    spark = df.sparkSession
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+    total = 0
+    while leaves.hasNext():
+        total += int(str(leaves.next().stats().sizeInBytes()))
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    return int(min(max(1, total // max(split, 1)), 1 << 30))
+
+
 def scored_top_k(spark: SparkSession, requests: DataFrame, sections: DataFrame, plan: _Plan) -> DataFrame:
     """Per request, its best sections with ``rank`` (1 = best), ties by section id."""
     ensure_importable(spark)
@@ -265,7 +303,15 @@ def scored_top_k(spark: SparkSession, requests: DataFrame, sections: DataFrame,
     local = parts[0]
     for p in parts[1:]:
         local = local.unionByName(p)
-    w = Window.partitionBy("query_id").orderBy(F.desc("similarity"), F.asc("section_id"))
+    order = [F.desc("similarity"), F.asc("section_id")]
+    fan = _estimated_partitions(sections) // MERGE_FAN_IN
+    if fan > 1:
+        # Two-level merge: first the best k per (request, slice of sections),
+        # then per request, so no task receives k rows from every partition.
+        w1 = Window.partitionBy("query_id", "_slice").orderBy(*order)
+        local = (local.withColumn("_slice", F.pmod(F.xxhash64("section_id"), F.lit(fan)))
+                 .withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= F.col("_k")).drop("_r", "_slice"))
+    w = Window.partitionBy("query_id").orderBy(*order)
     ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("_k"))
     return ranked.select("query_id", "rank", *SECTION_COLUMNS, "similarity")
 

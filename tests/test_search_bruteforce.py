@@ -18,8 +18,8 @@ def _like(folder, path):
     return re.match(rx, path, re.DOTALL) is not None
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_match_notes_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,fan_in", [(1, None), (2, None), (3, 2)])
+def test_match_notes_equals_brute_force(spark, seed, fan_in, monkeypatch):
     rng = np.random.default_rng(seed)
     dim = 8
     paths = ["Work/a.md", "Workshop/b.md", "Wark/c.md", "a/x/b.md", "Projects/x/y.md", "root.md"]
@@ -43,6 +43,10 @@ def test_match_notes_equals_brute_force(spark, seed):
     requests.append(requests[0])  # a retried request counts once
     n_df = spark.createDataFrame(notes, schemas.NOTES)
     s_df = spark.createDataFrame(sections, schemas.NOTE_SECTIONS)
+    if fan_in:
+        # Many scoring partitions and a small fan-in force the two-level top-k merge.
+        monkeypatch.setattr(search, "MERGE_FAN_IN", fan_in)
+        monkeypatch.setattr(search, "_estimated_partitions", lambda df: 8)
     r_df = spark.createDataFrame(requests, schemas.SEARCH_REQUESTS)
     got = {}
     for r in search.match_notes_by_similarity(spark, r_df, s_df, n_df).collect():
