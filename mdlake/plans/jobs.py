@@ -10,7 +10,7 @@ grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.config import apply_session_conf, workspace
