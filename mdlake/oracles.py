@@ -329,6 +329,30 @@ SELECT key, count(DISTINCT id) AS notes,
 FROM kv GROUP BY key
 """
 
+NOTES_UNDER_EACH_FOLDER_PREFIX = """
+WITH r AS (SELECT DISTINCT ON (query_id) query_id, folder_path FROM search_requests
+           WHERE folder_path IS NOT NULL ORDER BY query_id)
+SELECT r.query_id, n.id AS note_id, n.file_path FROM r JOIN notes n ON n.file_path LIKE r.folder_path || '%'
+"""
+
+# Thresholds tried by adaptive search: 0.8 minus 0.1 repeatedly, in double arithmetic, while >= 0.3.
+_STEPS = [0.8, 0.7000000000000001, 0.6000000000000001, 0.5000000000000001, 0.40000000000000013,
+          0.30000000000000016]
+_CHOSEN = "CASE " + " ".join(f"WHEN best >= {t!r} THEN {t!r}" for t in _STEPS) + " END"
+_TRIED = "CASE " + " ".join(f"WHEN best >= {t!r} THEN {i + 1}" for i, t in enumerate(_STEPS)) + f" ELSE {len(_STEPS)} END"
+
+ADAPTIVE_THRESHOLD_RESULTS = f"""
+WITH cands AS ({BEST_FIFTY_SECTIONS_PER_REQUEST}),
+per AS (SELECT query_id, max(similarity) AS best, count(*) AS n FROM cands GROUP BY query_id),
+ch AS (SELECT query_id, n, {_CHOSEN} AS t, {_TRIED} AS tried FROM per)
+SELECT c.query_id, c.rank, c.section_id, c.note_id, c.raw_content, c.section_type, c.section_order, c.note_title,
+       c.note_path, c.similarity, coalesce(ch.t, 0.20000000000000015) AS final_threshold,
+       CAST(ch.tried AS INTEGER) AS thresholds_tried, CAST(ch.n AS INTEGER) AS candidate_count,
+       ch.t IS NULL AS fallback
+FROM cands c JOIN ch USING (query_id)
+WHERE c.rank <= 5 AND (ch.t IS NULL OR c.similarity >= ch.t)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "sql_match_function": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
@@ -359,4 +383,6 @@ ORACLE_SQL: dict[str, str] = {
     "validate_tables": CONSTRAINT_VIOLATIONS,
     "tag_counts": FRONTMATTER_TAGS,
     "property_key_counts": FRONTMATTER_KEYS,
+    "folder_filter": NOTES_UNDER_EACH_FOLDER_PREFIX,
+    "adaptive_search": ADAPTIVE_THRESHOLD_RESULTS,
 }
