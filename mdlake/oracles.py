@@ -353,6 +353,35 @@ FROM cands c JOIN ch USING (query_id)
 WHERE c.rank <= 5 AND (ch.t IS NULL OR c.similarity >= ch.t)
 """
 
+ADAPTIVE_RESULTS_FOR_DISPLAY = f"""
+WITH a AS ({ADAPTIVE_THRESHOLD_RESULTS})
+SELECT query_id, rank, round(similarity * 100, 1) AS percent, note_title, note_path,
+       upper(left(section_type, 1)) || lower(substr(section_type, 2)) AS type_label,
+       CASE WHEN length(raw_content) <= 300 THEN raw_content ELSE left(raw_content, 297) || '...' END AS snippet,
+       printf('%.2f', final_threshold) AS threshold_label
+FROM a
+"""
+
+ADAPTIVE_CANDIDATES_OF_SECTIONS = f"""
+WITH {_REQUESTS},
+scored AS (
+  SELECT r.query_id, s.id AS section_id, s.note_id, s.raw_content, s.type AS section_type, s.section_order,
+         list_distance(r.query_embedding::DOUBLE[], s.embedding::DOUBLE[]) AS distance
+  FROM req r JOIN note_sections s ON s.embedding IS NOT NULL AND len(s.embedding) = len(r.query_embedding)
+),
+cands AS (
+  SELECT *, 1 - distance AS similarity,
+         CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, section_id) AS INTEGER) AS rank
+  FROM scored QUALIFY rank <= 50
+),
+per AS (SELECT query_id, max(similarity) AS best FROM cands GROUP BY query_id),
+ch AS (SELECT query_id, {_CHOSEN} AS t FROM per)
+SELECT c.query_id, c.rank, c.section_id, c.note_id, c.raw_content, c.section_type, c.section_order, c.distance,
+       c.similarity, c.rank <= 5 AND (ch.t IS NULL OR c.similarity >= ch.t) AS selected,
+       coalesce(ch.t, 0.20000000000000015) AS final_threshold
+FROM cands c JOIN ch USING (query_id)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "sql_match_function": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
@@ -385,4 +414,6 @@ ORACLE_SQL: dict[str, str] = {
     "property_key_counts": FRONTMATTER_KEYS,
     "folder_filter": NOTES_UNDER_EACH_FOLDER_PREFIX,
     "adaptive_search": ADAPTIVE_THRESHOLD_RESULTS,
+    "search_report": ADAPTIVE_RESULTS_FOR_DISPLAY,
+    "adaptive_search_sections": ADAPTIVE_CANDIDATES_OF_SECTIONS,
 }
