@@ -382,6 +382,43 @@ SELECT c.query_id, c.rank, c.section_id, c.note_id, c.raw_content, c.section_typ
 FROM cands c JOIN ch USING (query_id)
 """
 
+UNREADABLE_NOTE_READS = """
+SELECT DISTINCT file_path, scanned_at, CAST(octet_length(content) AS BIGINT) AS size_bytes,
+       CASE WHEN try(decode(content)) IS NULL THEN 'invalid_utf8' ELSE 'nul_character' END AS reason
+FROM vault_files
+WHERE ends_with(file_path, '.md') AND (try(decode(content)) IS NULL OR strpos(try(decode(content)), chr(0)) > 0)
+"""
+
+_LATEST_DECODED = """
+latest AS (
+  SELECT * FROM vault_files WHERE ends_with(file_path, '.md')
+  QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY scanned_at DESC) = 1
+),
+decoded AS (
+  SELECT file_path, regexp_replace(try(decode(content)), '\r\n?', chr(10), 'g') AS content,
+         file_created_at, file_modified_at, scanned_at
+  FROM latest
+  WHERE try(decode(content)) IS NOT NULL AND strpos(try(decode(content)), chr(0)) = 0
+)
+"""
+
+LATEST_READABLE_NOTE_FILES = f"""
+WITH {_LATEST_DECODED}
+SELECT file_path, content, file_created_at, file_modified_at, scanned_at FROM decoded
+"""
+
+_TITLE = r"(?m)^#" + _WS + r"+(.+)$"
+
+FIRST_HEADING_OR_FILE_NAME = f"""
+WITH {_LATEST_DECODED},
+named AS (SELECT *, regexp_extract(file_path, '[^/]*$') AS name FROM decoded)
+SELECT file_path,
+       CASE WHEN regexp_matches(content, '{_TITLE}') THEN trim(regexp_extract(content, '{_TITLE}', 1), {_WS_CHARS})
+            WHEN name = '.md' THEN name
+            ELSE regexp_replace(name, '\\.md$', '') END AS title
+FROM named
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "sql_match_function": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
@@ -416,4 +453,7 @@ ORACLE_SQL: dict[str, str] = {
     "adaptive_search": ADAPTIVE_THRESHOLD_RESULTS,
     "search_report": ADAPTIVE_RESULTS_FOR_DISPLAY,
     "adaptive_search_sections": ADAPTIVE_CANDIDATES_OF_SECTIONS,
+    "rejected_files": UNREADABLE_NOTE_READS,
+    "vault_scan": LATEST_READABLE_NOTE_FILES,
+    "note_titles": FIRST_HEADING_OR_FILE_NAME,
 }
