@@ -419,6 +419,48 @@ SELECT file_path,
 FROM named
 """
 
+CHANGES_IN_SCAN_ORDER = """
+WITH r AS (
+  SELECT DISTINCT file_path, scanned_at, file_modified_at,
+         regexp_replace(try(decode(content)), '\r\n?', chr(10), 'g') AS t
+  FROM vault_files
+  WHERE ends_with(file_path, '.md') AND try(decode(content)) IS NOT NULL AND strpos(try(decode(content)), chr(0)) = 0
+),
+l AS (
+  SELECT *, lag(t) OVER (PARTITION BY file_path ORDER BY scanned_at) AS prev,
+         row_number() OVER (PARTITION BY file_path ORDER BY scanned_at) AS rn
+  FROM r
+)
+SELECT file_path, scanned_at, file_modified_at, CASE WHEN rn = 1 THEN 'added' ELSE 'modified' END AS change,
+       CAST(length(t) AS INTEGER) AS content_chars
+FROM l WHERE rn = 1 OR t <> prev
+"""
+
+VAULT_AGAINST_NOTES = """
+WITH latest AS (
+  SELECT * FROM vault_files WHERE ends_with(file_path, '.md')
+  QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY scanned_at DESC) = 1
+),
+d AS (
+  SELECT file_path,
+         try(decode(content)) IS NOT NULL AND strpos(try(decode(content)), chr(0)) = 0 AS accepted,
+         regexp_replace(try(decode(content)), '\r\n?', chr(10), 'g') AS t
+  FROM latest
+),
+j AS (
+  SELECT coalesce(d.file_path, n.file_path) AS file_path,
+         CASE WHEN n.id IS NULL AND d.accepted THEN 'new'
+              WHEN n.id IS NULL THEN NULL
+              WHEN d.file_path IS NULL THEN 'missing'
+              WHEN NOT d.accepted THEN 'rejected'
+              WHEN n.content IS NOT NULL AND d.t = n.content THEN 'unchanged'
+              ELSE 'changed' END AS status,
+         n.id AS note_id
+  FROM d FULL OUTER JOIN notes n ON d.file_path = n.file_path
+)
+SELECT file_path, status, note_id FROM j WHERE status IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "sql_match_function": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
@@ -456,4 +498,6 @@ ORACLE_SQL: dict[str, str] = {
     "rejected_files": UNREADABLE_NOTE_READS,
     "vault_scan": LATEST_READABLE_NOTE_FILES,
     "note_titles": FIRST_HEADING_OR_FILE_NAME,
+    "note_change_log": CHANGES_IN_SCAN_ORDER,
+    "vault_diff": VAULT_AGAINST_NOTES,
 }
