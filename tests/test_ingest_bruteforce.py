@@ -98,3 +98,34 @@ def test_change_log_against_python(spark, sf, unit):
             prev = text
     log = ingest.note_change_log(VaultTables(spark, folder).vault_files, unit).collect()
     assert {(r.file_path, r.scanned_at, r.change, r.content_chars) for r in log} == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_note_cards_against_python(spark, sf):
+    folder = data_dir(sf)
+    notes = pq.read_table(f"{folder}/notes.parquet").to_pylist()
+
+    def when(t):
+        return t.strftime("%Y-%m-%d %H:%M:%S UTC") if t is not None else "N/A"
+
+    want = {}
+    for n in notes:
+        pm = n["path_metadata"]
+        folder_label = None if pm is None else (
+            "Folder: " + "/".join(pm["directories"]) if pm["directories"] else "Folder: (root)")
+        lines = None
+        if n["properties"] is not None:
+            try:
+                obj = json.loads(n["properties"])
+            except ValueError:
+                obj = None
+            if isinstance(obj, dict) and obj:
+                lines = "\n".join(f"- {k}: {json.dumps(obj[k], ensure_ascii=False, separators=(',', ':'))}"
+                                  for k in sorted(obj))
+        content = n["content"] or ""
+        preview = content if len(content) <= 500 else content[:500] + "...\n[Content truncated]"
+        want[n["id"]] = (folder_label, when(n["file_created_at"]), when(n["file_modified_at"]), lines, preview,
+                         "=" * (13 + len(n["title"] or "")))
+    got = {r.id: (r.folder, r.created, r.modified, r.property_lines, r.preview, r.heading_rule)
+           for r in jobs.note_cards(spark, folder).collect()}
+    assert got == want
