@@ -55,3 +55,12 @@ def test_rename_adds_a_row_and_keeps_the_old_one(spark):
     out = {r.file_path: r for r in upsert.sync_notes(vf, notes, "2026-01-01").collect()}
     assert set(out) == {"old/name.md", "new/name.md"}
     assert out["old/name.md"].id == "id-old" and out["new/name.md"].id != "id-old"
+
+
+def test_upsert_window_bounds(spark):
+    notes = spark.createDataFrame([], schemas.NOTES)
+    vf = reads(spark, [("a.md", b"# A", 1), ("b.md", b"# B", 5), ("a.md", b"# A2", 9)])
+    lo, hi = T0 + dt.timedelta(minutes=1), T0 + dt.timedelta(minutes=9)
+    out = {r.file_path: r.title for r in upsert.upsert_notes(vf, notes, lo, hi, "2026-01-01").collect()}
+    # from_ts is inclusive and to_ts exclusive: the read at minute 9 is outside the window.
+    assert out == {"a.md": "A", "b.md": "B"}

@@ -180,3 +180,18 @@ def test_link_drift_counts_missing_and_extra_edges(spark):
                                  schemas.NOTE_LINKS)
     got = {r.note_id: (r.missing, r.extra) for r in links.link_drift(notes, stored.unionByName(lost)).collect()}
     assert got == {"1": (1, 0), "2": (0, 1)}
+
+
+def test_relationships_for_titles_are_the_chosen_notes_edges(spark):
+    folder = data_dir("sf0.01")
+    notes = spark.read.parquet(f"{folder}/notes.parquet")
+    titles = notes.select("title").filter("title IS NOT NULL").limit(15)
+    # Made-up request: also a title in other letter case and one that matches nothing.
+    extra = spark.createDataFrame([("no such note",)], "title string")
+    chosen = links.note_by_title(notes, titles.unionByName(extra)).select("id").distinct()
+    got = links.relationships_for_titles(notes, titles.unionByName(extra), "2026-01-01")
+    want = links.build_relationships(notes, "2026-01-01").join(
+        chosen.withColumnRenamed("id", "start_node_id"), "start_node_id", "left_semi")
+    cols = ["id", "start_node_id", "end_node_id", "end_node_title", "context", "section", "match_start"]
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    assert want.select(cols).exceptAll(got.select(cols)).count() == 0

@@ -79,3 +79,32 @@ def test_frontmatter_block(spark):
     rows = [("---\nk: v\n---\n",), ("text\n---\nk: v\n---\n",), ("no block",)]
     got = [r.b for r in spark.createDataFrame(rows, "c string").select(md.frontmatter_block("c").alias("b")).collect()]
     assert got == ["k: v", "k: v", None]
+
+
+def test_metadata_filter_values_and_levels(spark):
+    from mdlake import schemas
+    from mdlake.operators import reports
+    from mdlake.functions import markdown as mdf
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        ("1", "Projects/a.md", '{"status":"active","tags":["x","active"]}'),
+        ("2", "Projects/b.md", '{"status":"Active"}'),
+        ("3", "Areas/c.md", '{"status":"active"}'),
+        ("4", "Projects/d.md", '{"rank":3,"done":true,"tags":["y",3]}'),
+        ("5", "Projects/e.md", None),
+    ]
+    df = spark.createDataFrame([(i, p, "t", "", props, None, t0, t0, t0) for i, p, props in rows], schemas.NOTES)
+    df = df.withColumn("path_metadata", mdf.path_metadata("file_path"))
+
+    def ids(**kw):
+        return sorted(r.id for r in reports.metadata_filter(df, **kw).collect())
+
+    assert ids(prop_key="status", prop_value="active") == ["1", "3"]
+    assert ids(prop_key="tags", prop_value="active") == ["1"]
+    assert ids(prop_key="rank", prop_value="3") == ["4"]
+    assert ids(prop_key="tags", prop_value="3") == ["4"]
+    assert ids(prop_key="done", prop_value="true") == ["4"]
+    assert ids(prop_key="status", prop_value="active", level=1, level_name="Projects") == ["1"]
+    assert ids(level=1, level_name="Areas") == ["3"]
