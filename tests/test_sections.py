@@ -40,3 +40,32 @@ def test_note_sections_rows(spark):
         [("n1", "T", "body text here"), ("n2", "", "x"), ("n3", None, None)], "id string, title string, content string")
     got = sorted((r.note_id, r.section_order, r.type, r.word_count) for r in sections.note_sections(spark, notes).collect())
     assert got == [("n1", 0, "title", 1), ("n1", 1, "content", 3), ("n2", 1, "content", 1)]
+
+
+def test_token_counts_match_the_tokenizer(spark):
+    import pyarrow.parquet as pq
+
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    enc = tokens.get_encoding()
+    rows = pq.read_table(f"{folder}/note_sections.parquet", columns=["id", "raw_content"]).to_pylist()
+    want = {r["id"]: len(tokens.encode(enc, r["raw_content"])) if r["raw_content"] else 0 for r in rows}
+    secs = spark.read.parquet(f"{folder}/note_sections.parquet")
+    got = {r.section_id: r.token_count for r in sections.token_counts(spark, secs).collect()}
+    assert got == want
+
+
+def test_embed_text_skips_blank_and_counts_retries_once(spark):
+    from mdlake import schemas
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up search requests; request 1 is retried, request 3 is blank.
+    rows = [(1, "alpha beta", None, None, 0.5, 5, t0), (1, "alpha beta", None, None, 0.5, 5, t0),
+            (2, " padded ", None, None, 0.5, 5, t0), (3, "   ", None, None, 0.5, 5, t0), (4, None, [0.1], None, 0.5, 5, t0)]
+    req = spark.createDataFrame(rows, schemas.SEARCH_REQUESTS)
+    got = {r.query_id: r for r in sections.embed_text(spark, req).collect()}
+    assert sorted(got) == [1, 2]
+    assert got[2].query_text == " padded " and len(got[2].embedding) == 1536
+    assert [r.query_id for r in sections.blank_query_texts(req).collect()] == [3]
