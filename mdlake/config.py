@@ -132,7 +132,11 @@ def ensure_importable(spark: SparkSession | None = None) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    zpath = f"{workspace(spark, 'pyfiles')}/mdlake.zip"
+    try:
+        zpath = f"{workspace(spark, 'pyfiles')}/mdlake.zip"
+    except RuntimeError:
+        # No shared folder is configured: workers import mdlake from their own path.
+        return
     _write_bytes(spark, zpath, buf.getvalue())
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
