@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mdlake.config import as_timestamp, checkpoint_root
 from mdlake.functions.text import folder_of
+from mdlake.operators.components import connected_components
 from mdlake.operators.links import title_winners
 
 CHECKPOINT_EVERY = 4
@@ -174,29 +175,15 @@ def link_reachability(note_links: DataFrame, seeds: DataFrame, k: int = 2) -> Da
     return reached.select("seed_id", F.col("node").alias("note_id"), F.col("hops").cast("int"))
 
 
-def note_components(spark: SparkSession, note_links: DataFrame, notes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def note_components(note_links: DataFrame, notes: DataFrame) -> DataFrame:
     """Weakly connected components of the resolved link graph; label = smallest note id."""
-    ids = notes.select(F.col("id").alias("node")).distinct()
-    e = note_links.filter(F.col("end_node_id").isNotNull()).select(
-        F.col("start_node_id").alias("a"), F.col("end_node_id").alias("b")
-    )
-    e = e.join(ids.withColumnRenamed("node", "a"), "a", "left_semi").join(ids.withColumnRenamed("node", "b"), "b", "left_semi")
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter("a != b").distinct()
-    und = und.checkpoint(eager=True) if _has_ckpt(spark) else und.cache()
-    labels = ids.select("node", F.col("node").alias("label"))
-    for i in range(1, max_rounds + 1):
-        incoming = und.join(labels, und.a == labels.node).select(F.col("b").alias("node"), F.col("label").alias("cand"))
-        new = labels.join(incoming.groupBy("node").agg(F.min("cand").alias("cand")), "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        new = new.checkpoint(eager=True) if _has_ckpt(spark) else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("note_id"), F.col("label").alias("component_id"),
-                                              "component_size")
+    ids = notes.select(F.col("id").alias("note_id")).distinct()
+    e = note_links.select(F.col("start_node_id").alias("a"), F.col("end_node_id").alias("b"))
+    e = e.join(ids.withColumnRenamed("note_id", "a"), "a", "left_semi").join(ids.withColumnRenamed("note_id", "b"), "b", "left_semi")
+    found = connected_components(e).withColumnRenamed("node", "note_id")
+    labels = ids.join(found, "note_id", "left").select("note_id", F.coalesce("component", "note_id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("note_id", "component_id", "component_size")
 
 
 def _has_ckpt(spark: SparkSession) -> bool:

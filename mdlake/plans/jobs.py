@@ -220,7 +220,7 @@ def link_reachability(spark, tables_dir, k: int = 2):
 
 def note_components(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return graph.note_components(spark, t.note_links, t.notes)
+    return graph.note_components(t.note_links, t.notes)
 
 
 def note_rank(spark, tables_dir):

@@ -64,7 +64,7 @@ def test_reachability_and_components(spark):
     got = {(r.note_id, r.hops) for r in graph.link_reachability(e, seeds, 2).collect()}
     assert got == {("b", 1), ("c", 2)}
     notes = notes_df(spark, [(i, f"{i}.md", i, "") for i in "abcdx"])
-    comp = {r.note_id: (r.component_id, r.component_size) for r in graph.note_components(spark, e, notes).collect()}
+    comp = {r.note_id: (r.component_id, r.component_size) for r in graph.note_components(e, notes).collect()}
     assert comp["d"] == ("a", 4) and comp["x"] == ("x", 1)
 
 
@@ -195,3 +195,19 @@ def test_relationships_for_titles_are_the_chosen_notes_edges(spark):
     cols = ["id", "start_node_id", "end_node_id", "end_node_title", "context", "section", "match_start"]
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
     assert want.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def test_long_chain_is_one_component(spark):
+    from mdlake.operators.components import connected_components
+
+    edges = spark.range(1000).selectExpr("format_string('n%04d', id * 5 % 1001) a", "format_string('n%04d', (id + 1) * 5 % 1001) b")
+    found = connected_components(edges).collect()
+    assert len(found) == 1001 and {r.component for r in found} == {"n0000"}
+
+
+def test_components_ignore_loops_repeats_and_nulls(spark):
+    from mdlake.operators.components import connected_components
+
+    edges = spark.createDataFrame([(1, 1), (5, 3), (3, 5), (5, 3), (None, 3), (9, 8), (8, 5), (20, 21)], "a long, b long")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(3, 3), (5, 3), (8, 3), (9, 3), (20, 20), (21, 20)}
+    assert connected_components(edges.limit(0)).count() == 0
