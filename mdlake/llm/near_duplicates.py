@@ -32,8 +32,8 @@ from mdlake.operators.components import connected_components
 from mdlake.sources.staging import staged
 
 BANDS, BAND_ROWS = 48, 6
-#: Members of one bucket that a task compares with as many others.
-BLOCK = 512
+#: Rows that a task compares with as many others.
+BLOCK = 256
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -47,12 +47,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                   .withColumn("row", F.monotonically_increasing_id()), "set-sketches")
     first = sets.filter("n > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("first"))
     alone = sets.join(first, sets.row == F.col("first"), "left_semi")
-    met = _meetings(alone, percent)
+    met = _meetings(alone)
     shingles = _shingle_sets(texts, alone, met, shingle)
     pairs = met.filter("row != pivot").select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct()
     links = staged(_confirmed(pairs, shingles, percent), "pivot-links")
-    pairs = _pairs_across(met, connected_components(links), alone, percent)
-    links = links.unionByName(staged(_confirmed(pairs, shingles, percent), "other-links"))
+    across = _links_across(met, connected_components(links), alone, shingles, percent)
+    links = links.unionByName(staged(across, "other-links"))
     found = connected_components(links)
     named = sets.select("row", "doc_id", "n", "set_a", "set_b").join(first, ["set_a", "set_b"], "left").join(
         found.withColumnRenamed("node", "first"), "first", "left"
@@ -93,7 +93,7 @@ def _set_sketches(shingle: int):
     return run
 
 
-def _meetings(alone: DataFrame, percent: int) -> DataFrame:
+def _meetings(alone: DataFrame) -> DataFrame:
     """Rows that share a band with another: key, row, n and the bucket's pivot, its smallest row."""
     rows = alone.select("row", "n", F.explode("bands").alias("key"))
     shared = rows.groupBy("key").agg(F.min("row").alias("pivot"), F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -125,32 +125,43 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
     return shared.filter(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
 
 
-def _pairs_across(met: DataFrame, found: DataFrame, alone: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band, lie in different components and were not compared with a pivot."""
+def _links_across(met: DataFrame, found: DataFrame, alone: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links between rows that share a band but lie in different components and were not compared with a pivot.
+
+    The rows of all buckets with one pivot meet in blocks, which compare the full sets and return links only.
+    """
     named = met.filter("members > 2").join(found.withColumnRenamed("node", "row"), "row", "left").withColumn(
         "component", F.coalesce("component", "row"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    open_rows = named.join(mixed.select("key"), "key").join(alone.select("row", "bands"), "row")
-    blocks = F.ceil(F.col("members") / BLOCK)
-    one = F.pmod(F.xxhash64("row"), blocks)
-    dealt = open_rows.withColumn("block", one).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    rows = named.filter("row != pivot").join(mixed.select("key"), "key").select("pivot", "row", "component").distinct()
+    blocks = rows.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = rows.join(blocks, "pivot").join(alone.select("row", "bands"), "row").join(shingles, "row").withColumn(
+        "block", F.pmod(F.xxhash64("row"), "blocks")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
 
     def run(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows[rows["row"] != rows["pivot"]]
-        left = rows[rows["block"] == keys[1]]
-        right = rows[rows["block"] == keys[2]]
-        if not len(left) or not len(right):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        n, m = left["n"].to_numpy()[:, None], right["n"].to_numpy()[None]
-        near = (left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None])
-        near &= (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-        x, y = np.nonzero(near)
-        if keys[1] == keys[2]:
-            x, y = x[x < y], y[x < y]
-        both = np.stack(left["bands"].to_list()), np.stack(right["bands"].to_list())
-        first = np.concatenate([(both[0][x[i : i + 65536]] == both[1][y[i : i + 65536]]).argmax(axis=1) for i in range(0, len(x), 65536)] or [x])
-        here = both[0][x, first] == keys[0]  # each pair in the first band that it shares only
-        return pd.DataFrame({"a": left["row"].to_numpy()[x[here]], "b": right["row"].to_numpy()[y[here]]})
-
-    return dealt.groupBy("key", low, high).applyInPandas(run, "a long, b long")
+        left, right = (rows[rows["block"] == block] for block in keys[1:])
+        links = [np.zeros((0, 2), np.int64)]
+        if len(left) and len(right):
+            ids, component, sets = right["row"].to_numpy(), right["component"].to_numpy(), right["shingles"].to_list()
+            bands, sizes = np.stack(right["bands"].to_list()), np.array([len(x) for x in sets])
+            for i, (row, own, mine, keys_here) in enumerate(zip(left["row"], left["component"], left["shingles"], left["bands"])):
+                near = (component != own) & (np.minimum(sizes, len(mine)) * 100 >= np.maximum(sizes, len(mine)) * percent)
+                if keys[1] == keys[2]:
+                    near[: i + 1] = False
+                at = np.flatnonzero(near)
+                at = at[(bands[at] == keys_here).any(axis=1)]
+                if len(at):
+                    common = _common(np.sort(mine), [sets[j] for j in at], sizes[at])
+                    at = at[common * 100 >= (sizes[at] + len(mine) - common) * percent]
+                    links.append(np.column_stack([np.full(len(at), row), ids[at]]))
+        return pd.DataFrame(np.concatenate(links), columns=["a", "b"])
+
+    return dealt.groupBy("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
+        run, "a long, b long")
+
+
+def _common(mine: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """How many elements each set shares with the sorted array ``mine``."""
+    every = np.concatenate(sets)
+    hit = mine[np.minimum(np.searchsorted(mine, every), len(mine) - 1)] == every
+    return np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
