@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mdlake.llm.near_duplicates import near_duplicates
+from mdlake.llm.sharding import hilbert_shards
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +16,13 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle=2)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty shards of equal row count, laid along a Hilbert curve over language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return hilbert_shards(docs, ["lang", "source", "size"], 40, key="doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+        "lang", "source")
