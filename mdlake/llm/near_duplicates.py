@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mdlake.config import ensure_importable
 from mdlake.llm.sketches import band_keys, sketches
-from mdlake.llm.words import distinct_per_doc, mix, range_hashes, shingle_hashes, text_slices, words
+from mdlake.llm.words import distinct_per_doc, mix, range_hashes, shingle_hashes, sum_ranges, text_slices, words
 from mdlake.operators.components import connected_components
 from mdlake.sources.staging import staged
 
@@ -67,26 +67,22 @@ def _document_sets(column: pa.Array, shingle: int) -> Iterator[tuple[int, int, n
     for first, data, offsets in text_slices(column):
         starts, ends, doc = words(data, offsets)
         hashes = range_hashes(data, starts, ends, lower=True)
-        yield first, len(offsets) - 1, *distinct_per_doc(*shingle_hashes(hashes, doc, shingle))
-
-
-def _sum_by_doc(values: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    at = np.searchsorted(doc, np.arange(docs + 1))
-    return sums[at[1:]] - sums[at[:-1]]
+        runs, at = shingle_hashes(hashes, doc, shingle)
+        yield first, len(offsets) - 1, *distinct_per_doc(runs, doc[at])
 
 
 def _set_sketches(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, docs, hashes, doc in _document_sets(batch["text"], shingle):
+                cuts = np.searchsorted(doc, np.arange(docs + 1))
                 bands = band_keys(sketches(hashes, doc, docs, BANDS * BAND_ROWS), BANDS)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(first, docs), batch["text_hash"].slice(first, docs),
-                    pa.array(np.bincount(doc, minlength=docs)),
+                    pa.array(np.diff(cuts)),
                     # Two sums over the set: equal for equal sets, different for others.
-                    pa.array(_sum_by_doc(mix(hashes), doc, docs).view(np.int64)),
-                    pa.array(_sum_by_doc(mix(hashes ^ np.uint64(0xA5A5A5A5)), doc, docs).view(np.int64)),
+                    pa.array(sum_ranges(mix(hashes), cuts).view(np.int64)),
+                    pa.array(sum_ranges(mix(hashes ^ np.uint64(0xA5A5A5A5)), cuts).view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, docs * BANDS + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64)),
                 ], ["doc_id", "text_hash", "n", "set_a", "set_b", "bands"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.llm.near_duplicates import near_duplicates
+from mdlake.llm.quality import quality_scores
 from mdlake.llm.sharding import hilbert_shards
 
 
@@ -26,3 +27,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hilbert_shards(docs, ["lang", "source", "size"], 40, key="doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
         "lang", "source")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts, perplexity and verdict of every document."""
+    found = quality_scores(_table(spark, tables_dir, "documents"), keep=("doc_id",))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_loss", "low", "high")
+    return found.select("doc_id", *[f"quality.{name}" for name in names])

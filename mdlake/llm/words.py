@@ -112,9 +112,9 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower:
 
 
 def shingle_hashes(hashes: np.ndarray, doc: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, document number) of every run of `size` words; a shorter text counts as one run of all its words."""
+    """(hash, index of the first word) of every run of `size` words; a shorter text is one run of all its words."""
     if not len(hashes):
-        return hashes, doc
+        return hashes, np.zeros(0, np.int64)
     out = hashes
     step = np.uint64(0xD1342543DE82EF95)
     count = np.bincount(doc)
@@ -127,7 +127,14 @@ def shingle_hashes(hashes: np.ndarray, doc: np.ndarray, size: int) -> tuple[np.n
     first = np.concatenate([[True], doc[1:] != doc[:-1]])
     left = np.cumsum(count)[doc] - np.arange(len(doc))
     keep = (left >= size) | (first & (count[doc] < size))
-    return out[keep], doc[keep]
+    return out[keep], np.flatnonzero(keep)
+
+
+def sum_ranges(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values between each two offsets; empty ranges sum to 0."""
+    sums = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.uint64 if values.dtype == np.uint64 else np.int64)
+    np.cumsum(values, out=sums[1:])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
 def distinct_per_doc(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
