@@ -59,7 +59,7 @@ def text_counts(texts: pa.Array) -> np.ndarray:
     return np.concatenate(found)
 
 
-def quality_scores(docs: DataFrame, margin: float = 8.0, keep: tuple[str, ...] | None = None) -> DataFrame:
+def quality_scores(docs: DataFrame, margin: float = 4.0, keep: tuple[str, ...] | None = None) -> DataFrame:
     """``docs`` (or its columns ``keep``) with the struct ``quality``: COUNTS, log_loss, its band low and high, base_failed, kept.
 
     margin: width of the band on each side of the median, in quartile distances of the language.

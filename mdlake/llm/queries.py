@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.llm.near_duplicates import near_duplicates
 from mdlake.llm.quality import quality_scores
 from mdlake.llm.sharding import hilbert_shards
+from mdlake.llm.token_counts import token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +37,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = quality_scores(_table(spark, tables_dir, "documents"), keep=("doc_id",))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_loss", "low", "high")
     return found.select("doc_id", *[f"quality.{name}" for name in names])
+
+
+def _tokenizer(name: str) -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of every document under a byte-level BPE vocabulary, and which exceed 512 tokens."""
+    return token_counts(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
