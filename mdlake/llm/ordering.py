@@ -20,6 +20,6 @@ def with_positions(df: DataFrame, *order: str) -> DataFrame:
     for row in placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
         starts.append((row.part, before))
         before += row.n
-    offsets = F.broadcast(df.sparkSession.createDataFrame(starts, "part long, start long"))  # a row per range
-    return placed.withColumn("part", part).join(offsets, "part").withColumn(
-        "position", F.col("start") + F.col("position").bitwiseAND((1 << 33) - 1)).drop("part", "start")
+    offsets = F.broadcast(df.sparkSession.createDataFrame(starts, "_part long, _start long"))  # a row per range
+    return placed.withColumn("_part", part).join(offsets, "_part").withColumn(
+        "position", F.col("_start") + F.col("position").bitwiseAND((1 << 33) - 1)).drop("_part", "_start")

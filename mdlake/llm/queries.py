@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.llm.near_duplicates import near_duplicates
+from mdlake.llm.packing import pack, token_pieces
 from mdlake.llm.quality import quality_scores
 from mdlake.llm.sharding import hilbert_shards
 from mdlake.llm.token_counts import token_counts
@@ -47,3 +48,10 @@ def _tokenizer(name: str) -> str:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document under a byte-level BPE vocabulary, and which exceed 512 tokens."""
     return token_counts(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document, tokenized and packed into sequences of 4096 tokens."""
+    pieces = token_pieces(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+    found = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return found.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
