@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.llm.near_duplicates import near_duplicates
 from mdlake.llm.packing import pack, token_pieces
 from mdlake.llm.quality import quality_scores
+from mdlake.llm.secrets import BASE, scan_secrets, span_list
 from mdlake.llm.sharding import hilbert_shards
 from mdlake.llm.token_counts import token_counts
 
@@ -55,3 +56,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = token_pieces(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
     found = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return found.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, and how many of them only few owners hold."""
+    found = scan_secrets(_table(spark, tables_dir, "documents"), keep=("doc_id",))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE]
+    return found.select("doc_id", *counts, F.sha2(span_list(of_kinds(*BASE)), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"),
+                        span_list(F.filter("spans", lambda s: s["live"])).alias("live_spans"))
