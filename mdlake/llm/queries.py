@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mdlake.llm.line_duplicates import without_repeated_lines
 from mdlake.llm.near_duplicates import near_duplicates
 from mdlake.llm.packing import pack, token_pieces
 from mdlake.llm.quality import quality_scores
@@ -68,3 +69,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE]
     return found.select("doc_id", *counts, F.sha2(span_list(of_kinds(*BASE)), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"),
                         span_list(F.filter("spans", lambda s: s["live"])).alias("live_spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document less the lines that an earlier document, or an earlier part of it, holds up to one edit."""
+    return without_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
