@@ -1,10 +1,11 @@
 """Repeated lines removed across a corpus, also where they differ by a few edits.
 
-Lines are compared by a segment-partition join. A line of n characters is cut into ``edits + 1`` segments; if another
-line is within ``edits`` edits, at least one segment occurs in it unchanged, near the same place. Segments are indexed by the
-line's length, and each line looks up only those substrings of its own that a segment may equal. Found pairs are verified by
-edit distance on bit vectors that cover the 2 * edits + 1 diagonals next to the main one. Equal lines are merged before
-all this, so a frequent line costs one row. Everything runs as DataFrame expressions.
+Lines count as alike when they differ by one edit at most. They are compared by a segment-partition join: a line is cut into two
+segments, one more than the edits allowed, so one of them occurs unchanged in each line alike. Segments are indexed by place and line length,
+and each line looks up only those of its own substrings that a segment of an equal or one character shorter line may equal. Where
+many lines share a segment, they are cut into FINE segments instead, of which all but one must agree. Found pairs are
+verified by edit distance on bit vectors that cover the diagonals next to the main one. Equal lines are merged before all
+this, so a frequent line costs one row. Everything runs as DataFrame expressions.
 
 The first of a group of alike lines stays, in the order of document id, text hash and line number; the others go. A line
 goes as soon as one earlier line is alike. Lines shorter than ``least`` characters, such as empty ones and headings, always stay.
@@ -21,27 +22,23 @@ from pyspark.sql import functions as F
 from mdlake.sources.staging import staged
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """Start (from 1) and size of each segment of a line of the given length; the last ones are the longer ones."""
-    size, longer = F.floor(length / (edits + 1)), length % (edits + 1)
-    extra = [F.greatest(longer - (edits + 1 - i), F.lit(0)) for i in range(edits + 1)]
-    return [(size * i + extra[i] + 1, size + (F.lit(edits + 1 - i) <= longer).cast("int")) for i in range(edits + 1)]
+#: Lines under one key beyond which they get finer keys.
+CROWD = 50
+FINE = 32
 
 
-def _index_keys(line: Column, length: Column, edits: int) -> Column:
-    return F.array(*[F.xxhash64(F.lit(i), length.cast("int"), F.substring(line, start.cast("int"), size.cast("int")))
-                     for i, (start, size) in enumerate(_segments(length, edits))])
+def segment_keys(line: Column, parts: int, shorter: int) -> Column:
+    """One key for each of ``parts`` equal segments: the text before and after it, and the length.
 
+    shorter: give the keys that a line with so many characters less would have if the difference lay in the segment left out.
+    """
+    length = F.length(line) - shorter
+
+    def key(i: Column) -> Column:
+        start, end = F.floor(length * i / parts).cast("int"), F.floor(length * (i + 1) / parts).cast("int")
+        return F.xxhash64(i, length, F.left(line, start), F.right(line, length - end))
 
-def _probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the substrings that may equal a segment of a line at most ``edits`` characters shorter."""
-    keys = []
-    for shorter in range(edits + 1):
-        for i, (start, size) in enumerate(_segments(length - shorter, edits)):
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                part = F.substring(line, (start + shift).cast("int"), size.cast("int"))
-                keys.append(F.xxhash64(F.lit(i), (length - shorter).cast("int"), part))
-    return F.array_distinct(F.array(*keys))
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), key)
 
 
 def within_edits(x: Column, y: Column, edits: int) -> Column:
@@ -71,44 +68,58 @@ def within_edits(x: Column, y: Column, edits: int) -> Column:
     return F.when(beyond.between(0, 2 * edits), F.call_function("shiftright", last, beyond).bitwiseAND(F.lit(1)) == 1).otherwise(False)
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 1, least: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least: int = 20) -> DataFrame:
     """``docs`` with their texts less repeated lines, and n_lines (before) and n_removed."""
     docs = docs.drop("n_lines", "n_removed")
     key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
     lines = docs.select(key.alias("doc"), F.posexplode(F.split("text", "\n")).alias("no", "line"))
     lines = lines.select("doc", "no", F.trim("line").alias("line")).filter(F.length("line") >= least).select(
         F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), F.struct("doc", "no").alias("place"), "line")
-    distinct = _distinct_lines(lines, edits)
-    gone = _alike_earlier(lines, distinct, edits)
+    distinct = _distinct_lines(lines)
+    gone = _alike_earlier(lines, distinct)
     repeated = distinct.select("a", "b", "n", "first").join(gone, ["a", "b"], "left").filter("n > 1 OR gone")
     removed = lines.select("a", "b", "place").join(repeated, ["a", "b"]).filter("gone OR place != first")
     removed = removed.groupBy("place.doc").agg(F.collect_set("place.no").alias("_removed"))
-    joined = docs.join(removed, key.eqNullSafe(F.col("doc")), "left").drop("doc")
-    cut = F.split("text", "\n")
+    joined = docs.join(removed, key == F.col("doc"), "left").drop("doc").withColumn("_lines", F.split("text", "\n"))
+    cut = F.col("_lines")
     stay = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), "_removed")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda no: F.get(cut, no)), "\n"))
-    return joined.withColumns({"text": text, "n_lines": F.coalesce(F.size(cut), F.lit(0)), "n_removed": F.greatest(F.size("_removed"), F.lit(0))}).drop("_removed")
+    return joined.withColumns({"text": text, "n_lines": F.coalesce(F.size(cut), F.lit(0)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0))}).drop("_removed", "_lines")
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each different line once: its hashes a and b, count, first place, and segment keys."""
+    keys = lines.select("a", "b", "place", segment_keys(F.col("line"), 2, 0).alias("same"), segment_keys(F.col("line"), 2, 1).alias("longer"))
+    return staged(keys.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"), F.min("same").alias("same"),
+                                             F.min("longer").alias("longer")), "distinct-lines")
 
 
-def _distinct_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Each different line once: its hashes a and b, count, first place, and the keys of its segments and substrings."""
-    length = F.length("line")
-    keys = lines.select("a", "b", "place", _index_keys(F.col("line"), length, edits).alias("index"), _probe_keys(F.col("line"), length, edits).alias("probe"))
-    return staged(keys.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"), F.min("index").alias("index"),
-                                             F.min("probe").alias("probe")), "distinct-lines")
+def _meeting(index: DataFrame, probe: DataFrame) -> DataFrame:
+    met = index.withColumnRenamed("a", "x").join(probe.withColumnRenamed("a", "y"), "key").filter("x != y")
+    return met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
 
 
-def _alike_earlier(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+def _alike_earlier(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """a, b and gone = true for the lines that are alike to another line with an earlier first place."""
-    index = distinct.select(F.explode("index").alias("key"), F.col("a").alias("x"))
-    probe = distinct.select(F.explode("probe").alias("key"), F.col("a").alias("y"))
-    met = index.join(probe, "key").filter("x != y")
-    pairs = staged(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "line-pairs")
+    index = distinct.select("a", F.explode("same").alias("key"))
+    probe = distinct.select("a", F.explode(F.concat("same", "longer")).alias("key"))
+    crowded = staged(probe.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWD).select("key"), "crowded-segments")
+    pairs = _meeting(index.join(crowded, "key", "left_anti"), probe)
+    crowd = staged(probe.join(crowded, "key", "left_semi").select("a").distinct(), "crowded-lines")
+    fine = lines.join(crowd, "a", "left_semi").groupBy("a").agg(F.min("line").alias("line"))
+    fine = staged(fine.select("a", segment_keys(F.col("line"), FINE, 0).alias("same"), segment_keys(F.col("line"), FINE, 1).alias("longer")), "fine-segments")
+    finer = _meeting(fine.select("a", F.explode("same").alias("key")), fine.select("a", F.explode(F.concat("same", "longer")).alias("key")))
+    pairs = staged(pairs.unionByName(finer).distinct(), "line-pairs")
     wanted = staged(pairs.select(F.explode(F.array("x", "y")).alias("a")).distinct(), "line-candidates")
     texts = lines.select("a", "b", "line").join(wanted, "a", "left_semi").groupBy("a", "b").agg(F.min("line").alias("line"))
-    texts = staged(texts.join(distinct.select("a", "b", "first"), ["a", "b"]).select("a", "b", "first", F.split("line", "").alias("chars")), "candidate-lines")
-    one = texts.select(F.col("a").alias("x"), F.struct("a", "b", "first", "chars").alias("one"))
-    two = texts.select(F.col("a").alias("y"), F.struct("a", "b", "first", "chars").alias("two"))
-    alike = pairs.join(one, "x").join(two, "y").filter(within_edits(F.col("one.chars"), F.col("two.chars"), edits))
+    texts = texts.select("a", "b", F.split("line", "").alias("chars"), segment_keys(F.col("line"), FINE, 0).alias("same"),
+                         segment_keys(F.col("line"), FINE, 1).alias("longer"))
+    texts = staged(texts.join(distinct.select("a", "b", "first"), ["a", "b"]), "candidate-lines")
+    line = F.struct("a", "b", "first", "chars", "same", "longer")
+    met = pairs.repartition("x", "y").join(texts.select(F.col("a").alias("x"), line.alias("one")), "x").join(
+        texts.select(F.col("a").alias("y"), line.alias("two")), "y")
+    one, two = F.col("one"), F.col("two")
+    close = F.arrays_overlap(one["same"], F.concat(two["same"], two["longer"])) | F.arrays_overlap(one["longer"], two["same"])
+    alike = met.filter(F.when(close, within_edits(one["chars"], two["chars"], 1)).otherwise(False))
     later = F.when(F.col("one.first") > F.col("two.first"), F.col("one")).otherwise(F.col("two"))
     return alike.select(later["a"].alias("a"), later["b"].alias("b")).distinct().withColumn("gone", F.lit(True))
