@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mdlake.config import workspace
 from mdlake.llm.line_duplicates import without_repeated_lines
 from mdlake.llm.near_duplicates import near_duplicates
+from mdlake.llm.nearest_vectors import build_index, search_index, usable
 from mdlake.llm.packing import pack, token_pieces
 from mdlake.llm.quality import quality_scores
 from mdlake.llm.secrets import BASE, scan_secrets, span_list
 from mdlake.llm.sharding import hilbert_shards
 from mdlake.llm.token_counts import token_counts
+from mdlake.llm.warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,19 +45,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[f"quality.{name}" for name in names])
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_definition(name: str) -> str:
+    """The text of a tokenizer file in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document under a byte-level BPE vocabulary, and which exceed 512 tokens."""
-    return token_counts(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return token_counts(_table(spark, tables_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document, tokenized and packed into sequences of 4096 tokens."""
-    pieces = token_pieces(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+    pieces = token_pieces(_table(spark, tables_dir, "documents"), tokenizer_definition("word_bpe_49k.json"), end_id=2)
     found = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return found.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
@@ -74,3 +78,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document less the lines that an earlier document, or an earlier part of it, holds up to one edit."""
     return without_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest other embeddings of every twentieth one."""
+    vectors = usable(_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    return search_index(build_index(vectors, copies=21), vectors.filter("id % 20 = 0"), top=20)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page written to archives and read back, repeated payloads as revisits."""
+    path = workspace(spark, "archives")
+    write_archives(_table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
