@@ -14,6 +14,7 @@ from mdlake.llm.nearest_vectors import build_index, search_index, usable
 from mdlake.llm.packing import pack, token_pieces
 from mdlake.llm.quality import quality_scores
 from mdlake.llm.secrets import BASE, scan_secrets, span_list
+from mdlake.llm.sentencepiece import decode_documents, encode_documents
 from mdlake.llm.sharding import hilbert_shards
 from mdlake.llm.token_counts import token_counts
 from mdlake.llm.warc import read_archives, write_archives
@@ -91,3 +92,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = workspace(spark, "archives")
     write_archives(_table(spark, tables_dir, "pages"), path)
     return read_archives(spark, path).select("page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    found = decode_documents(encode_documents(_table(spark, tables_dir, "documents"), model), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "text")

@@ -122,7 +122,8 @@ def per_chunk(coded: DataFrame, values: DataFrame, use: Callable[[pd.Series, np.
         ordered[found["code"].to_numpy()] = found["value"].to_numpy()
         return use(chunk.iloc[0], ordered)
 
-    return coded.drop("words").groupBy("chunk").cogroup(values.groupBy("chunk")).applyInPandas(run, schema)
+    values = values.select(F.col("chunk").alias("of_chunk"), "code", "value")
+    return coded.drop("words").groupBy("chunk").cogroup(values.groupBy("of_chunk")).applyInPandas(run, schema)
 
 
 def unpack(chunk: pd.Series) -> list[np.ndarray]:
