@@ -235,6 +235,8 @@ def note_rank(spark: SparkSession, note_links: DataFrame, notes: DataFrame, damp
         dangling_mass = stats.get("dmass") or 0.0
         if (stats.get("delta") or 0.0) < tol:
             break
+    else:
+        raise RuntimeError(f"note_rank did not converge in {max_rounds} rounds")
     return ranks.select(F.col("node").alias("note_id"), "rank")
 
 

@@ -20,8 +20,8 @@ NOTE_SUFFIX = ".md"
 READ_COLUMNS = ["file_path", "content", "file_created_at", "file_modified_at", "scanned_at"]
 
 
-def note_reads(vault_files: DataFrame) -> DataFrame:
-    """Reads of note files ('.md', case-sensitive) with decoding verdicts.
+def note_reads(vault_files: DataFrame, suffix: str = NOTE_SUFFIX) -> DataFrame:
+    """Reads of note files (paths ending in ``suffix``, case-sensitive) with decoding verdicts.
 
     Adds ``text`` (decoded, line ends normalized; null when rejected),
     ``reason`` ('invalid_utf8', 'nul_character' or null) and ``size_bytes``.
@@ -33,7 +33,7 @@ def note_reads(vault_files: DataFrame) -> DataFrame:
         F.when(~valid, F.lit("invalid_utf8")).when(has_nul, F.lit("nul_character")).otherwise(F.lit(None).cast("string"))
     )
     return (
-        vault_files.filter(F.col("file_path").endswith(NOTE_SUFFIX))
+        vault_files.filter(F.col("file_path").endswith(suffix))
         .withColumn("reason", reason)
         .withColumn("text", F.when(F.col("reason").isNull(), normalize_newlines(raw)))
         .withColumn("size_bytes", F.octet_length("content").cast("bigint"))
@@ -82,7 +82,7 @@ def note_titles(vault_files: DataFrame) -> DataFrame:
 
 def path_metadata(vault_files: DataFrame) -> DataFrame:
     """Folder structure of every distinct note path."""
-    paths = vault_files.filter(F.col("file_path").endswith(NOTE_SUFFIX)).select("file_path").distinct()
+    paths = vault_files.filter(F.col("file_path").endswith(suffix)).select("file_path").distinct()
     return paths.select("file_path", md.path_metadata("file_path").alias("path_metadata"))
 
 
@@ -170,7 +170,7 @@ def load_note_files(vault_files: DataFrame, paths: DataFrame) -> DataFrame:
     wanted = paths.select("file_path").dropDuplicates()
     listed = F.col("file_path")
     latest = (
-        note_reads(vault_files.join(wanted, "file_path", "left_semi"))
+        note_reads(vault_files.join(wanted, "file_path", "left_semi"), suffix="")
         .groupBy("file_path")
         .agg(F.max_by(F.struct("text", "reason"), "scanned_at").alias("r"))
     )

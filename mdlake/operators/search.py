@@ -14,6 +14,8 @@ and each block makes one pass over the sections.
 
 from __future__ import annotations
 
+import re
+
 import math
 from dataclasses import dataclass
 
@@ -399,6 +401,11 @@ def similarity_histogram(scored: DataFrame) -> DataFrame:
 PATTERN_BLOCK = 2000
 
 
+def _plain_escapes(pattern: str) -> str:
+    """The LIKE pattern without backslashes before ordinary characters, which Spark refuses."""
+    return re.sub(r"\\(.)", lambda m: m[0] if m[1] in "_%\\" else m[1], pattern, flags=re.DOTALL)
+
+
 def folder_filter(search_requests: DataFrame, notes: DataFrame) -> DataFrame:
     """Notes each request's folder prefix selects, with LIKE semantics ('_' and '%' are wildcards).
 
@@ -417,8 +424,8 @@ def folder_filter(search_requests: DataFrame, notes: DataFrame) -> DataFrame:
     patterns = [r.folder_path for r in folders.collect()] if n_patterns else []
     parts = []
     for i in range(0, len(patterns), PATTERN_BLOCK):
-        block = F.array(*[F.lit(p) for p in patterns[i:i + PATTERN_BLOCK]])
-        hits = F.filter(block, lambda p: F.like(F.col("file_path"), F.concat(p, F.lit("%"))))
+        block = F.array(*[F.struct(F.lit(p).alias("folder"), F.lit(_plain_escapes(p) + "%").alias("pattern")) for p in patterns[i:i + PATTERN_BLOCK]])
+        hits = F.transform(F.filter(block, lambda p: F.like(F.col("file_path"), p["pattern"])), lambda p: p["folder"])
         parts.append(n.select("note_id", "file_path", F.explode(hits).alias("folder_path")))
     if not parts:
         return req.select("query_id", F.lit(None).cast("string").alias("note_id"),

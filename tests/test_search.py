@@ -126,3 +126,22 @@ def test_bucketed_layout_joins_without_a_shuffle(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_similar_notes_ties_go_to_the_smallest_ids(spark):
+    from mdlake.operators.vector_joins import similar_notes
+
+    vector = [1.0] + [0.0] * 1535
+    sections = spark.createDataFrame([(f"s{i}", f"n{i:02d}", "content", vector) for i in range(40)],
+                                     "id string, note_id string, type string, embedding array<float>")
+    notes = spark.createDataFrame([(f"n{i:02d}", f"t{i}", f"p{i}.md") for i in range(40)], "id string, title string, file_path string")
+    found = similar_notes(spark, sections, notes).filter("note_id = 'n20'").collect()
+    assert sorted(r.other_note_id for r in found) == ["n00", "n01", "n02", "n03", "n04"]
+
+
+def test_folder_prefix_with_a_backslash(spark):
+    from mdlake.operators.search import folder_filter
+
+    requests = spark.createDataFrame([(1, "Work\\a"), (2, "Wo_k"), (3, "x\\%")], "query_id long, folder_path string")
+    notes = spark.createDataFrame([("n1", "Worka/b.md"), ("n2", "x%/c.md"), ("n3", "xy/c.md")], "id string, file_path string")
+    assert sorted((r.query_id, r.note_id) for r in folder_filter(requests, notes).collect()) == [(1, "n1"), (2, "n1"), (3, "n2")]

@@ -20,7 +20,7 @@ def test_chunk_slices_follow_the_remainder_rule():
 
 
 def test_chunks_rejoin_to_the_text():
-    enc = tokens.get_encoding()
+    enc = tokens.get_encoding(tokens.choose_encoding())
     text = " ".join(f"word{i} plain" for i in range(1500))
     chunks = tokens.chunk_text(text, enc)
     assert len(chunks) > 1
@@ -30,8 +30,8 @@ def test_chunks_rejoin_to_the_text():
 
 def test_hashing_embedder_is_unit_and_deterministic():
     model = HashingEmbedder()
-    a, b, blank = embed_texts(["same text", "same text", "   "], model)
-    assert a == b and blank is None
+    a, b, blank, emoji, empty = embed_texts(["same text", "same text", "   ", "\U0001f600", ""], model)
+    assert a == b and blank is not None and emoji is not None and empty is None
     assert abs(sum(x * x for x in a) - 1.0) < 1e-5
 
 
@@ -48,7 +48,7 @@ def test_token_counts_match_the_tokenizer(spark):
     from tests.conftest import data_dir
 
     folder = data_dir("sf0.01")
-    enc = tokens.get_encoding()
+    enc = tokens.get_encoding(tokens.choose_encoding())
     rows = pq.read_table(f"{folder}/note_sections.parquet", columns=["id", "raw_content"]).to_pylist()
     want = {r["id"]: len(tokens.encode(enc, r["raw_content"])) if r["raw_content"] else 0 for r in rows}
     secs = spark.read.parquet(f"{folder}/note_sections.parquet")
