@@ -122,16 +122,18 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
 
 
 def _links_across(met: DataFrame, found: DataFrame, alone: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Links between rows that share a band but lie in different components and were not compared with a pivot.
+    """Links between rows that share a band but lie in different components.
 
-    The rows of all buckets with one pivot meet in blocks, which compare the full sets and return links only.
+    The rows of all buckets whose pivots lie in one component meet in blocks, which compare the full sets and return links only.
     """
     named = met.filter("members > 2").join(found.withColumnRenamed("node", "row"), "row", "left").withColumn(
         "component", F.coalesce("component", "row"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    rows = named.filter("row != pivot").join(mixed.select("key"), "key").select("pivot", "row", "component").distinct()
-    blocks = rows.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    dealt = rows.join(blocks, "pivot").join(alone.select("row", "bands"), "row").join(shingles, "row").withColumn(
+    of_pivot = found.select(F.col("node").alias("pivot"), F.col("component").alias("around"))
+    rows = named.join(mixed.select("key"), "key").join(of_pivot, "pivot", "left").select(
+        F.coalesce("around", "pivot").alias("around"), "row", "component").distinct()
+    blocks = rows.groupBy("around").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = rows.join(blocks, "around").join(alone.select("row", "bands"), "row").join(shingles, "row").withColumn(
         "block", F.pmod(F.xxhash64("row"), "blocks")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
 
     def run(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -152,7 +154,7 @@ def _links_across(met: DataFrame, found: DataFrame, alone: DataFrame, shingles:
                     links.append(np.column_stack([np.full(len(at), row), ids[at]]))
         return pd.DataFrame(np.concatenate(links), columns=["a", "b"])
 
-    return dealt.groupBy("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
+    return dealt.groupBy("around", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
         run, "a long, b long")
 
 
