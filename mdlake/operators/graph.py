@@ -247,3 +247,18 @@ def _materialize(spark: SparkSession, df: DataFrame, cut: bool = True) -> DataFr
     df = df.cache()
     df.count()
     return df
+
+
+def with_linked_notes(hits: DataFrame, note_links: DataFrame, notes: DataFrame) -> DataFrame:
+    """Per request, the notes with a hit and the notes that these link to, with their best similarity.
+
+    hits: query_id, note_id and similarity, any number of rows a note.
+    """
+    matched = hits.groupBy("query_id", "note_id").agg(F.max("similarity").alias("own"))
+    edges = note_links.filter("end_node_id != start_node_id").select(F.col("start_node_id").alias("note_id"), "end_node_id").distinct()
+    linked = matched.join(edges, "note_id").groupBy("query_id", F.col("end_node_id").alias("note_id")).agg(
+        F.max("own").alias("linked"), F.count(F.lit(1)).alias("linking_notes"))
+    names = notes.select(F.col("id").alias("note_id"), F.col("title").alias("note_title"), F.col("file_path").alias("note_path"))
+    return matched.join(linked, ["query_id", "note_id"], "full_outer").join(names, "note_id").select(
+        "query_id", "note_id", F.when(F.col("own").isNotNull(), "match").otherwise("link").alias("source"),
+        F.coalesce("own", "linked").alias("similarity"), F.coalesce("linking_notes", F.lit(0)).cast("long").alias("linking_notes"), "note_title", "note_path")

@@ -2,8 +2,9 @@
 
 A vault scan delivers one row per read of one file (``vault_files``).  A path
 is read by many scans and older reads can arrive late, so every job first
-picks the read with the greatest ``scanned_at`` per path, decodes it, and
-quarantines what cannot be decoded instead of failing the whole run.
+finds the greatest ``scanned_at`` per path from those two columns alone, then
+decodes only the reads that carry it, and quarantines what cannot be decoded
+instead of failing the whole run.
 """
 
 from __future__ import annotations
@@ -40,20 +41,18 @@ def note_reads(vault_files: DataFrame, suffix: str = NOTE_SUFFIX) -> DataFrame:
     )
 
 
-def latest_reads(vault_files: DataFrame) -> DataFrame:
-    """Per note path, its read with the greatest ``scanned_at``, accepted or not.
+def newest_reads(vault_files: DataFrame, suffix: str = NOTE_SUFFIX) -> DataFrame:
+    """The reads with their path's greatest ``scanned_at``; a read listed twice stays twice."""
+    reads = vault_files.filter(F.col("file_path").endswith(suffix))
+    newest = reads.groupBy("file_path").agg(F.max("scanned_at").alias("scanned_at"))
+    return reads.join(newest, ["file_path", "scanned_at"], "left_semi")
 
-    ``max_by`` aggregates map-side first, so a path that is read constantly
-    contributes one row per input partition to the shuffle, not every read.
-    """
-    reads = note_reads(vault_files)
-    latest = reads.groupBy("file_path").agg(
-        F.max_by(
-            F.struct("text", "reason", "file_created_at", "file_modified_at", "scanned_at", "size_bytes"),
-            "scanned_at",
-        ).alias("r")
-    )
-    return latest.select("file_path", "r.*")
+
+def latest_reads(vault_files: DataFrame, suffix: str = NOTE_SUFFIX) -> DataFrame:
+    """Per note path, its read with the greatest ``scanned_at``, accepted or not."""
+    return note_reads(newest_reads(vault_files, suffix), suffix).select(
+        "file_path", "text", "reason", "file_created_at", "file_modified_at", "scanned_at", "size_bytes"
+    ).dropDuplicates(["file_path"])
 
 
 def vault_scan(vault_files: DataFrame) -> DataFrame:
@@ -143,11 +142,11 @@ def note_change_log(vault_files: DataFrame, slice_unit: str = "hour") -> DataFra
 
 def vault_diff(vault_files: DataFrame, notes: DataFrame) -> DataFrame:
     """New, changed, unchanged, missing and rejected paths between the vault and the notes table."""
-    latest = latest_reads(vault_files).select(
+    latest = note_reads(newest_reads(vault_files)).select(
         "file_path",
         F.col("reason").isNull().alias("accepted"),
         content_digest("text").alias("digest"),
-    )
+    ).distinct()
     known = notes.select("file_path", F.col("id").alias("note_id"), content_digest("content").alias("note_digest"))
     j = latest.join(known, "file_path", "full_outer")
     status = (
@@ -169,11 +168,8 @@ def load_note_files(vault_files: DataFrame, paths: DataFrame) -> DataFrame:
     """
     wanted = paths.select("file_path").dropDuplicates()
     listed = F.col("file_path")
-    latest = (
-        note_reads(vault_files.join(wanted, "file_path", "left_semi"), suffix="")
-        .groupBy("file_path")
-        .agg(F.max_by(F.struct("text", "reason"), "scanned_at").alias("r"))
-    )
+    latest = latest_reads(vault_files.join(wanted, "file_path", "left_semi"), suffix="").select(
+        "file_path", F.struct("text", "reason").alias("r"))
     checked = wanted.join(latest, "file_path", "left")
     bad = checked.filter(F.col("r.text").isNull()).select("file_path", F.coalesce("r.reason", F.lit("no read")).alias("why"))
     problems = bad.limit(20).collect()

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from mdlake.config import as_timestamp
 from mdlake.functions import markdown as md
-from mdlake.functions.text import uuid_from
+from mdlake.functions.text import file_name, uuid_from
+from mdlake.operators.reports import property_strings
 
 RELATIONSHIP_COLUMNS = [
     "id", "start_node_id", "start_node_title", "end_node_id", "end_node_title", "relationship_type",
@@ -91,8 +92,8 @@ def resolve_links(notes: DataFrame) -> DataFrame:
     )
 
 
-def relationships_from(sources: DataFrame, all_notes: DataFrame, run_ts=None) -> DataFrame:
-    """Edges for the links of ``sources``, resolved against ``all_notes``."""
+def relationships_from(sources: DataFrame, all_notes: DataFrame, run_ts=None, run_id: str = "") -> DataFrame:
+    """Edges for the links of ``sources``, resolved against ``all_notes``; edge ids differ between ``run_id`` values."""
     ts = as_timestamp(run_ts)
     src = sources.filter(
         F.col("title").isNotNull() & F.col("content").isNotNull() & (F.col("content") != "")
@@ -101,7 +102,7 @@ def relationships_from(sources: DataFrame, all_notes: DataFrame, run_ts=None) ->
     winners = title_winners(all_notes).select("title_key", "end_node_id", "end_node_title")
     j = occ.join(winners, F.lower("target") == winners.title_key, "left")
     return j.select(
-        uuid_from("id", "start", ts.cast("string")).alias("id"),
+        uuid_from("id", "start", F.concat(ts.cast("string"), F.lit(run_id))).alias("id"),
         F.col("id").alias("start_node_id"),
         F.col("title").alias("start_node_title"),
         "end_node_id",
@@ -143,11 +144,11 @@ def note_by_title(notes: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def relationships_for_titles(notes: DataFrame, titles: DataFrame, run_ts=None) -> DataFrame:
+def relationships_for_titles(notes: DataFrame, titles: DataFrame, run_ts=None, run_id: str = "") -> DataFrame:
     """Edges of the notes chosen by title only, targets resolved against every note."""
     chosen = note_by_title(notes, titles).select("id").distinct()
     sources = notes.join(chosen, "id", "left_semi")
-    return relationships_from(sources, notes, run_ts)
+    return relationships_from(sources, notes, run_ts, run_id)
 
 
 def related_notes(notes: DataFrame) -> DataFrame:
@@ -160,6 +161,42 @@ def related_notes(notes: DataFrame) -> DataFrame:
     )
 
 
+def to_relink(notes: DataFrame, note_links: DataFrame) -> DataFrame:
+    """Notes without a stored edge of their own, or modified after one of their edges was made."""
+    linked = note_links.groupBy(F.col("start_node_id").alias("id")).agg(F.min("created_at").alias("_linked"), F.lit(True).alias("_any"))
+    return notes.join(linked, "id", "left").filter(
+        F.col("_any").isNull() | (F.col("file_modified_at") > F.col("_linked"))).select(notes.columns)
+
+
+def relink_changed_notes(notes: DataFrame, note_links: DataFrame, run_ts=None, run_id: str = "") -> DataFrame:
+    """The stored edges, with those of edited or never linked notes built anew.
+
+    Edges that start or end at a note that is gone are dropped; all others keep every column.
+    """
+    work = to_relink(notes, note_links)
+    settled = notes.select("id").join(work.select("id"), "id", "left_anti")
+    kept = note_links.join(settled, note_links.start_node_id == settled.id, "left_semi")
+    # Edges without an end skip the join, as they would all share one null key.
+    ended = kept.filter("end_node_id IS NOT NULL").join(notes.select(F.col("id").alias("_end")), F.col("end_node_id") == F.col("_end"), "left_semi")
+    fresh = relationships_from(work, notes, run_ts, run_id).select(note_links.columns)
+    return kept.filter("end_node_id IS NULL").unionByName(ended).unionByName(fresh)
+
+
+def links_by_file_name(notes: DataFrame) -> DataFrame:
+    """Link targets that match no title but name a note's file or one of its aliases, and how often they are linked."""
+    targets = link_occurrences(notes).groupBy(F.col("target").alias("target_title")).agg(F.count(F.lit(1)).alias("links"))
+    titles = title_winners(notes).select("title_key")
+    missed = targets.join(titles, F.lower("target_title") == F.col("title_key"), "left_anti")
+    note = ("file_path", "id", "title")
+    files = notes.select(F.lit(0).alias("rank"), *note, F.regexp_replace(file_name("file_path"), r"\.md\z", "").alias("name"))
+    aliases = property_strings(notes, "aliases").withColumnRenamed("value", "name").join(notes.select(*note), "id")
+    named = files.unionByName(aliases.select(F.lit(1).alias("rank"), *note, "name"))
+    winners = named.groupBy(F.lower("name").alias("name_key")).agg(F.min(F.struct("rank", *note)).alias("w"))
+    return missed.join(winners, F.lower("target_title") == F.col("name_key")).select(
+        "target_title", F.when(F.col("w.rank") == 0, "file").otherwise("alias").alias("matched_by"),
+        F.col("w.id").alias("end_node_id"), F.col("w.title").alias("end_node_title"), "links")
+
+
 EDGE_KEY = ["start_node_id", "end_node_title", "context", "section"]
 
 

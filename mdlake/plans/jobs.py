@@ -10,11 +10,14 @@ grows with the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.config import apply_session_conf, workspace
-from mdlake.operators import graph, ingest, links, maintenance, reports, search, sections, upsert, vector_joins
+from mdlake.operators import graph, ingest, keywords, links, maintenance, reports, search, sections, upsert, vector_joins
+from mdlake.sources.staging import staged
 from mdlake.sources.tables import TableStore, VaultTables
 
 #: Run time stamped on rows written by the jobs when none is given.
@@ -103,6 +106,26 @@ def sync_folder(spark, vault_dir: str, notes_dir: str | None = None, run_ts=DEFA
     return store.write_version(upsert.sync_notes(files, notes, run_ts), "notes", sort_by="file_path")
 
 
+def moved_notes(spark, tables_dir, store_root: str | None = None):
+    """Moved or renamed files, and the notes table with their new paths."""
+    t = _t(spark, tables_dir)
+    store = TableStore(spark, store_root or workspace(spark, "moved_notes"))
+    moves = store.write_version(upsert.moved_notes(t.vault_files, t.notes), "moved_notes")
+    store.write_version(upsert.apply_moves(t.notes, moves), "notes", sort_by="file_path")
+    return moves
+
+
+def refresh_vault(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_root: str | None = None):
+    """Sync the file reads into the notes, rebuild the link graph over them, and return its edges by path."""
+    store_root = store_root or workspace(spark, "refresh_vault")
+    notes = sync_notes(spark, tables_dir, run_ts, store_root)
+    edges = TableStore(spark, store_root).write_version(links.build_relationships(notes, run_ts), "relationships", sort_by="start_node_id")
+    starts = notes.select(F.col("id").alias("start_node_id"), F.col("file_path").alias("start_path"))
+    winners = links.title_winners(notes).select("end_node_id", F.col("winner_path").alias("end_path"))
+    return edges.join(starts, "start_node_id").join(winners, "end_node_id", "left").select(
+        "start_path", "match_start", "start_node_title", "end_path", "end_node_title", "context", "section")
+
+
 def upsert_notes(spark, tables_dir, from_ts=None, to_ts=None, run_ts=DEFAULT_RUN_TS, store_root: str | None = None):
     """Upsert one window of reads; by default the window spans every read in the table."""
     from mdlake.config import ensure_importable
@@ -166,15 +189,33 @@ def note_by_title(spark, tables_dir):
     return links.note_by_title(t.notes, titles)
 
 
-def relationships_for_titles(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_root: str | None = None):
-    """Edges of the notes named as sources in the stored edges, appended to a relationships table."""
+def relationships_for_titles(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_root: str | None = None,
+                             titles: list[str] | None = None):
+    """Edges of the notes with these titles, appended to the store's relationships table.
+
+    Without ``titles``, those of the notes named as sources in the stored edges.
+    """
     t = _t(spark, tables_dir)
-    titles = t.note_links.select(F.col("start_node_title").alias("title"))
-    edges = links.relationships_for_titles(t.notes, titles, run_ts)
+    if titles is None:
+        chosen = t.note_links.select(F.col("start_node_title").alias("title"))
+    else:
+        chosen = spark.createDataFrame([(title,) for title in titles], "title string")
     store = TableStore(spark, store_root or workspace(spark, "relationships_for_titles"))
-    location = store.new_location("relationships")
-    edges.write.mode("append").parquet(location)
-    return spark.read.parquet(location)
+    edges = store.write_version(links.relationships_for_titles(t.notes, chosen, run_ts, uuid.uuid4().hex), "added_relationships")
+    store.append(edges, "relationships")
+    return edges
+
+
+def relink_changed_notes(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_root: str | None = None):
+    """The relationships table with the edges of edited or never linked notes built anew."""
+    t = _t(spark, tables_dir)
+    store = TableStore(spark, store_root or workspace(spark, "relink_changed_notes"))
+    store.write_version(links.extraction_issues(links.to_relink(t.notes, t.note_links)), "link_extraction_issues")
+    return store.write_version(links.relink_changed_notes(t.notes, t.note_links, run_ts, uuid.uuid4().hex), "relationships")
+
+
+def links_by_file_name(spark, tables_dir):
+    return links.links_by_file_name(_t(spark, tables_dir).notes)
 
 
 def related_notes(spark, tables_dir):
@@ -255,6 +296,24 @@ def match_notes_by_similarity(spark, tables_dir):
     return search.match_notes_by_similarity(spark, t.search_requests, t.note_sections, t.notes)
 
 
+def search_linked_notes(spark, tables_dir):
+    """Notes that match each live request, and the notes these link to."""
+    t = _t(spark, tables_dir)
+    hits = search.match_notes_by_similarity(spark, t.live_requests, t.note_sections, t.notes)
+    return graph.with_linked_notes(staged(hits, "live-hits"), t.note_links, t.notes)
+
+
+def keyword_search(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return keywords.keyword_search(t.live_requests, t.notes)
+
+
+def request_errors(spark, tables_dir, store_root: str | None = None):
+    """Faulty live requests with the reason, written as the ``request_errors`` table."""
+    store = TableStore(spark, store_root or workspace(spark, "request_errors"))
+    return store.write_version(keywords.request_errors(_t(spark, tables_dir).live_requests), "request_errors")
+
+
 def sql_match_function(spark, tables_dir):
     """Registers the SQL table function and applies it laterally to every request."""
     from mdlake.operators.sql_functions import match_via_sql_function
@@ -404,14 +463,13 @@ def validate_tables(spark, tables_dir, store_root: str | None = None):
 
 
 def delete_notes_cascade(spark, tables_dir, store_root: str | None = None):
-    """Lists the removed rows and writes the three tables without them."""
+    """Lists the removed rows and writes the three tables without them as one snapshot."""
     t = _t(spark, tables_dir)
     store = TableStore(spark, store_root or workspace(spark, "delete_notes_cascade"))
     removed = store.write_version(
         maintenance.deletion_plan(t.note_deletions, t.notes, t.note_sections, t.note_links), "removed_rows")
     kept = maintenance.apply_deletions(t.note_deletions, t.notes, t.note_sections, t.note_links)
-    for name, df in zip(["notes", "note_sections", "note_links"], kept):
-        store.write_version(df, name)
+    store.write_snapshot(dict(zip(["notes", "note_sections", "note_links"], kept)))
     return removed
 
 

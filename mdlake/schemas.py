@@ -80,6 +80,7 @@ TABLES = {
     "note_sections": NOTE_SECTIONS,
     "note_links": NOTE_LINKS,
     "search_requests": SEARCH_REQUESTS,
+    "live_requests": SEARCH_REQUESTS,
     "note_deletions": NOTE_DELETIONS,
 }
 

@@ -71,6 +71,26 @@ class TableStore:
         self.point(table, location, df.schema)
         return self.read(table)
 
+    def append(self, df: DataFrame, table: str) -> DataFrame:
+        """Add rows to ``table``, which is created if missing, and return the stored table."""
+        if not self.exists(table):
+            return self.write_version(df, table)
+        df.write.mode("append").parquet(self.location(table))
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+        return self.read(table)
+
+    def write_snapshot(self, tables: dict[str, DataFrame]) -> None:
+        """Write tables that belong together and switch readers of ``read_snapshot`` to all of them at once."""
+        folder = self.new_location("snapshots")
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        self.write_version(self.spark.createDataFrame([(folder,)], "folder string"), "current_snapshot")
+
+    def read_snapshot(self, *tables: str) -> list[DataFrame]:
+        """The named tables as one ``write_snapshot`` left them."""
+        folder = self.read("current_snapshot").first().folder
+        return [self.spark.read.parquet(f"{folder}/{name}") for name in tables]
+
     def point(self, table: str, location: str, schema=None) -> None:
         """Make ``table`` read from ``location``."""
         name = self.qualified(table)
