@@ -115,10 +115,10 @@ def test_chosen_edges_are_appended_with_new_ids(spark):
 
 def test_deletions_switch_all_tables_at_once(spark):
     root = tempfile.mkdtemp(prefix="mdlake-cascade-")
-    removed = jobs.delete_notes_cascade(spark, data_dir("sf0.01"), store_root=root).count()
-    t = VaultTables(spark, data_dir("sf0.01"))
+    removed = jobs.delete_notes_cascade(spark, data_dir("sf0.1"), store_root=root).count()
+    t = VaultTables(spark, data_dir("sf0.1"))
     left = TableStore(spark, root).read_snapshot("notes", "note_sections", "note_links")
-    assert removed == sum(old.count() - new.count() for old, new in zip((t.notes, t.note_sections, t.note_links), left))
+    assert 0 < removed == sum(old.count() - new.count() for old, new in zip((t.notes, t.note_sections, t.note_links), left))
 
 
 def test_refreshed_links_have_one_edge_each(spark):
