@@ -1,8 +1,9 @@
 """Quality rules for documents: counts of words, symbols and repeats, and perplexity bands by language.
 
 A document's perplexity comes from its language's character n-gram model (``language_model``), trained on all
-documents given. Each language has its own band: the median of its documents' mean log loss, with margins of several
+different texts given. Each language has its own band: the median of its texts' mean log loss, with margins of several
 times the spread between its quartiles. Texts below it repeat themselves, texts above it are not prose in that language.
+Copies of a text count once in the model and in the band, so a text that fills most rows of a language moves neither.
 
 Defined cases: a null or empty text has no words and fails the base rules; a null language is a language of its own; a
 text too short for an n-gram has a null perplexity and no verdict from it; repeated rows are judged alike; a column named
@@ -65,14 +66,16 @@ def quality_scores(docs: DataFrame, margin: float = 4.0, keep: tuple[str, ...] |
     margin: width of the band on each side of the median, in quartile distances of the language.
     """
     ensure_importable(docs.sparkSession)
-    models = docs.sparkSession.sparkContext.broadcast(train_models(docs))  # at most 64**4 keys a language
+    different = docs.select("text", "lang").distinct()
+    models = docs.sparkSession.sparkContext.broadcast(train_models(different))  # at most 64**4 keys a language
     keep = [c for c in keep or docs.columns if c != "quality"]
-    docs = docs.select(*keep, F.struct("text", "lang").alias("quality"))
-    fields = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS] + [T.StructField("lang", T.StringType()), T.StructField("log_loss", T.DoubleType())])
+    docs = docs.select(*keep, F.struct("text", "lang", F.xxhash64("text").alias("text_hash")).alias("quality"))
+    fields = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS] + [
+        T.StructField("lang", T.StringType()), T.StructField("text_hash", T.LongType()), T.StructField("log_loss", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, lang = batch["quality"].flatten()
+            text, lang, text_hash = batch["quality"].flatten()
             counts, loss = text_counts(text), np.full(len(text), np.nan)
             for first, name, rows, grams, row in grams_by_language(text, lang):
                 if len(grams):
@@ -80,13 +83,14 @@ def quality_scores(docs: DataFrame, margin: float = 4.0, keep: tuple[str, ...] |
                     odds = log_odds(models.value[name], distinct)[at]
                     n = np.bincount(row, minlength=len(rows))
                     loss[first + rows[n > 0]] = -(np.bincount(row, odds, len(rows))[n > 0] / n[n > 0])
-            quality = pa.StructArray.from_arrays([*map(pa.array, counts.T), lang, pa.array(loss, mask=np.isnan(loss))], fields.names)
+            quality = pa.StructArray.from_arrays([*map(pa.array, counts.T), lang, text_hash, pa.array(loss, mask=np.isnan(loss))], fields.names)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], quality], batch.schema.names)
 
     scored = staged(docs.mapInArrow(score, T.StructType([*docs.schema.fields[:-1], T.StructField("quality", fields)])), "quality")
     lang = F.coalesce("quality.lang", F.lit("")).alias("_lang")
     failed = (F.col("quality.n_words") < 50) | (F.col("quality.n_repeat_words") * 100 > F.col("quality.n_words") * 50)
-    bands = scored.filter(~failed).groupBy(lang).agg(F.percentile_approx("quality.log_loss", [0.25, 0.5, 0.75], 10000).alias("_at"))
+    texts = scored.filter(~failed).groupBy(lang, "quality.text_hash").agg(F.min("quality.log_loss").alias("_loss"))
+    bands = texts.groupBy("_lang").agg(F.percentile_approx("_loss", [0.25, 0.5, 0.75], 10000).alias("_at"))
     width = (F.element_at("_at", 3) - F.element_at("_at", 1)) * margin
     bands = bands.select("_lang", (F.element_at("_at", 2) - width).alias("_low"), (F.element_at("_at", 2) + width).alias("_high"))
     joined = scored.withColumn("_lang", lang).join(bands, "_lang", "left")
