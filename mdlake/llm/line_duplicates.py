@@ -8,7 +8,8 @@ verified by edit distance on bit vectors that cover the diagonals next to the ma
 this, so a frequent line costs one row. Everything runs as DataFrame expressions.
 
 The first of a group of alike lines stays, in the order of document id, text hash and line number; the others go. A line
-goes as soon as one earlier line is alike. Lines shorter than ``least`` characters, such as empty ones and headings, always stay.
+goes as soon as one earlier line is alike. Lines shorter than ``least`` characters, such as menu entries, go only if an earlier line
+is equal, since one edit can make another word of them. Blank lines always stay.
 
 Defined cases: a null or empty text stays as it is; rows that repeat id and text are one document and keep the same lines; null ids
 come first; columns named ``n_lines`` or ``n_removed`` are replaced, other columns are kept; an empty table gives no rows.
@@ -69,13 +70,16 @@ def within_edits(x: Column, y: Column, edits: int) -> Column:
 
 
 def without_repeated_lines(docs: DataFrame, least: int = 20) -> DataFrame:
-    """``docs`` with their texts less repeated lines, and n_lines (before) and n_removed."""
+    """``docs`` with their texts less repeated lines, and n_lines (before) and n_removed.
+
+    least: characters from which on lines are also compared by edits.
+    """
     docs = docs.drop("n_lines", "n_removed")
     key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
     lines = docs.select(key.alias("doc"), F.posexplode(F.split("text", "\n")).alias("no", "line"))
-    lines = lines.select("doc", "no", F.trim("line").alias("line")).filter(F.length("line") >= least).select(
+    lines = lines.select("doc", "no", F.trim("line").alias("line")).filter(F.col("line").rlike(r"(?U)\S")).select(
         F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), F.struct("doc", "no").alias("place"), "line")
-    distinct = _distinct_lines(lines)
+    distinct = _distinct_lines(lines, least)
     gone = _alike_earlier(lines, distinct)
     repeated = distinct.select("a", "b", "n", "first").join(gone, ["a", "b"], "left").filter("n > 1 OR gone")
     removed = lines.select("a", "b", "place").join(repeated, ["a", "b"]).filter("gone OR place != first")
@@ -87,9 +91,10 @@ def without_repeated_lines(docs: DataFrame, least: int = 20) -> DataFrame:
     return joined.withColumns({"text": text, "n_lines": F.coalesce(F.size(cut), F.lit(0)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0))}).drop("_removed", "_lines")
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each different line once: its hashes a and b, count, first place, and segment keys."""
-    keys = lines.select("a", "b", "place", segment_keys(F.col("line"), 2, 0).alias("same"), segment_keys(F.col("line"), 2, 1).alias("longer"))
+def _distinct_lines(lines: DataFrame, least: int) -> DataFrame:
+    """Each different line once: its hashes a and b, count, first place, and segment keys (null below ``least`` characters)."""
+    same, longer = (F.when(F.length("line") >= least, segment_keys(F.col("line"), 2, shorter)) for shorter in (0, 1))
+    keys = lines.select("a", "b", "place", same.alias("same"), longer.alias("longer"))
     return staged(keys.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"), F.min("same").alias("same"),
                                              F.min("longer").alias("longer")), "distinct-lines")
 
