@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.llm.line_duplicates import without_repeated_lines
-from mdlake.llm.near_duplicates import near_duplicates
+from mdlake.llm.near_duplicates import without_near_duplicates
 from mdlake.llm.packing import pack, token_pieces
 from mdlake.llm.quality import quality_scores
 from mdlake.llm.queries import tokenizer_definition
@@ -32,9 +32,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group alike in 80% of its five-word shingles."""
-    gone = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row, that of the smallest id, of each group alike in 80% of its five-word shingles."""
+    return without_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -62,6 +62,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         "doc_id", F.col("n").alias("n_shingles"), "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that of the smallest doc_id, a null one only if there is no other.
+
+    Rows are told apart by a number of their own, so repeated rows, null ids and ids shared by different texts are judged row by row.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+
+
 def _document_sets(column: pa.Array, shingle: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, rows, hashes, row number of each) of the texts' distinct shingles, slice by slice."""
     for first, data, offsets in text_slices(column):
