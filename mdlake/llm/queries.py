@@ -16,7 +16,9 @@ from mdlake.llm.quality import quality_scores
 from mdlake.llm.secrets import BASE, scan_secrets, span_list
 from mdlake.llm.sentencepiece import decode_documents, encode_documents
 from mdlake.llm.sharding import hilbert_shards
+from mdlake.llm.target_sampling import draw_like_target
 from mdlake.llm.token_counts import token_counts
+from mdlake.llm.toxicity import toxicity_scores
 from mdlake.llm.warc import read_archives, write_archives
 
 
@@ -100,3 +102,15 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = file.read()
     found = decode_documents(encode_documents(_table(spark, tables_dir, "documents"), model), model)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "text")
+
+
+def drawn_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five in a hundred documents, drawn so that their words follow those of the benchmark texts."""
+    return draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score and nearest labelled examples of every document; a quarter of the ids is held out from learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    scores = toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels").filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
