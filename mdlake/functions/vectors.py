@@ -24,22 +24,8 @@ def like_prefix_regex(folder: str | None):
     """Compile ``folder || '%'`` as a SQL LIKE pattern: '_' one character, '%' any run, '\\' escapes."""
     if folder is None:
         return None
-    out = []
-    i = 0
-    while i < len(folder):
-        ch = folder[i]
-        if ch == "\\" and i + 1 < len(folder):
-            out.append(re.escape(folder[i + 1]))
-            i += 2
-            continue
-        if ch == "%":
-            out.append(".*")
-        elif ch == "_":
-            out.append(".")
-        else:
-            out.append(re.escape(ch))
-        i += 1
-    return re.compile("".join(out), re.DOTALL)
+    parts = re.findall(r"\\?.", folder + "%", re.DOTALL)
+    return re.compile("".join({"%": ".*", "_": "."}.get(part) or re.escape(part[-1]) for part in parts) + r"\Z", re.DOTALL)
 
 
 def list_matrix(arr: pa.ListArray | pa.ChunkedArray, dim: int):

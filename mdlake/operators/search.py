@@ -4,36 +4,32 @@ Similarity is 1 - Euclidean distance (not cosine), computed in double.
 Each request carries a vector, an optional threshold, a result count and an
 optional folder prefix (a raw SQL LIKE prefix).
 
-Plan: the requests are collected behind a size check and broadcast; the
-sections are scanned where they lie (no shuffle of vectors) and scored batch
-by batch in an Arrow stage that keeps only each request's local top k; those
-few rows are shuffled by ``query_id`` and a window picks the global top k.
-When the requests exceed the broadcast budget they are split into blocks
-and each block makes one pass over the sections.
+Plan: blocks of requests meet blocks of section vectors inside tasks
+(``request_blocks``), which keep each request's best sections of the block.
+Only request id, section id and score go on to the global top k. The texts,
+titles and paths are fetched for the winners alone.
 """
 
 from __future__ import annotations
 
 import re
-
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from mdlake.config import ensure_importable
 from mdlake.functions import vectors as V
+from mdlake.operators.request_blocks import SECTION_BYTES, Sections, estimated_bytes, meet
 
 #: Result cap of the SQL-style search and the adaptive candidate pool.
 MAX_MATCHES = 200
 CANDIDATE_POOL = 50
-#: Bytes of request vectors (as float64) one broadcast may carry.
-BROADCAST_BUDGET = 256 * 1024 * 1024
+#: Winners (request id, section id, score) up to which they are broadcast to fetch their texts, some 100 bytes each.
+BROADCAST_WINNERS = 500_000
 
 SECTION_COLUMNS = ["section_id", "note_id", "raw_content", "section_type", "section_order", "note_title", "note_path"]
 
@@ -82,15 +78,6 @@ def search_layout(store, notes: DataFrame, note_sections: DataFrame, buckets: in
     return n, s
 
 
-def sections_alone(note_sections: DataFrame) -> DataFrame:
-    """Sections without the notes join (title and path null)."""
-    return note_sections.select(
-        F.col("id").alias("section_id"), "note_id", "raw_content", F.col("type").alias("section_type"),
-        "section_order", F.lit(None).cast("string").alias("note_title"), F.lit(None).cast("string").alias("note_path"),
-        "embedding",
-    )
-
-
 @dataclass
 class _Plan:
     """How the scoring stage treats each request."""
@@ -101,24 +88,16 @@ class _Plan:
     cap: int = MAX_MATCHES
 
 
-def _request_blocks(requests: DataFrame) -> list[pd.DataFrame]:
-    """Collect requests in blocks whose vectors fit the broadcast budget."""
-    req = requests.select("query_id", "query_embedding", "folder_path", "match_threshold", "match_count")
-    stats = req.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("query_embedding")).alias("dim")).collect()[0]
-    n, dim = stats["n"] or 0, max(stats["dim"] or 1, 1)
-    if n == 0:
-        return []
-    nblocks = max(1, math.ceil(n * dim * 8 / BROADCAST_BUDGET))
-    if nblocks == 1:
-        return [req.toPandas()]
-    keyed = req.withColumn("_b", F.pmod(F.xxhash64("query_id"), F.lit(nblocks)))
-    return [keyed.filter(F.col("_b") == b).drop("_b").toPandas() for b in range(nblocks)]
+def request_sizes(requests: DataFrame) -> tuple[int, int]:
+    """How many requests there are, and the length of their longest vector."""
+    n, width = requests.agg(F.count(F.lit(1)), F.max(F.size("query_embedding"))).first()
+    return n, width or 1
 
 
 def _prepare(block: pd.DataFrame, plan: _Plan) -> dict:
     groups = {}
-    for dim, part in block.groupby(block["query_embedding"].map(len)):
-        q = np.stack([np.asarray(v, dtype=np.float64) for v in part["query_embedding"]])
+    for dim, part in block.groupby(block["vector"].map(len)):
+        q = np.stack([np.asarray(v, dtype=np.float64) for v in part["vector"]])
         ks = []
         for mc in part["match_count"]:
             if plan.fixed_k is not None:
@@ -137,18 +116,7 @@ def _prepare(block: pd.DataFrame, plan: _Plan) -> dict:
     return groups
 
 
-_OUT_FIELDS = [
-    ("query_id", pa.int64()), ("section_id", pa.string()), ("note_id", pa.string()), ("raw_content", pa.string()),
-    ("section_type", pa.string()), ("section_order", pa.int32()), ("note_title", pa.string()),
-    ("note_path", pa.string()), ("similarity", pa.float64()), ("_k", pa.int64()),
-]
-_OUT_SCHEMA = T.StructType([
-    T.StructField("query_id", T.LongType()), T.StructField("section_id", T.StringType()),
-    T.StructField("note_id", T.StringType()), T.StructField("raw_content", T.StringType()),
-    T.StructField("section_type", T.StringType()), T.StructField("section_order", T.IntegerType()),
-    T.StructField("note_title", T.StringType()), T.StructField("note_path", T.StringType()),
-    T.StructField("similarity", T.DoubleType()), T.StructField("_k", T.LongType()),
-])
+_FOUND = pa.schema([("query_id", pa.int64()), ("section_id", pa.string()), ("similarity", pa.float64()), ("_k", pa.int64())])
 
 
 #: Requests scored together against one batch (bounds the score matrix).
@@ -233,104 +201,74 @@ def _keep_best(table: pa.Table) -> pa.Table:
     return table.take(pa.array(order[pos < k[order]]))
 
 
-def _scorer(bc, plan: _Plan):
-    def score(batches):
-        groups = bc.value
-        kept = None
-        for batch in batches:
-            out_idx, out_q, out_sim, out_k = [], [], [], []
-            ids = np.asarray(batch.column("section_id").to_numpy(zero_copy_only=False), dtype=object)
-            all_paths = batch.column("note_path").to_pylist() if plan.use_folder else None
+def _best_of_block(plan: _Plan):
+    """Each request's best sections of one block, at most its result count."""
+
+    def visit(requests: pa.Table, sections: Iterator[Sections]) -> Iterator[pa.RecordBatch]:
+        groups = _prepare(requests.to_pandas(), plan)
+        kept = _FOUND.empty_table()
+        for ids, paths, vectors in sections:
             for dim, g in groups.items():
-                rows, s = V.list_matrix(batch.column("embedding"), dim)
-                if len(rows) == 0:
-                    continue
-                paths = [all_paths[r] for r in rows] if plan.use_folder else None
-                got = _score_group(g, s, ids[rows], paths, plan)
-                if got is None:
-                    continue
-                ri, qj, sim = got
-                out_idx.append(rows[ri])
-                out_sim.append(sim)
-                out_q.append(g["query_id"][qj])
-                out_k.append(g["k"][qj])
-            if not out_idx:
-                continue
-            idx = np.concatenate(out_idx)
-            taken = batch.select(SECTION_COLUMNS).take(pa.array(idx))
-            arrays = [pa.array(np.concatenate(out_q).astype(np.int64), pa.int64())]
-            arrays += [taken.column(c) for c in SECTION_COLUMNS]
-            arrays += [pa.array(np.concatenate(out_sim), pa.float64()),
-                       pa.array(np.concatenate(out_k).astype(np.int64), pa.int64())]
-            arrays = [a.cast(f[1]) if a.type != f[1] else a for a, f in zip(arrays, _OUT_FIELDS)]
-            found = pa.Table.from_arrays(arrays, schema=pa.schema(_OUT_FIELDS))
-            # A running top k per request across the partition's batches: the
-            # partition emits at most k rows per request, however many batches it has.
-            kept = found if kept is None else _keep_best(pa.concat_tables([kept, found]))
-        if kept is not None and kept.num_rows:
-            yield from _keep_best(kept).to_batches()
-
-    return score
-
-
-#: Scoring partitions merged by one task in the first level of the top-k merge.
+                rows, s = V.list_matrix(vectors, dim)
+                got = _score_group(g, s, ids[rows], None if paths is None else paths[rows], plan) if len(rows) else None
+                if got is not None:
+                    row, request, similarity = got
+                    found = pa.table([g["query_id"][request], ids[rows[row]], similarity, g["k"][request]], schema=_FOUND)
+                    kept = _keep_best(pa.concat_tables([kept, found]))
+        yield from kept.to_batches()
+
+    return visit
+
+
+#: Blocks of sections merged by one task in the first level of the top-k merge.
 MERGE_FAN_IN = 64
 
 
-def _estimated_partitions(df: DataFrame) -> int:
-    """Input partitions of the scans under ``df``: the sum of its leaf relations' sizes over the split size.
+def scored_top_k(requests: DataFrame, note_sections: DataFrame, notes: DataFrame | None, plan: _Plan) -> DataFrame:
+    """Per request, its best sections with ``rank`` (1 = best), ties by section id.
 
-    Uses the optimizer's statistics (file sizes for file scans), so no job runs.
+    Without ``notes``, all sections take part and have null titles and paths.
     """
-    spark = df.sparkSession
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
-    total = 0
-    while leaves.hasNext():
-        total += int(str(leaves.next().stats().sizeInBytes()))
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
-    return int(min(max(1, total // max(split, 1)), 1 << 30))
-
-
-def scored_top_k(spark: SparkSession, requests: DataFrame, sections: DataFrame, plan: _Plan) -> DataFrame:
-    """Per request, its best sections with ``rank`` (1 = best), ties by section id."""
-    ensure_importable(spark)
-    sections = sections.filter(F.col("embedding").isNotNull()).select(*SECTION_COLUMNS, "embedding")
-    parts = []
-    for block in _request_blocks(requests):
-        bc = spark.sparkContext.broadcast(_prepare(block, plan))
-        parts.append(sections.mapInArrow(_scorer(bc, plan), _OUT_SCHEMA))
-    if not parts:
-        empty = spark.createDataFrame([], _OUT_SCHEMA).withColumn("rank", F.lit(1))
-        return empty.select("query_id", "rank", *SECTION_COLUMNS, "similarity")
-    local = parts[0]
-    for p in parts[1:]:
-        local = local.unionByName(p)
+    stored = note_sections.filter(F.col("embedding").isNotNull())
+    vectors = stored.select(F.col("id").alias("section_id"), "embedding")
+    paths = None
+    if notes is not None:
+        paths = stored.select(F.col("id").alias("section_id"), "note_id").join(
+            notes.select(F.col("id").alias("note_id"), F.col("file_path").alias("note_path")), "note_id").select("section_id", "note_path")
+    n, width = request_sizes(requests)
+    best = meet(requests, vectors, _best_of_block(plan), "query_id long, section_id string, similarity double, _k long", paths, n, width)
     order = [F.desc("similarity"), F.asc("section_id")]
-    fan = _estimated_partitions(sections) // MERGE_FAN_IN
+    fan = estimated_bytes(vectors, width) // SECTION_BYTES // MERGE_FAN_IN
     if fan > 1:
         # Two-level merge: first the best k per (request, slice of sections),
-        # then per request, so no task receives k rows from every partition.
+        # then per request, so no task receives k rows from every block.
         w1 = Window.partitionBy("query_id", "_slice").orderBy(*order)
-        local = (local.withColumn("_slice", F.pmod(F.xxhash64("section_id"), F.lit(fan)))
-                 .withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= F.col("_k")).drop("_r", "_slice"))
+        best = (best.withColumn("_slice", F.pmod(F.xxhash64("section_id"), F.lit(fan)))
+                .withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= F.col("_k")).drop("_r", "_slice"))
     w = Window.partitionBy("query_id").orderBy(*order)
-    ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("_k"))
-    return ranked.select("query_id", "rank", *SECTION_COLUMNS, "similarity")
+    best = best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("_k")).drop("_k")
+    if n * (plan.fixed_k or plan.cap) <= BROADCAST_WINNERS:
+        best = F.broadcast(best)
+    found = note_sections.select(F.col("id").alias("section_id"), "note_id", "raw_content", F.col("type").alias("section_type"), "section_order").join(
+        best, "section_id")
+    if notes is None:
+        found = found.withColumns({"note_title": F.lit(None).cast("string"), "note_path": F.lit(None).cast("string")})
+    else:
+        found = found.join(notes.select(F.col("id").alias("note_id"), F.col("title").alias("note_title"), F.col("file_path").alias("note_path")), "note_id")
+    return found.select("query_id", "rank", *SECTION_COLUMNS, "similarity")
 
 
-def match_notes_by_similarity(spark, search_requests: DataFrame, note_sections: DataFrame, notes: DataFrame) -> DataFrame:
+def match_notes_by_similarity(search_requests: DataFrame, note_sections: DataFrame, notes: DataFrame) -> DataFrame:
     """Per request: sections above its threshold, in its folder, best first, at most least(match_count, 200)."""
     plan = _Plan(use_threshold=True, use_folder=True, fixed_k=None)
-    return scored_top_k(spark, distinct_requests(search_requests),
-                        sections_with_notes(note_sections, notes, with_embedding=True), plan)
+    return scored_top_k(distinct_requests(search_requests), note_sections, notes, plan)
 
 
-def search_candidates(spark, search_requests: DataFrame, note_sections: DataFrame, notes: DataFrame,
+def search_candidates(search_requests: DataFrame, note_sections: DataFrame, notes: DataFrame,
                       pool: int = CANDIDATE_POOL) -> DataFrame:
     """Per request: the best ``pool`` sections in its folder, no threshold."""
     plan = _Plan(use_threshold=False, use_folder=True, fixed_k=pool)
-    return scored_top_k(spark, distinct_requests(search_requests),
-                        sections_with_notes(note_sections, notes, with_embedding=True), plan)
+    return scored_top_k(distinct_requests(search_requests), note_sections, notes, plan)
 
 
 def choose_threshold(candidates: DataFrame, initial=0.8, minimum=0.3, step=0.1, min_results=1,
@@ -370,9 +308,9 @@ def choose_threshold(candidates: DataFrame, initial=0.8, minimum=0.3, step=0.1,
     return out.drop("_chosen")
 
 
-def adaptive_search(spark, search_requests, note_sections, notes, **params) -> DataFrame:
+def adaptive_search(search_requests, note_sections, notes, **params) -> DataFrame:
     """Adaptive search: the candidates that pass the chosen threshold (or the fallback), with the threshold report."""
-    cands = search_candidates(spark, search_requests, note_sections, notes)
+    cands = search_candidates(search_requests, note_sections, notes)
     chosen = choose_threshold(cands, **params).filter("selected")
     return chosen.select(
         "query_id", "rank", *SECTION_COLUMNS, "similarity", "final_threshold", "thresholds_tried", "candidate_count",
@@ -380,10 +318,10 @@ def adaptive_search(spark, search_requests, note_sections, notes, **params) -> D
     )
 
 
-def adaptive_search_sections(spark, search_requests, note_sections, **params) -> DataFrame:
+def adaptive_search_sections(search_requests, note_sections, **params) -> DataFrame:
     """Adaptive search on the sections table alone: every candidate with its distance and selection."""
     plan = _Plan(use_threshold=False, use_folder=False, fixed_k=CANDIDATE_POOL)
-    cands = scored_top_k(spark, distinct_requests(search_requests), sections_alone(note_sections), plan)
+    cands = scored_top_k(distinct_requests(search_requests), note_sections, None, plan)
     chosen = choose_threshold(cands, **params)
     return chosen.select(
         "query_id", "rank", "section_id", "note_id", "raw_content", "section_type", "section_order",

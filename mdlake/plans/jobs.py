@@ -293,13 +293,13 @@ def folder_summary(spark, tables_dir):
 
 def match_notes_by_similarity(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return search.match_notes_by_similarity(spark, t.search_requests, t.note_sections, t.notes)
+    return search.match_notes_by_similarity(t.search_requests, t.note_sections, t.notes)
 
 
 def search_linked_notes(spark, tables_dir):
     """Notes that match each live request, and the notes these link to."""
     t = _t(spark, tables_dir)
-    hits = search.match_notes_by_similarity(spark, t.live_requests, t.note_sections, t.notes)
+    hits = search.match_notes_by_similarity(t.live_requests, t.note_sections, t.notes)
     return graph.with_linked_notes(staged(hits, "live-hits"), t.note_links, t.notes)
 
 
@@ -324,17 +324,17 @@ def sql_match_function(spark, tables_dir):
 
 def search_candidates(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return search.search_candidates(spark, t.search_requests, t.note_sections, t.notes)
+    return search.search_candidates(t.search_requests, t.note_sections, t.notes)
 
 
 def adaptive_search(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return search.adaptive_search(spark, t.search_requests, t.note_sections, t.notes)
+    return search.adaptive_search(t.search_requests, t.note_sections, t.notes)
 
 
 def adaptive_search_sections(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return search.adaptive_search_sections(spark, t.search_requests, t.note_sections)
+    return search.adaptive_search_sections(t.search_requests, t.note_sections)
 
 
 def sections_with_notes(spark, tables_dir):
@@ -357,7 +357,7 @@ def search_report(spark, tables_dir):
 
 def score_quantiles(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return vector_joins.score_quantiles(spark, t.search_requests, t.note_sections)
+    return vector_joins.score_quantiles(t.search_requests, t.note_sections)
 
 
 def near_duplicate_sections(spark, tables_dir):
@@ -388,7 +388,7 @@ def text_query_search(spark, tables_dir, model=None):
     vecs = sections.embed_text(spark, t.search_requests, model)
     req = t.search_requests.dropDuplicates(["query_id"]).drop("query_embedding").join(
         vecs.select("query_id", F.col("embedding").alias("query_embedding")), "query_id")
-    return search.adaptive_search(spark, req, t.note_sections, t.notes)
+    return search.adaptive_search(req, t.note_sections, t.notes)
 
 
 # --- sections -----------------------------------------------------------------

@@ -98,7 +98,7 @@ def test_sql_table_function_with_a_literal_vector(spark):
     rows = spark.sql(
         f"SELECT section_id, similarity FROM match_notes_by_similarity(array({vec}), {req.match_threshold!r}, {count}, {folder})"
     ).collect()
-    batch = search.match_notes_by_similarity(spark, t.search_requests, t.note_sections, t.notes)
+    batch = search.match_notes_by_similarity(t.search_requests, t.note_sections, t.notes)
     want = batch.filter(batch.query_id == req.query_id).orderBy("rank").collect()
     assert [(r.section_id, round(r.similarity, 9)) for r in rows] == [(r.section_id, round(r.similarity, 9)) for r in want]
 
@@ -145,3 +145,20 @@ def test_folder_prefix_with_a_backslash(spark):
     requests = spark.createDataFrame([(1, "Work\\a"), (2, "Wo_k"), (3, "x\\%")], "query_id long, folder_path string")
     notes = spark.createDataFrame([("n1", "Worka/b.md"), ("n2", "x%/c.md"), ("n3", "xy/c.md")], "id string, file_path string")
     assert sorted((r.query_id, r.note_id) for r in folder_filter(requests, notes).collect()) == [(1, "n1"), (2, "n1"), (3, "n2")]
+
+
+def test_sql_function_equals_the_batch_search_for_any_folder_text(spark):
+    """Folders with backslashes, quotes and wildcards, on vectors made up here."""
+    from mdlake.operators.sql_functions import match_via_sql_function
+
+    folders = [None, "Work\\a", "Work\\", "W_rk", "100\\%", "it's", "%"]
+    notes = spark.createDataFrame([(f"n{i}", p, p) for i, p in enumerate(["Worka/b.md", "Work%", "Work/c.md", "100%/d.md", "it's/e.md"])],
+                                  "id string, title string, file_path string")
+    sections = spark.createDataFrame([(f"s{i}", f"n{i % 6}", "content", "text", 1, [float(i), 1.0]) for i in range(12)],
+                                     "id string, note_id string, type string, raw_content string, section_order int, embedding array<float>")
+    requests = spark.createDataFrame([(i, [3.0, 1.0], f, -99.0, 5) for i, f in enumerate(folders)],
+                                     "query_id long, query_embedding array<float>, folder_path string, match_threshold double, match_count int")
+    want = search.match_notes_by_similarity(requests, sections, notes)
+    got = match_via_sql_function(spark, requests, sections, notes).select(want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert {r.query_id for r in got.collect()} == set(range(len(folders)))

@@ -7,19 +7,26 @@ import numpy as np
 import pytest
 
 from mdlake import schemas
-from mdlake.operators import search
+from mdlake.operators import request_blocks, search
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-FOLDERS = [None, "Work", "Work/", "W_rk", "a%b", "Projects/x", "nothing"]
+FOLDERS = [None, "Work", "Work/", "W_rk", "a%b", "Projects/x", "nothing", "Pro\\jects", "root.md\\"]
 
 
 def _like(folder, path):
-    rx = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in folder)
-    return re.match(rx, path, re.DOTALL) is not None
+    """folder || '%' as a LIKE pattern; a backslash makes the next character ordinary."""
+    rx, escaped = "", False
+    for c in folder + "%":
+        if c == "\\" and not escaped:
+            escaped = True
+            continue
+        rx += ".*" if c == "%" and not escaped else "." if c == "_" and not escaped else re.escape(c)
+        escaped = False
+    return re.fullmatch(rx, path, re.DOTALL) is not None
 
 
-@pytest.mark.parametrize("seed,fan_in", [(1, None), (2, None), (3, 2)])
-def test_match_notes_equals_brute_force(spark, seed, fan_in, monkeypatch):
+@pytest.mark.parametrize("seed,blocks", [(1, False), (2, False), (3, True)])
+def test_match_notes_equals_brute_force(spark, seed, blocks, monkeypatch):
     rng = np.random.default_rng(seed)
     dim = 8
     paths = ["Work/a.md", "Workshop/b.md", "Wark/c.md", "a/x/b.md", "Projects/x/y.md", "root.md"]
@@ -43,13 +50,16 @@ def test_match_notes_equals_brute_force(spark, seed, fan_in, monkeypatch):
     requests.append(requests[0])  # a retried request counts once
     n_df = spark.createDataFrame(notes, schemas.NOTES)
     s_df = spark.createDataFrame(sections, schemas.NOTE_SECTIONS)
-    if fan_in:
-        # Many scoring partitions and a small fan-in force the two-level top-k merge.
-        monkeypatch.setattr(search, "MERGE_FAN_IN", fan_in)
-        monkeypatch.setattr(search, "_estimated_partitions", lambda df: 8)
+    if blocks:
+        # Small blocks on both sides and a small fan-in force several of each and the two-level top-k merge.
+        monkeypatch.setattr(request_blocks, "REQUEST_BYTES", 10 * dim * 8)
+        for module in (request_blocks, search):
+            monkeypatch.setattr(module, "SECTION_BYTES", 500)
+        monkeypatch.setattr(search, "MERGE_FAN_IN", 2)
+        monkeypatch.setattr(search, "BROADCAST_WINNERS", 0)
     r_df = spark.createDataFrame(requests, schemas.SEARCH_REQUESTS)
     got = {}
-    for r in search.match_notes_by_similarity(spark, r_df, s_df, n_df).collect():
+    for r in search.match_notes_by_similarity(r_df, s_df, n_df).collect():
         got.setdefault(r.query_id, []).append((r.rank, r.section_id, round(r.similarity, 9)))
     note_path = {n[0]: n[1] for n in notes}
     want = {}

@@ -72,7 +72,7 @@ def test_quantiles_within_one_percent(spark):
     reqs = {r["query_id"]: r for r in pq.read_table(f"{folder}/search_requests.parquet").to_pylist()
             if r["query_embedding"] is not None}
     t = VaultTables(spark, folder)
-    for r in vector_joins.score_quantiles(spark, t.search_requests, t.note_sections).collect():
+    for r in vector_joins.score_quantiles(t.search_requests, t.note_sections).collect():
         q = reqs[r.query_id]["query_embedding"]
         sims = np.sort([_sim(q, s["embedding"]) for s in secs if len(s["embedding"]) == len(q)])
         assert r.sections == len(sims)
