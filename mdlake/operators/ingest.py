@@ -48,6 +48,11 @@ def newest_reads(vault_files: DataFrame, suffix: str = NOTE_SUFFIX) -> DataFrame
     return reads.join(newest, ["file_path", "scanned_at"], "left_semi")
 
 
+def accepted_reads(vault_files: DataFrame) -> DataFrame:
+    """The reads of note files that decode."""
+    return note_reads(vault_files).filter(F.col("reason").isNull()).select(*vault_files.columns)
+
+
 def latest_reads(vault_files: DataFrame, suffix: str = NOTE_SUFFIX) -> DataFrame:
     """Per note path, its read with the greatest ``scanned_at``, accepted or not."""
     return note_reads(newest_reads(vault_files, suffix), suffix).select(

@@ -124,6 +124,11 @@ def embed_notes(spark: SparkSession, notes: DataFrame, run_ts=None, model=None,
     return out.select(*SECTION_OUT, "id", "embedding", "created_at", "updated_at")
 
 
+def stored_and_failed(embedded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Freshly embedded sections to store, and note_id and section_order of those that the model failed on."""
+    return embedded.filter(F.col("embedding").isNotNull()), embedded.filter(F.col("embedding").isNull()).select("note_id", "section_order")
+
+
 def fill_missing_embeddings(spark: SparkSession, note_sections_df: DataFrame, run_ts=None, model=None) -> DataFrame:
     """Vectors for stored sections that have none; every other row unchanged."""
     ensure_importable(spark)
@@ -138,7 +143,10 @@ def fill_missing_embeddings(spark: SparkSession, note_sections_df: DataFrame, ru
 
 def reembed_changed_notes(spark: SparkSession, notes: DataFrame, note_sections_df: DataFrame, run_ts=None,
                           model=None, encoding=None) -> DataFrame:
-    """Rebuild sections only for notes that are new or edited since embedding; drop orphans and copies."""
+    """Rebuild sections only for notes that are new or edited since embedding; drop orphans and copies.
+
+    ``rebuilt`` tells the new rows from the kept ones; a new row on which the model failed has a null vector.
+    """
     secs = note_sections_df
     per_note = secs.groupBy("note_id").agg(F.min("created_at").alias("_oldest"), F.count(F.lit(1)).alias("_n"))
     status = notes.select(F.col("id").alias("note_id"), "file_modified_at").join(per_note, "note_id", "left")
@@ -152,4 +160,4 @@ def reembed_changed_notes(spark: SparkSession, notes: DataFrame, note_sections_d
     w = Window.partitionBy("note_id", "section_order").orderBy(F.desc_nulls_last("created_at"), F.desc("id"))
     keep = keep.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
     cols = SECTION_OUT + ["id", "embedding", "created_at", "updated_at"]
-    return keep.select(*cols).unionByName(rebuilt.select(*cols))
+    return keep.select(*cols, F.lit(False).alias("rebuilt")).unionByName(rebuilt.select(*cols, F.lit(True).alias("rebuilt")))

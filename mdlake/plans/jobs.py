@@ -417,18 +417,21 @@ def token_summary(spark, tables_dir):
     return sections.token_summary(spark, _t(spark, tables_dir).notes)
 
 
-def embed_text(spark, tables_dir, model=None):
-    return sections.embed_text(spark, _t(spark, tables_dir).search_requests, model)
+def embed_text(spark, tables_dir, model=None, store_root: str | None = None):
+    """Vectors of the requests' texts; requests with blank text are written as the ``blank_query_texts`` table."""
+    requests = _t(spark, tables_dir).search_requests
+    store = TableStore(spark, store_root or workspace(spark, "embed_text"))
+    store.write_version(sections.blank_query_texts(requests), "blank_query_texts")
+    return sections.embed_text(spark, requests, model)
 
 
 def embed_notes(spark, tables_dir, run_ts=DEFAULT_RUN_TS, model=None, store_root: str | None = None):
     """Embeds every note's sections; stores those with vectors, reports the failed ones."""
     t = _t(spark, tables_dir)
     store = TableStore(spark, store_root or workspace(spark, "embed_notes"))
-    staged = store.write_version(sections.embed_notes(spark, t.notes, run_ts, model), "embedded_sections")
-    store.write_version(staged.filter(F.col("embedding").isNull()).select("note_id", "section_order"),
-                        "embedding_failures")
-    return store.write_version(staged.filter(F.col("embedding").isNotNull()), "note_sections")
+    stored, failed = sections.stored_and_failed(staged(sections.embed_notes(spark, t.notes, run_ts, model), "embedded-sections"))
+    store.write_version(failed, "embedding_failures")
+    return store.write_version(stored, "note_sections")
 
 
 def fill_missing_embeddings(spark, tables_dir, run_ts=DEFAULT_RUN_TS, model=None, store_root: str | None = None):
@@ -440,10 +443,13 @@ def fill_missing_embeddings(spark, tables_dir, run_ts=DEFAULT_RUN_TS, model=None
 
 
 def reembed_changed_notes(spark, tables_dir, run_ts=DEFAULT_RUN_TS, model=None, store_root: str | None = None):
+    """Embeds new and edited notes anew and keeps the other sections; reports those the model failed on."""
     t = _t(spark, tables_dir)
     store = TableStore(spark, store_root or workspace(spark, "reembed_changed_notes"))
-    return store.write_version(
-        sections.reembed_changed_notes(spark, t.notes, t.note_sections, run_ts, model), "note_sections")
+    found = staged(sections.reembed_changed_notes(spark, t.notes, t.note_sections, run_ts, model), "current-sections")
+    stored, failed = sections.stored_and_failed(found.filter("rebuilt"))
+    store.write_version(failed, "embedding_failures")
+    return store.write_version(found.filter("NOT rebuilt").unionByName(stored).drop("rebuilt"), "note_sections")
 
 
 # --- tables -------------------------------------------------------------------

@@ -69,3 +69,35 @@ def test_embed_text_skips_blank_and_counts_retries_once(spark):
     assert sorted(got) == [1, 2]
     assert got[2].query_text == " padded " and len(got[2].embedding) == 1536
     assert [r.query_id for r in sections.blank_query_texts(req).collect()] == [3]
+
+
+def test_sections_that_fail_are_reported_and_not_stored(spark, tmp_path):
+    """Notes and requests made up for this test; the model fails on one section of each job."""
+    import datetime as dt
+
+    from mdlake import schemas
+    from mdlake.plans import jobs
+    from mdlake.sources.tables import TableStore
+    from mdlake.streaming.sections_stream import embeddings_stream
+
+    class Failing:
+        def embed(self, texts):
+            return [None if "broken" in text else [1.0, 0.0] for text in texts]
+
+    now = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    folder = str(tmp_path / "tables")
+    notes = [("n1", "a.md", "fine", "a broken text", None, None, now, now, now), ("n2", "b.md", "good", "", None, None, now, now, now)]
+    spark.createDataFrame(notes, schemas.NOTES).write.parquet(f"{folder}/notes.parquet")
+    spark.createDataFrame([], schemas.NOTE_SECTIONS).write.parquet(f"{folder}/note_sections.parquet")
+    requests = [(1, " \n", None, None, None, None, now), (2, "words", None, None, None, None, now), (3, None, [1.0], None, None, None, now)]
+    spark.createDataFrame(requests, schemas.SEARCH_REQUESTS).write.parquet(f"{folder}/search_requests.parquet")
+    for name in ("embed_notes", "reembed_changed_notes"):
+        root = str(tmp_path / name)
+        stored = getattr(jobs, name)(spark, folder, model=Failing(), store_root=root).collect()
+        assert {(r.note_id, r.section_order) for r in stored} == {("n1", 0), ("n2", 0)}
+        assert [tuple(r) for r in TableStore(spark, root).read("embedding_failures").collect()] == [("n1", 1)]
+    streamed = embeddings_stream(spark, folder, str(tmp_path / "stream"), model=Failing()).collect()
+    assert {(r.note_id, r.section_order) for r in streamed} == {("n1", 0), ("n2", 0)}
+    assert spark.read.parquet(str(tmp_path / "stream/tables/embedding_failures")).count() == 1
+    assert [r.query_id for r in jobs.embed_text(spark, folder, model=Failing(), store_root=str(tmp_path / "text")).collect()] == [2]
+    assert [r.query_id for r in TableStore(spark, str(tmp_path / "text")).read("blank_query_texts").collect()] == [1]
