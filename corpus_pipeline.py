@@ -1,7 +1,10 @@
 """A training corpus from raw documents: quality rules, repeated lines, near duplicates, credentials, packing.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with the columns it was given; the last one
-returns packed pieces. ``run`` writes each stage's result and feeds it to the next.
+returns packed pieces with their token ids. ``run`` writes each stage's result and feeds it to the next.
+
+Defined cases, for all stages: columns beyond doc_id, text, lang and source come through unchanged, whatever their names; repeated rows and null
+ids are rows like others; an empty table stays empty. What null and empty texts give is said at each stage.
 """
 
 from __future__ import annotations
@@ -17,34 +20,45 @@ from mdlake.llm.queries import tokenizer_definition
 from mdlake.llm.secrets import redacted, scan_secrets
 from mdlake.sources.staging import staged
 
+_READ = ("doc_id", "text", "lang", "source")
+
+
+def _with_rest(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and all others in one, so that no name of theirs can clash."""
+    return docs.select(*_READ, F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in _READ]).alias("rest"))
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select(*[c if c in _READ else F.col(f"rest.`{c}`").alias(c) for c in docs.columns])
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the base rules and their language's perplexity band."""
-    return quality_scores(docs).filter("quality.kept").select(docs.columns)
+    """Documents that pass the base rules and their language's perplexity band; null and empty texts go."""
+    return _restored(quality_scores(_with_rest(docs)).filter("quality.kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents less the lines seen before; a document that has no other line goes. ``n_chars`` follows the text."""
-    found = without_repeated_lines(docs).filter("n_removed = 0 OR trim(text) != ''")
+    """Documents less the lines seen before; one that has no other line goes, one without text stays. ``n_chars`` follows the text."""
+    found = _restored(without_repeated_lines(_with_rest(docs)).filter("n_removed = 0 OR trim(text) != ''"), docs)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+    return found
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row, that of the smallest id, of each group alike in 80% of its five-word shingles."""
-    return without_near_duplicates(docs)
+    """One row, that of the smallest id, of each group alike in 80% of its five-word shingles; texts without words are like none."""
+    return _restored(without_near_duplicates(_with_rest(docs)), docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with credentials that look live replaced by a mark."""
-    return scan_secrets(docs).withColumn("text", redacted(F.col("text"), F.col("spans"))).select(docs.columns)
+    """All documents, with credentials that look live replaced by a mark; a null text stays null."""
+    return _restored(scan_secrets(_with_rest(docs)).withColumn("text", redacted(F.col("text"), F.col("spans"))), docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' pieces with their places in sequences of 4096 tokens."""
+    """The documents' pieces, their token ids and their places in sequences of 4096 tokens; a text without tokens is an end mark alone."""
     pieces = token_pieces(docs, tokenizer_definition("word_bpe_49k.json"), end_id=2)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(staged(pieces.withColumn("ids_crc32", F.crc32("ids")), "token-pieces"))
 
 
 STAGES = [

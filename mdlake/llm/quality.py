@@ -12,13 +12,10 @@ text too short for an n-gram has a null perplexity and no verdict from it; repea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mdlake.config import ensure_importable
 from mdlake.llm.language_model import grams_by_language, log_odds, train_models
@@ -69,24 +66,23 @@ def quality_scores(docs: DataFrame, margin: float = 4.0, keep: tuple[str, ...] |
     different = docs.select("text", "lang").distinct()
     models = docs.sparkSession.sparkContext.broadcast(train_models(different))  # at most 64**4 keys a language
     keep = [c for c in keep or docs.columns if c != "quality"]
-    docs = docs.select(*keep, F.struct("text", "lang", F.xxhash64("text").alias("text_hash")).alias("quality"))
-    fields = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS] + [
-        T.StructField("lang", T.StringType()), T.StructField("text_hash", T.LongType()), T.StructField("log_loss", T.DoubleType())])
+    fields = pa.struct([(c, pa.int64()) for c in COUNTS] + [("log_loss", pa.float64())])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text, lang, text_hash = batch["quality"].flatten()
-            counts, loss = text_counts(text), np.full(len(text), np.nan)
-            for first, name, rows, grams, row in grams_by_language(text, lang):
-                if len(grams):
-                    distinct, at = np.unique(grams, return_inverse=True)
-                    odds = log_odds(models.value[name], distinct)[at]
-                    n = np.bincount(row, minlength=len(rows))
-                    loss[first + rows[n > 0]] = -(np.bincount(row, odds, len(rows))[n > 0] / n[n > 0])
-            quality = pa.StructArray.from_arrays([*map(pa.array, counts.T), lang, text_hash, pa.array(loss, mask=np.isnan(loss))], fields.names)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], quality], batch.schema.names)
+    @F.arrow_udf(", ".join(f"{c} long" for c in COUNTS) + ", log_loss double")
+    def score(text: pa.Array, lang: pa.Array) -> pa.Array:
+        counts, loss = text_counts(text), np.full(len(text), np.nan)
+        for first, name, rows, grams, row in grams_by_language(text, lang):
+            if len(grams):
+                distinct, at = np.unique(grams, return_inverse=True)
+                odds = log_odds(models.value[name], distinct)[at]
+                n = np.bincount(row, minlength=len(rows))
+                loss[first + rows[n > 0]] = -(np.bincount(row, odds, len(rows))[n > 0] / n[n > 0])
+        return pa.StructArray.from_arrays([*map(pa.array, counts.T), pa.array(loss, mask=np.isnan(loss))], fields=list(fields))
 
-    scored = staged(docs.mapInArrow(score, T.StructType([*docs.schema.fields[:-1], T.StructField("quality", fields)])), "quality")
+    scores = score("text", "lang")  # the other columns stay in the JVM
+    scored = docs.select(*keep, scores.alias("_scores"), F.struct("lang", F.xxhash64("text").alias("text_hash")).alias("_text"))
+    quality = F.struct(*[F.col(f"_scores.{c}").alias(c) for c in (*COUNTS, "log_loss")], "_text.lang", "_text.text_hash")
+    scored = staged(scored.select(*keep, quality.alias("quality")), "quality")
     lang = F.coalesce("quality.lang", F.lit("")).alias("_lang")
     failed = (F.col("quality.n_words") < 50) | (F.col("quality.n_repeat_words") * 100 > F.col("quality.n_words") * 50)
     texts = scored.filter(~failed).groupBy(lang, "quality.text_hash").agg(F.min("quality.log_loss").alias("_loss"))

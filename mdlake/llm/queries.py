@@ -20,6 +20,7 @@ from mdlake.llm.target_sampling import draw_like_target
 from mdlake.llm.token_counts import token_counts
 from mdlake.llm.toxicity import toxicity_scores
 from mdlake.llm.warc import read_archives, write_archives
+from mdlake.sources.staging import staged
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,7 +63,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document, tokenized and packed into sequences of 4096 tokens."""
     pieces = token_pieces(_table(spark, tables_dir, "documents"), tokenizer_definition("word_bpe_49k.json"), end_id=2)
-    found = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    found = pack(staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces"))
     return found.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

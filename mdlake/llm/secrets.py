@@ -2,7 +2,7 @@
 
 Patterns find candidates in every text. Each candidate value is hashed and counted by distinct repositories and owners
 over the whole corpus. A value that several owners hold is a copied example, such as one from a manual; a value that
-only one or two hold looks live. Everything runs as DataFrame expressions.
+only one or two hold looks live, unless it is an ordinary word: after a key such as "secret" only letters and digits together count. Everything runs as DataFrame expressions.
 
 A source is taken for an owner, and its documents of one language for a repository.
 
@@ -50,6 +50,11 @@ def _of_kind(text: Column, kind: str, rank: int) -> Column:
     return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(none)
 
 
+def looks_random(span: Column) -> Column:
+    """Whether a span's value can be a credential rather than a word of the text."""
+    return (span["kind"] != "assign") | (span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]"))
+
+
 def scan_secrets(docs: DataFrame, keep: tuple[str, ...] | None = None, owners: int = 3) -> DataFrame:
     """``docs`` (or its columns ``keep``) with ``spans``, each with start, end, kind, value, n_owners, n_repositories and live.
 
@@ -64,7 +69,7 @@ def scan_secrets(docs: DataFrame, keep: tuple[str, ...] | None = None, owners: i
     held = each.groupBy("hash", "_held").agg(F.count(F.lit(1)).alias("n")).groupBy("hash", "_held.owner").agg(F.count(F.lit(1)).alias("n"))
     shared = held.groupBy("hash").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_repositories"))
     judged = each.join(shared, "hash").groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-        "span.start", "span.rank", "span.end", "span.kind", "span.value", "n_owners", "n_repositories", (F.col("n_owners") < owners).alias("live")))).alias("spans"))
+        "span.start", "span.rank", "span.end", "span.kind", "span.value", "n_owners", "n_repositories", ((F.col("n_owners") < owners) & looks_random(F.col("span"))).alias("live")))).alias("spans"))
     none = found.filter(F.size("spans") == 0).withColumn("spans", F.array().cast(judged.schema["spans"].dataType))
     return some.drop("spans").join(judged, "row").select(*keep, "spans").unionByName(none.select(*keep, "spans"))
 
@@ -75,6 +80,15 @@ def span_list(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with every value that looks live replaced by a mark of its kind."""
-    live = F.sort_array(F.transform(F.filter(spans, lambda s: s["live"]), lambda s: F.struct(F.length(s["value"]).alias("size"), s["value"].alias("value"), s["kind"].alias("kind"))), asc=False)
-    return F.when(F.size(live) > 0, F.aggregate(live, text, lambda t, s: F.replace(t, s["value"], F.concat(F.lit("["), s["kind"], F.lit(" removed]"))))).otherwise(text)
+    """The text with each value that looks live replaced by a mark of its kind, at its own place only."""
+    live = F.array_sort(F.transform(F.filter(spans, lambda s: s["live"]), lambda s: F.struct(
+        F.when(s["kind"] == "assign", s["end"] - F.length(s["value"])).otherwise(s["start"]).alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def cut(done: Column, span: Column) -> Column:
+        before = F.substr(text, done["at"] + 1, span["start"] - done["at"])
+        mark = F.concat(F.lit("["), span["kind"], F.lit(" removed]"))
+        inside = span["start"] < done["at"]  # two kinds can find the same value
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(inside, done["out"]).otherwise(F.concat(done["out"], before, mark)).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.when(F.size(live) > 0, F.aggregate(live, start, cut, lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1, F.length(text))))).otherwise(text)

@@ -1,12 +1,14 @@
 """Words of texts as a tokenizer library cuts them, coded by chunk dictionaries.
 
 A chunk is a run of documents with about CHUNK_BYTES of text. Each distinct word of a chunk is stored once and the
-texts as numbers into that list. What a word becomes is then worked out once per distinct word of the whole corpus and
+texts as numbers into that list. A word is what the library encodes by itself: a pre-token, or all that stands between white
+space where the tokenizer drops that. What a word becomes is then worked out once per distinct word of the whole corpus and
 sent back to the chunks that hold it, so the work follows the vocabulary and no row is made per token.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections import defaultdict
@@ -24,10 +26,10 @@ from mdlake.sources.staging import staged
 
 CHUNK_BYTES = 24 << 20
 
-#: The split patterns of the two kinds of tokenizer file, for letters up to U+017F.
-_CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
-_WITH_SPACES = re.compile(_CONTRACTIONS + r"| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-_WITHOUT_SPACES = re.compile(_CONTRACTIONS + r"|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+#: The split pattern of byte-level tokenizers that keep white space, for letters up to U+017F.
+_WITH_SPACES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+#: The pattern of tokenizers that drop white space, as their files state it.
+_DROPS_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Characters for which Python's classes differ from the library's, or that lower-case or compose in several characters.
 _OTHER = re.compile("[\x1c-\x1f²³¹¼½¾İƀ-\U0010ffff]")
 
@@ -41,17 +43,24 @@ def load_tokenizer(definition: str):
 
 
 def word_splitter(definition: str) -> Callable[[str], list[str]]:
-    """A function that cuts a text into the pieces that the tokenizer encodes one by one, special strings included."""
+    """A function that cuts a text into the pieces that the tokenizer encodes one by one, special strings included.
+
+    Tokenizers with another split rule than the two known ones cut their texts themselves, which takes longer.
+    """
     tokenizer = load_tokenizer(definition)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-    lower = tokenizer.normalizer is not None
-    find = (_WITHOUT_SPACES if lower else _WITH_SPACES).findall
+    rules = json.loads(definition)
+    cutter = rules["pre_tokenizer"] or {}
+    keeps_spaces = rules["normalizer"] is None and cutter.get("type") == "ByteLevel" and cutter.get("use_regex") and not cutter.get("add_prefix_space")
+    drops_spaces = [step.get("pattern") for step in cutter.get("pretokenizers", [])][:1] == [{"Regex": _DROPS_SPACES}]
 
     def plain(text: str) -> list[str]:
-        if not _OTHER.search(text):
-            return find(text.lower() if lower else text)
-        text = tokenizer.normalizer.normalize_str(text) if lower else text
+        if (keeps_spaces or drops_spaces) and not _OTHER.search(text):
+            return _WITH_SPACES.findall(text) if keeps_spaces else text.lower().split()
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        if tokenizer.pre_tokenizer is None:
+            return [text] if text else []
         return [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def split(text: str) -> list[str]:
@@ -83,7 +92,10 @@ def coded_texts(docs: DataFrame, splitter: Callable[[], Callable[[str], list[str
                     codes.append(np.unique(found, return_counts=True) if counted else (found,))
                     sizes.append(len(text) if text.isascii() else len(text.encode()))
                     at += 1
-                packed = [zlib.compress(np.concatenate(part).astype(np.int32).tobytes(), 1) for part in zip(*codes)]
+                packed = [np.concatenate(part).astype(np.int32) for part in zip(*codes)]
+                if counted:  # ascending within a text, so the steps are small
+                    packed[0] = np.diff(packed[0], prepend=np.int32(0))
+                packed = [zlib.compress(part.tobytes(), 1) for part in packed]
                 chunk = (TaskContext.get().partitionId() << 32) + number
                 number += 1
                 yield pa.RecordBatch.from_arrays([
@@ -92,7 +104,7 @@ def coded_texts(docs: DataFrame, splitter: Callable[[], Callable[[str], list[str
                 ], ["chunk", "ids", "n_bytes", "words", "lengths", "codes"])
 
     schema = "chunk long, ids array<long>, n_bytes array<long>, words array<string>, lengths array<long>, codes array<binary>"
-    return staged(docs.select("doc_id", "text").mapInArrow(run, schema), "coded-texts")
+    return staged(docs.select("doc_id", "text").mapInArrow(run, schema), "coded-texts", "zstd")
 
 
 def word_values(coded: DataFrame, encode: Callable[[], Callable[[list[str]], pa.Array]], kind: str) -> DataFrame:
@@ -128,4 +140,5 @@ def per_chunk(coded: DataFrame, values: DataFrame, use: Callable[[pd.Series, np.
 
 def unpack(chunk: pd.Series) -> list[np.ndarray]:
     """The chunk's code arrays, text after text; ``chunk.lengths`` tells where each text ends."""
-    return [np.frombuffer(zlib.decompress(part), np.int32) for part in chunk["codes"]]
+    codes, *counts = [np.frombuffer(zlib.decompress(part), np.int32) for part in chunk["codes"]]
+    return [np.cumsum(codes, dtype=np.int32), *counts] if counts else [codes]
