@@ -20,6 +20,9 @@ from mdlake.llm.queries import tokenizer_definition
 from mdlake.llm.secrets import redacted, scan_secrets
 from mdlake.sources.staging import staged
 
+#: Pieces (three numbers each) up to which their places are broadcast, so that the token ids stay where they are.
+BROADCAST_PIECES = 2_000_000
+
 _READ = ("doc_id", "text", "lang", "source")
 
 
@@ -58,7 +61,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' pieces, their token ids and their places in sequences of 4096 tokens; a text without tokens is an end mark alone."""
     pieces = token_pieces(docs, tokenizer_definition("word_bpe_49k.json"), end_id=2)
-    return pack(staged(pieces.withColumn("ids_crc32", F.crc32("ids")), "token-pieces"))
+    pieces = staged(pieces.withColumns({"ids_crc32": F.crc32("ids"), "piece": F.monotonically_increasing_id()}), "token-pieces", "zstd")
+    places = pack(pieces.select("piece", "doc_id", "start", "length")).select("piece", "sequence_id", "offset")
+    if pieces.count() <= BROADCAST_PIECES:
+        places = F.broadcast(places)
+    return pieces.join(places, "piece").drop("piece")
 
 
 STAGES = [

@@ -95,7 +95,7 @@ def coded_texts(docs: DataFrame, splitter: Callable[[], Callable[[str], list[str
                 packed = [np.concatenate(part).astype(np.int32) for part in zip(*codes)]
                 if counted:  # ascending within a text, so the steps are small
                     packed[0] = np.diff(packed[0], prepend=np.int32(0))
-                packed = [zlib.compress(part.tobytes(), 1) for part in packed]
+                packed = [pack_numbers(part) for part in packed]
                 chunk = (TaskContext.get().partitionId() << 32) + number
                 number += 1
                 yield pa.RecordBatch.from_arrays([
@@ -138,7 +138,12 @@ def per_chunk(coded: DataFrame, values: DataFrame, use: Callable[[pd.Series, np.
     return coded.drop("words").groupBy("chunk").cogroup(values.groupBy("of_chunk")).applyInPandas(run, schema)
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their first bytes before all second ones and so on, which compresses well as most are small."""
+    return zlib.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
 def unpack(chunk: pd.Series) -> list[np.ndarray]:
     """The chunk's code arrays, text after text; ``chunk.lengths`` tells where each text ends."""
-    codes, *counts = [np.frombuffer(zlib.decompress(part), np.int32) for part in chunk["codes"]]
+    codes, *counts = [np.ascontiguousarray(np.frombuffer(zlib.decompress(part), np.uint8).reshape(4, -1).T).view(np.int32).ravel() for part in chunk["codes"]]
     return [np.cumsum(codes, dtype=np.int32), *counts] if counts else [codes]
