@@ -98,6 +98,30 @@ def reresolve_dangling_links(note_links: DataFrame, notes: DataFrame, run_ts=Non
     )
 
 
+def update_relationships(note_links: DataFrame, updates: DataFrame, run_ts=None) -> DataFrame:
+    """Stored edges with new values put in by edge id; every updated edge gets ``updated_at`` = run_ts, even if no value changes.
+
+    updates: ``id``, each id once, and any columns of the edges; a null leaves the stored value.
+    """
+    new = [c for c in updates.columns if c != "id"]
+    given = updates.select("id", F.struct(F.lit(True).alias("given"), *new).alias("_new"))
+    joined = note_links.join(given, "id", "left")
+    changed = {c: F.coalesce(F.col(f"_new.{c}"), F.col(c)) for c in new}
+    return joined.withColumns(changed | {"updated_at": F.when(F.col("_new.given"), as_timestamp(run_ts)).otherwise(F.col("updated_at"))}).select(note_links.columns)
+
+
+def titles_of_last_sync(note_links: DataFrame, notes: DataFrame) -> DataFrame:
+    """Edge updates that carry the titles of the notes synced last into the edges that begin or end at them."""
+    last = notes.agg(F.max("sync_modified_at").alias("sync_modified_at"))
+    synced = notes.join(F.broadcast(last), "sync_modified_at").select("id", "title")  # one row
+    start = synced.select(F.col("id").alias("start_node_id"), F.struct("title").alias("_start"))
+    end = synced.select(F.col("id").alias("end_node_id"), F.struct("title").alias("_end"))
+    ends = note_links.select("id", "start_node_id", "end_node_id")
+    touched = ends.join(start, "start_node_id", "left").join(end, "end_node_id", "left").filter("_start IS NOT NULL OR _end IS NOT NULL")
+    return touched.select("id", F.col("_start.title").alias("start_node_title"), F.col("_end.title").alias("end_node_title"),
+                          F.lit("default").alias("relationship_type"))
+
+
 def orphan_notes(note_links: DataFrame, notes: DataFrame) -> DataFrame:
     """Notes that no stored edge touches."""
     touched = note_links.select(F.col("start_node_id").alias("id")).unionByName(

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.config import apply_session_conf, workspace
-from mdlake.operators import graph, ingest, keywords, links, maintenance, reports, search, sections, upsert, vector_joins
+from mdlake.operators import graph, ingest, keywords, links, maintenance, mentions, reports, search, sections, upsert, vector_joins
 from mdlake.sources.staging import staged
 from mdlake.sources.tables import TableStore, VaultTables
 
@@ -218,6 +218,18 @@ def links_by_file_name(spark, tables_dir):
     return links.links_by_file_name(_t(spark, tables_dir).notes)
 
 
+def unlinked_mentions(spark, tables_dir):
+    """Notes named in other notes' texts by their title, but not linked there."""
+    return mentions.unlinked_mentions(_t(spark, tables_dir).notes)
+
+
+def touch_updated_at(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_root: str | None = None):
+    """Carries the titles of the notes synced last into the stored edges and stamps every edge so updated."""
+    t = _t(spark, tables_dir)
+    store = TableStore(spark, store_root or workspace(spark, "touch_updated_at"))
+    return store.write_version(graph.update_relationships(t.note_links, graph.titles_of_last_sync(t.note_links, t.notes), run_ts), "relationships")
+
+
 def related_notes(spark, tables_dir):
     return links.related_notes(_t(spark, tables_dir).notes)
 

@@ -70,3 +70,31 @@ def test_reembed_changed_notes(spark):
     # Two copies created at the same time: the greater id stays.
     assert by[("n1", 0)].id == "s1b"
     assert by[("n2", 0)].raw_content == "Title n2" and by[("n2", 0)].created_at.year == 2026
+
+
+def test_edges_take_the_titles_of_the_last_sync(spark):
+    """Against a plain version over the stored notes and edges."""
+    import datetime as dt
+
+    from mdlake.plans import jobs
+    from mdlake.sources.tables import VaultTables
+    from tests.conftest import data_dir
+
+    t = VaultTables(spark, data_dir("odd"))
+    notes, edges = t.notes.collect(), t.note_links.collect()
+    last = max(n.sync_modified_at for n in notes if n.sync_modified_at)
+    titles = {n.id: n.title for n in notes if n.sync_modified_at == last}
+    stamp = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    want = []
+    for e in edges:
+        row = e.asDict()
+        for side in ("start", "end"):
+            if row[f"{side}_node_id"] in titles:
+                title = titles[row[f"{side}_node_id"]]
+                row |= {f"{side}_node_title": row[f"{side}_node_title"] if title is None else title, "relationship_type": "default", "updated_at": "run"}
+        want.append(row)
+    got = [r.asDict() for r in jobs.touch_updated_at(spark, data_dir("odd")).collect()]
+    for row in got:
+        if row["updated_at"] and row["updated_at"].astimezone(dt.timezone.utc) == stamp:
+            row["updated_at"] = "run"
+    assert sorted(map(str, got)) == sorted(map(str, want)) and any(row["updated_at"] == "run" for row in got)
