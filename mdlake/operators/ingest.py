@@ -25,13 +25,13 @@ def note_reads(vault_files: DataFrame, suffix: str = NOTE_SUFFIX) -> DataFrame:
     """Reads of note files (paths ending in ``suffix``, case-sensitive) with decoding verdicts.
 
     Adds ``text`` (decoded, line ends normalized; null when rejected),
-    ``reason`` ('invalid_utf8', 'nul_character' or null) and ``size_bytes``.
+    ``reason`` ('unreadable' for a file without bytes, 'invalid_utf8', 'nul_character' or null) and ``size_bytes``.
     """
     raw = F.col("content").cast("string")
     valid = F.expr("is_valid_utf8(cast(content as string))")
     has_nul = F.instr(raw, "\u0000") > 0
     reason = (
-        F.when(~valid, F.lit("invalid_utf8")).when(has_nul, F.lit("nul_character")).otherwise(F.lit(None).cast("string"))
+        F.when(F.col("content").isNull(), F.lit("unreadable")).when(~valid, F.lit("invalid_utf8")).when(has_nul, F.lit("nul_character")).otherwise(F.lit(None).cast("string"))
     )
     return (
         vault_files.filter(F.col("file_path").endswith(suffix))

@@ -220,21 +220,52 @@ def _best_of_block(plan: _Plan):
     return visit
 
 
+def _all_of_block(plan: _Plan):
+    """Every section of one block that a request accepts."""
+
+    def visit(requests: pa.Table, sections: Iterator[Sections]) -> Iterator[pa.RecordBatch]:
+        groups = _prepare(requests.to_pandas(), plan)
+        for ids, paths, vectors in sections:
+            for dim, g in groups.items():
+                rows, s = V.list_matrix(vectors, dim)
+                got = _score_group(g, s, ids[rows], paths[rows], plan) if len(rows) else None
+                if got is not None:
+                    row, request, similarity = got
+                    yield from pa.table([g["query_id"][request], ids[rows[row]], similarity, g["k"][request]], schema=_FOUND).to_batches()
+
+    return visit
+
+
 #: Blocks of sections merged by one task in the first level of the top-k merge.
 MERGE_FAN_IN = 64
 
 
+def _vectors_and_paths(note_sections: DataFrame, notes: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    stored = note_sections.filter(F.col("embedding").isNotNull())
+    vectors = stored.select(F.col("id").alias("section_id"), "embedding")
+    if notes is None:
+        return vectors, None
+    paths = stored.select(F.col("id").alias("section_id"), "note_id").join(
+        notes.select(F.col("id").alias("note_id"), F.col("file_path").alias("note_path")), "note_id").select("section_id", "note_path")
+    return vectors, paths
+
+
+def note_similarities(requests: DataFrame, note_sections: DataFrame, notes: DataFrame) -> DataFrame:
+    """query_id, id and score of every note with a section above the request's threshold, in its folder: that of its best section."""
+    requests = distinct_requests(requests)
+    vectors, paths = _vectors_and_paths(note_sections, notes)
+    plan = _Plan(use_threshold=True, use_folder=True, fixed_k=np.iinfo(np.int64).max)
+    found = meet(requests, vectors, _all_of_block(plan), "query_id long, section_id string, similarity double, _k long", paths, *request_sizes(requests))
+    owners = note_sections.select(F.col("id").alias("section_id"), F.col("note_id").alias("id"))
+    return found.join(owners, "section_id").groupBy("query_id", "id").agg(F.max("similarity").alias("score"))
+
+
 def scored_top_k(requests: DataFrame, note_sections: DataFrame, notes: DataFrame | None, plan: _Plan) -> DataFrame:
     """Per request, its best sections with ``rank`` (1 = best), ties by section id.
 
     Without ``notes``, all sections take part and have null titles and paths.
     """
-    stored = note_sections.filter(F.col("embedding").isNotNull())
-    vectors = stored.select(F.col("id").alias("section_id"), "embedding")
-    paths = None
-    if notes is not None:
-        paths = stored.select(F.col("id").alias("section_id"), "note_id").join(
-            notes.select(F.col("id").alias("note_id"), F.col("file_path").alias("note_path")), "note_id").select("section_id", "note_path")
+    vectors, paths = _vectors_and_paths(note_sections, notes)
     n, width = request_sizes(requests)
     best = meet(requests, vectors, _best_of_block(plan), "query_id long, section_id string, similarity double, _k long", paths, n, width)
     order = [F.desc("similarity"), F.asc("section_id")]

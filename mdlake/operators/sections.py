@@ -16,6 +16,8 @@ from mdlake.config import as_timestamp, ensure_importable
 from mdlake.functions.embedders import embedding_col
 from mdlake.functions.text import char_count, uuid_from, word_count
 from mdlake.functions.tokens import CHUNK_TARGET, chunks_col, sections_col, token_count_col
+from mdlake.operators.keywords import VECTOR_WIDTH
+from mdlake.sources.staging import staged
 
 SECTION_OUT = ["note_id", "section_order", "type", "raw_content", "word_count", "character_count", "token_count"]
 STORED_ORDER = ["id", "note_id", "type", "raw_content", "embedding", "section_order", "word_count",
@@ -124,6 +126,27 @@ def embed_notes(spark: SparkSession, notes: DataFrame, run_ts=None, model=None,
     return out.select(*SECTION_OUT, "id", "embedding", "created_at", "updated_at")
 
 
+def sections_reusing_vectors(spark: SparkSession, notes: DataFrame, stored: DataFrame, run_ts=None, model=None, encoding=None) -> DataFrame:
+    """Sections of every note, with the vector stored last for the same text; the model embeds each other text once.
+
+    ``reused_section_id`` names the stored section that gave the vector. A text on which the model fails has a null vector.
+    """
+    ts = as_timestamp(run_ts)
+    found = staged(note_sections(spark, notes, encoding).withColumn("_text", F.sha2("raw_content", 256)), "sections")
+    texts = found.select("_text").distinct()
+    usable = stored.filter(F.size("embedding") == VECTOR_WIDTH)
+    source = usable.select(F.sha2("raw_content", 256).alias("_text"), F.struct("created_at", "id").alias("_row")).join(
+        texts, "_text", "left_semi").groupBy("_text").agg(F.max("_row").getField("id").alias("reused_section_id"))
+    vectors = usable.select(F.col("id").alias("reused_section_id"), F.sha2("raw_content", 256).alias("_text"), "embedding")
+    known = staged(source.join(vectors, ["reused_section_id", "_text"]).dropDuplicates(["_text"]), "known-vectors")
+    new = found.join(known.select("_text"), "_text", "left_anti").groupBy("_text").agg(F.min("raw_content").alias("raw_content"))
+    fresh = staged(new.select("_text", F.lit(None).cast("string").alias("reused_section_id"), embedding_col(F.col("raw_content"), model).alias("embedding")),
+                   "new-vectors")
+    out = found.join(known.unionByName(fresh), "_text")
+    return out.select(*SECTION_OUT, uuid_from("note_id", "section_order", ts.cast("string")).alias("id"), "embedding", ts.alias("created_at"),
+                      ts.alias("updated_at"), "reused_section_id")
+
+
 def stored_and_failed(embedded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Freshly embedded sections to store, and note_id and section_order of those that the model failed on."""
     return embedded.filter(F.col("embedding").isNotNull()), embedded.filter(F.col("embedding").isNull()).select("note_id", "section_order")

@@ -461,7 +461,34 @@ j AS (
 SELECT file_path, status, note_id FROM j WHERE status IS NOT NULL
 """
 
+PASSAGES_AROUND_MATCHING_SECTIONS = f"""
+WITH {_REQUESTS.replace("search_requests", "live_requests")}, {_SCORED_WITH_NOTES},
+hits AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, section_id) AS place FROM scored WHERE similarity > match_threshold
+),
+near AS (
+  SELECT query_id, note_id, section_order + step AS part, max(similarity) AS similarity
+  FROM hits, (VALUES (-1), (0), (1)) steps(step) WHERE place <= k AND section_order + step > 0 GROUP BY ALL
+),
+texts AS (
+  SELECT DISTINCT ON (note_id, section_order) note_id, section_order AS part, raw_content
+  FROM note_sections ORDER BY note_id, section_order, created_at DESC NULLS LAST, id DESC
+),
+runs AS (
+  SELECT *, part - row_number() OVER (PARTITION BY query_id, note_id ORDER BY part) AS run FROM near JOIN texts USING (note_id, part)
+),
+passages AS (
+  SELECT query_id, note_id, CAST(min(part) AS INTEGER) AS first_order, CAST(max(part) AS INTEGER) AS last_order,
+         string_agg(raw_content, '' ORDER BY part) AS passage, max(similarity) AS similarity
+  FROM runs GROUP BY query_id, note_id, run
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, note_id, first_order) AS INTEGER) AS rank,
+       note_id, first_order, last_order, passage, title AS note_title, file_path AS note_path, similarity
+FROM passages JOIN notes ON note_id = id
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "answer_passages": PASSAGES_AROUND_MATCHING_SECTIONS,
     "match_notes_by_similarity": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "sql_match_function": SECTIONS_ABOVE_THRESHOLD_PER_REQUEST,
     "search_candidates": BEST_FIFTY_SECTIONS_PER_REQUEST,

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.config import apply_session_conf, workspace
-from mdlake.operators import graph, ingest, keywords, links, maintenance, mentions, reports, search, sections, upsert, vector_joins
+from mdlake.operators import answers, graph, ingest, keywords, links, maintenance, mentions, reports, search, sections, upsert, vector_joins
 from mdlake.sources.staging import staged
 from mdlake.sources.tables import TableStore, VaultTables
 
@@ -320,6 +320,18 @@ def keyword_search(spark, tables_dir):
     return keywords.keyword_search(t.live_requests, t.notes)
 
 
+def hybrid_search(spark, tables_dir):
+    """Best notes for each live request by words and by meaning together."""
+    t = _t(spark, tables_dir)
+    return answers.hybrid_search(t.live_requests, t.note_sections, t.notes)
+
+
+def answer_passages(spark, tables_dir):
+    """Readable passages around the sections that match each live request."""
+    t = _t(spark, tables_dir)
+    return answers.answer_passages(t.live_requests, t.note_sections, t.notes)
+
+
 def request_errors(spark, tables_dir, store_root: str | None = None):
     """Faulty live requests with the reason, written as the ``request_errors`` table."""
     store = TableStore(spark, store_root or workspace(spark, "request_errors"))
@@ -464,6 +476,19 @@ def reembed_changed_notes(spark, tables_dir, run_ts=DEFAULT_RUN_TS, model=None,
     return store.write_version(found.filter("NOT rebuilt").unionByName(stored).drop("rebuilt"), "note_sections")
 
 
+def refresh_search_index(spark, tables_dir, run_ts=DEFAULT_RUN_TS, model=None, store_root: str | None = None):
+    """Sync the file reads, rebuild every note's sections, and embed only texts that no stored section has a vector for."""
+    store_root = store_root or workspace(spark, "refresh_search_index")
+    notes = sync_notes(spark, tables_dir, run_ts, store_root)
+    found = staged(sections.sections_reusing_vectors(spark, notes, _t(spark, tables_dir).note_sections, run_ts, model), "refreshed-sections")
+    stored, failed = sections.stored_and_failed(found)
+    store = TableStore(spark, store_root)
+    store.write_version(failed, "embedding_failures")
+    store.write_version(stored.select(*sections.STORED_ORDER), "note_sections")
+    return stored.join(notes.select(F.col("id").alias("note_id"), "file_path"), "note_id").select(
+        "file_path", "section_order", "type", "raw_content", "reused_section_id", "embedding")
+
+
 # --- tables -------------------------------------------------------------------
 
 def init_tables(spark, tables_dir, store_root: str | None = None):

@@ -7,6 +7,8 @@ every file below the folder (on the driver, names and sizes only), splits the
 list into partitions, and reads the bytes on the executors.  The folder must
 be visible to every executor (a shared mount).
 
+A file that cannot be read gives a row without bytes, which the sync reports as unreadable.
+
     spark.dataSource.register(VaultFolderSource)
     files = spark.read.format("vault_folder").option("path", "/vaults/main").load()
 """
@@ -15,12 +17,34 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import subprocess
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from mdlake import schemas
 
 FILES_PER_PARTITION = 512
+#: Files named in one call that asks for creation times; paths may be 4 KB long, a command line 2 MB.
+FILES_PER_CALL = 256
+
+
+def creation_times(paths: list[str]) -> dict[str, float]:
+    """Creation time of each file, in seconds since 1970, as far as the file system keeps it.
+
+    Python's ``os.stat`` lacks it on Linux, so the ``stat`` command is asked there.
+    """
+    found = {}
+    for i in range(0, len(paths), FILES_PER_CALL):
+        part = paths[i:i + FILES_PER_CALL]
+        try:
+            told = subprocess.run(["stat", "--printf=%.6W %n\\0", "--", *part], capture_output=True, check=False).stdout
+        except FileNotFoundError:
+            return found
+        for line in os.fsdecode(told).split("\0"):
+            seconds, _, path = line.partition(" ")
+            if path and float(seconds) > 0:
+                found[path] = float(seconds)
+    return found
 
 
 class _FileBatch(InputPartition):
@@ -45,18 +69,24 @@ class _VaultReader(DataSourceReader):
         return [_FileBatch(found[i:i + step]) for i in range(0, len(found), step)] or [_FileBatch([])]
 
     def read(self, partition):
-        utc = _dt.timezone.utc
+        def moment(seconds):
+            return None if seconds is None else _dt.datetime.fromtimestamp(seconds, _dt.timezone.utc)
+
+        born = creation_times([os.path.join(self.root, rel) for rel in partition.paths])
         for rel in partition.paths:
             full = os.path.join(self.root, rel)
+            data = modified = created = None
             try:
                 st = os.stat(full)
+                modified, created = st.st_mtime, getattr(st, "st_birthtime", born.get(full))
                 with open(full, "rb") as fh:
                     data = fh.read()
+            except FileNotFoundError:
+                if not os.path.islink(full):
+                    continue  # deleted since the folder was listed
             except OSError:
-                continue
-            birth = getattr(st, "st_birthtime", None)
-            created = _dt.datetime.fromtimestamp(birth, utc) if birth is not None else None
-            yield (rel, data, len(data), created, _dt.datetime.fromtimestamp(st.st_mtime, utc), self.scanned_at)
+                pass
+            yield (rel, data, None if data is None else len(data), moment(created), moment(modified), self.scanned_at)
 
 
 class VaultFolderSource(DataSource):

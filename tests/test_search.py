@@ -10,7 +10,7 @@ from mdlake.operators import search
 from mdlake.plans import jobs
 from tests.conftest import data_dir
 
-TABLES = ["vault_files", "notes", "note_sections", "note_links", "search_requests", "note_deletions"]
+TABLES = ["vault_files", "notes", "note_sections", "note_links", "search_requests", "live_requests", "note_deletions"]
 
 
 def _norm(v):
