@@ -50,18 +50,23 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values; for strings, that of their first seven bytes."""
-    if dict(df.dtypes)[name] == "string":
-        start = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _number(df: DataFrame, name: str, key: str) -> Column:
+    """A number in the order of the column's values; for strings, how many of the texts that part the rows evenly are not above it."""
+    if dict(df.dtypes)[name] != "string":
+        return F.col(name).cast("double")
+    sorted_rows = with_positions(df.select(F.col(name).alias("value"), F.col(key).alias("key")).filter("value IS NOT NULL"), "value", "key")
+    rows = sorted_rows.count()
+    places = sorted({rows * k // 2**BITS for k in range(1, 2**BITS)})
+    cuts = sorted_rows.filter(F.col("position").isin(places)).select("value").distinct().collect()  # 31 values at most
+    passed = [F.when(F.col(name) >= F.lit(r.value), 1.0).otherwise(0.0) for r in cuts]
+    return F.when(F.col(name).isNotNull(), sum(passed, F.lit(0.0)))
 
 
 def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, key: str) -> DataFrame:
     """``df`` with ``shard`` (0 to shards - 1, row counts at most one apart) and ``slot`` (place in it, from 0)."""
     ensure_importable(df.sparkSession)
-    numbers = df.select([_number(df, name).alias(f"d{i}") for i, name in enumerate(dimensions)])
+    dimension = [_number(df, name, key).alias(f"d{i}") for i, name in enumerate(dimensions)]
+    numbers = df.select(dimension)
     steps = [k / 2**BITS for k in range(1, 2**BITS)]
     edges = [np.unique(found) for found in numbers.approxQuantile(numbers.columns, steps, 0.002)]
 
@@ -71,7 +76,7 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, key: s
                  for c, edge in zip(values, edges)]
         return pd.Series(hilbert_index(np.column_stack(cells), BITS))
 
-    place = curve(F.struct(*[_number(df, name).alias(f"d{i}") for i, name in enumerate(dimensions)]))
+    place = curve(F.struct(*dimension))
     placed = with_positions(df.withColumns({"_curve": place, "_tie": F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])}), "_curve", key, "_tie")
     rows = F.lit(placed.count())
     shard = F.floor(F.col("position") * shards / rows)
