@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from mdlake.config import apply_session_conf, workspace
-from mdlake.operators import answers, graph, ingest, keywords, links, maintenance, mentions, reports, search, sections, upsert, vector_joins
+from mdlake.operators import answers, graph, ingest, keywords, links, maintenance, mentions, reports, search, sections, upsert, vector_index, vector_joins
 from mdlake.sources.staging import staged
 from mdlake.sources.tables import TableStore, VaultTables
 
@@ -29,6 +29,10 @@ def _t(spark: SparkSession, tables_dir: str) -> VaultTables:
     return VaultTables(spark, tables_dir)
 
 
+def _column(spark: SparkSession, values: list[str], name: str):
+    return spark.createDataFrame([(value,) for value in values], f"`{name}` string")
+
+
 # --- ingest -----------------------------------------------------------------
 
 def vault_scan(spark, tables_dir):
@@ -63,10 +67,10 @@ def vault_diff(spark, tables_dir):
     return ingest.vault_diff(t.vault_files, t.notes)
 
 
-def load_note_files(spark, tables_dir):
-    """Loads every note file whose latest read decodes (the paths come from the vault scan)."""
+def load_note_files(spark, tables_dir, paths: list[str] | None = None):
+    """Loads the files at ``paths``; without them, every note file whose latest read decodes."""
     t = _t(spark, tables_dir)
-    paths = ingest.vault_scan(t.vault_files).select("file_path")
+    paths = ingest.vault_scan(t.vault_files).select("file_path") if paths is None else _column(spark, paths, "file_path")
     return ingest.load_note_files(t.vault_files, paths)
 
 
@@ -182,11 +186,11 @@ def resolve_links(spark, tables_dir):
     return links.resolve_links(_t(spark, tables_dir).notes)
 
 
-def note_by_title(spark, tables_dir):
-    """Looks up every target title of the stored edges."""
+def note_by_title(spark, tables_dir, titles: list[str] | None = None):
+    """Looks up notes by title; without ``titles``, every target title of the stored edges."""
     t = _t(spark, tables_dir)
-    titles = t.note_links.select(F.col("end_node_title").alias("title"))
-    return links.note_by_title(t.notes, titles)
+    wanted = t.note_links.select(F.col("end_node_title").alias("title")) if titles is None else _column(spark, titles, "title")
+    return links.note_by_title(t.notes, wanted)
 
 
 def relationships_for_titles(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_root: str | None = None,
@@ -199,7 +203,7 @@ def relationships_for_titles(spark, tables_dir, run_ts=DEFAULT_RUN_TS, store_roo
     if titles is None:
         chosen = t.note_links.select(F.col("start_node_title").alias("title"))
     else:
-        chosen = spark.createDataFrame([(title,) for title in titles], "title string")
+        chosen = _column(spark, titles, "title")
     store = TableStore(spark, store_root or workspace(spark, "relationships_for_titles"))
     edges = store.write_version(links.relationships_for_titles(t.notes, chosen, run_ts, uuid.uuid4().hex), "added_relationships")
     store.append(edges, "relationships")
@@ -236,9 +240,10 @@ def related_notes(spark, tables_dir):
 
 # --- stored graph -------------------------------------------------------------
 
-def note_neighbors(spark, tables_dir):
+def note_neighbors(spark, tables_dir, ids: list[str] | None = None):
+    """Edges into and out of the notes with these ids; without ``ids``, of all notes."""
     t = _t(spark, tables_dir)
-    return graph.note_neighbors(t.note_links, t.notes.select("id"))
+    return graph.note_neighbors(t.note_links, t.notes.select("id") if ids is None else _column(spark, ids, "id"))
 
 
 def backlink_counts(spark, tables_dir):
@@ -351,9 +356,11 @@ def search_candidates(spark, tables_dir):
     return search.search_candidates(t.search_requests, t.note_sections, t.notes)
 
 
-def adaptive_search(spark, tables_dir):
+def adaptive_search(spark, tables_dir, initial: float = 0.8, minimum: float = 0.3, step: float = 0.1, min_results: int = 1, max_results: int = 5):
+    """Sections for each request above the first threshold, from ``initial`` down to ``minimum``, that ``min_results`` of them reach."""
     t = _t(spark, tables_dir)
-    return search.adaptive_search(t.search_requests, t.note_sections, t.notes)
+    return search.adaptive_search(t.search_requests, t.note_sections, t.notes, initial=initial, minimum=minimum, step=step,
+                                  min_results=min_results, max_results=max_results)
 
 
 def adaptive_search_sections(spark, tables_dir):
@@ -400,17 +407,35 @@ def section_clusters(spark, tables_dir):
     return clusters
 
 
-def ann_cosine_search(spark, tables_dir, store_root: str | None = None):
+def ann_cosine_search(spark, tables_dir, index: str | None = None, area_share: float = 1.0, cell_share: float = 0.5):
+    """About the ten nearest sections by cosine for each request.
+
+    index: folder of a stored vector index, to which sections it lacks are added first; without it, one is built.
+    """
     t = _t(spark, tables_dir)
-    return vector_joins.ann_cosine_search(spark, t.search_requests, t.note_sections,
-                                          store_root or workspace(spark, "ann_cosine_search"))
+    if index is None:
+        index = workspace(spark, "vector-index")
+        vector_index.build_index(t.note_sections, index)
+    else:
+        known = vector_index.indexed_sections(spark, index).select(F.col("section_id").alias("id"))
+        vector_index.add_sections(t.note_sections.join(known, "id", "left_anti"), index)
+    return vector_index.search_index(t.search_requests, index, area_share=area_share, cell_share=cell_share)
+
 
+def text_query_search(spark, tables_dir, model=None, texts: list[str] | None = None):
+    """Embeds query texts with the configured model, then runs adaptive search on their vectors.
 
-def text_query_search(spark, tables_dir, model=None):
-    """Embeds each request's text with the configured model, then runs adaptive search on that vector."""
+    texts: what to search for, numbered from 1 in the result; a blank one is an error. Without them, the texts of the stored requests.
+    """
     t = _t(spark, tables_dir)
-    vecs = sections.embed_text(spark, t.search_requests, model)
-    req = t.search_requests.dropDuplicates(["query_id"]).drop("query_embedding").join(
+    requests = t.search_requests
+    if texts is not None:
+        if not all(text.strip() for text in texts):
+            raise ValueError("a query text is blank")
+        requests = spark.createDataFrame([(i, text) for i, text in enumerate(texts, 1)], "query_id long, query_text string")
+        requests = requests.unionByName(t.search_requests.limit(0), allowMissingColumns=True)
+    vecs = sections.embed_text(spark, requests, model)
+    req = requests.dropDuplicates(["query_id"]).drop("query_embedding").join(
         vecs.select("query_id", F.col("embedding").alias("query_embedding")), "query_id")
     return search.adaptive_search(req, t.note_sections, t.notes)
 

@@ -1,13 +1,12 @@
 """Vector jobs against exact NumPy computations on the stored sections."""
 
-import tempfile
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from mdlake.sources.tables import VaultTables
 from mdlake.operators import vector_joins
+from mdlake.plans import jobs
 from tests.conftest import data_dir
 
 
@@ -87,10 +86,8 @@ def test_ann_recall(spark):
     secs = _sections(folder)
     reqs = [r for r in pq.read_table(f"{folder}/search_requests.parquet").to_pylist() if r["query_embedding"] is not None]
     reqs = list({r["query_id"]: r for r in reqs}.values())
-    t = VaultTables(spark, folder)
     got = {}
-    for r in vector_joins.ann_cosine_search(spark, t.search_requests, t.note_sections,
-                                            tempfile.mkdtemp(prefix="mdlake-ivf-")).collect():
+    for r in jobs.ann_cosine_search(spark, folder).collect():
         got.setdefault(r.query_id, set()).add(r.section_id)
     recalls = []
     mat = np.asarray([s["embedding"] for s in secs], dtype=np.float64)
