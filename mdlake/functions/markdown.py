@@ -13,6 +13,8 @@ lambda body and re-evaluate it for every element.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,79 +112,89 @@ def with_prefix_sums(df: DataFrame, src: str, out: str) -> DataFrame:
     return df.drop(tmp_sums, tmp_starts)
 
 
-def with_structure(df: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``headings`` and ``links`` arrays for the Markdown in ``content``.
+def with_headings(df: DataFrame, content: str = "content") -> DataFrame:
+    """Add ``headings``, an array<struct<start:int, text:string>> of the Markdown in ``content``; texts are stripped."""
+    c = F.col(content)
+    df = with_once(df, _hp=F.split(c, HEADING_PATTERN, -1), _hm=F.regexp_extract_all(c, F.lit(HEADING_PATTERN), 0),
+                   _ht=F.regexp_extract_all(c, F.lit(HEADING_PATTERN), 2))
+    df = with_once(df, _hstep=F.zip_with(F.slice("_hp", 1, F.size("_hm")), F.col("_hm"), _step))
+    df = with_prefix_sums(df, "_hstep", "_hbefore")
+    df = with_once(df, headings=F.transform("_hbefore", lambda x, i: F.struct(
+        (x + F.length(F.element_at("_hp", i + 1))).cast("int").alias("start"), strip_ws(F.element_at("_ht", i + 1)).alias("text"))))
+    return df.drop("_hp", "_hm", "_ht", "_hstep", "_hbefore")
+
+
+def _step(piece: Column, match: Column) -> Column:
+    return (F.length(piece) + F.length(match)).cast("bigint")
+
 
-    ``headings``: array<struct<start:int, text:string>>, text stripped.
-    ``links``: array<struct<start:int, end:int, raw:string, target:string,
-    section:string, context:string>> of wiki links with a non-empty target,
-    in text order.  Offsets are 0-based code points.
+#: What can be told about a link, in the order of its struct.
+LINK_FIELDS = ("start", "end", "raw", "target", "section", "context")
+
+
+def with_links(df: DataFrame, content: str = "content", fields: Collection[str] = LINK_FIELDS) -> DataFrame:
+    """Add ``links``, an array with a struct of ``fields`` (and the target) for each wiki link with a non-empty target, in text order.
+
+    ``start`` and ``end`` are 0-based code points. ``section`` reads the column ``headings``. Only what the fields need is worked out.
     """
     c = F.col(content)
-    df = with_once(
-        df,
-        _lp=F.split(c, LINK_PATTERN, -1),
-        _lm=F.regexp_extract_all(c, F.lit(LINK_PATTERN), 0),
-        _hp=F.split(c, HEADING_PATTERN, -1),
-        _hm=F.regexp_extract_all(c, F.lit(HEADING_PATTERN), 0),
-        _ht=F.regexp_extract_all(c, F.lit(HEADING_PATTERN), 2),
-    )
-    def step(p, m):
-        return (F.length(p) + F.length(m)).cast("bigint")
-
-    df = with_once(
-        df,
-        _lstep=F.zip_with(F.slice("_lp", 1, F.size("_lm")), F.col("_lm"), step),
-        _hstep=F.zip_with(F.slice("_hp", 1, F.size("_hm")), F.col("_hm"), step),
-        # pieces and matches interleaved: p0, m0, p1, m1, ..., pn
-        _seq=F.slice(F.flatten(F.zip_with("_lp", "_lm", lambda p, m: F.array(p, m))), 1, 2 * F.size("_lm") + 1),
-    )
-    df = with_prefix_sums(df, "_lstep", "_lbefore")
-    df = with_prefix_sums(df, "_hstep", "_hbefore")
-    df = with_once(
-        df,
-        _lstart=F.transform("_lbefore", lambda x, i: (x + F.length(F.element_at("_lp", i + 1))).cast("int")),
-        _hstart=F.transform("_hbefore", lambda x, i: (x + F.length(F.element_at("_hp", i + 1))).cast("int")),
-    )
-    # Headings before each link: merge the sorted heading and link offsets,
-    # then count headings with a prefix sum over the merged order.
+    offsets = bool({"start", "end", "section"} & set(fields))
+    df = with_once(df, _lm=F.regexp_extract_all(c, F.lit(LINK_PATTERN), 0))
+    if offsets or "context" in fields:
+        df = with_once(df, _lp=F.split(c, LINK_PATTERN, -1))
+    if offsets:
+        df = with_once(df, _lstep=F.zip_with(F.slice("_lp", 1, F.size("_lm")), F.col("_lm"), _step))
+        df = with_prefix_sums(df, "_lstep", "_lbefore")
+        df = with_once(df, _lstart=F.transform("_lbefore", lambda x, i: (x + F.length(F.element_at("_lp", i + 1))).cast("int")))
+    if "context" in fields:
+        # Pieces and matches interleaved: p0, m0, p1, m1, ..., pn.
+        df = with_once(df, _seq=F.slice(F.flatten(F.zip_with("_lp", "_lm", lambda p, m: F.array(p, m))), 1, 2 * F.size("_lm") + 1))
+    if "section" in fields:
+        df = _with_heading_counts(df)
+
+    def link(m, i):
+        start = F.element_at("_lstart", i + 1)
+        raw = F.substring(m, F.lit(3), F.length(m) - 4)
+        found = {"target": link_target(raw)}
+        if "start" in fields:
+            found["start"] = start
+        if "end" in fields:
+            found["end"] = (start + F.length(m)).cast("int")
+        if "raw" in fields:
+            found["raw"] = raw
+        if "section" in fields:
+            nh = F.element_at("_link_heads", i + 1)
+            found["section"] = F.when(nh > 0, F.element_at("headings", F.greatest(nh, F.lit(1)))["text"]).otherwise(F.lit(NO_SECTION))
+        if "context" in fields:
+            k = 2 * i + 2  # 1-based position of this match in _seq
+            left = F.array_join(F.slice("_seq", F.greatest(k - _CONTEXT_ELEMS, F.lit(1)), F.least(F.lit(_CONTEXT_ELEMS), k - 1)), "")
+            right = F.array_join(F.slice("_seq", k + 1, _CONTEXT_ELEMS), "")
+            snippet = F.concat(_last_chars(left, CONTEXT_CHARS), m, F.substring(right, 1, CONTEXT_CHARS))
+            found["context"] = strip_ws(F.replace(snippet, F.lit("\n"), F.lit(" ")))
+        return F.struct(*[found[name].alias(name) for name in LINK_FIELDS if name in found])
+
+    df = with_once(df, links=F.filter(F.transform("_lm", link), lambda l: l["target"] != F.lit("")))
+    return df.drop("_lp", "_lm", "_lstep", "_lbefore", "_lstart", "_seq", "_link_heads")
+
+
+def _with_heading_counts(df: DataFrame) -> DataFrame:
+    """Add ``_link_heads``, the number of headings before each link: a prefix sum over the merged offsets of both."""
     df = with_once(df, _events=F.array_sort(F.concat(
-        F.transform("_hstart", lambda s: F.struct(s.alias("pos"), F.lit(0).alias("kind"))),
+        F.transform("headings", lambda h: F.struct(h["start"].alias("pos"), F.lit(0).alias("kind"))),
         F.transform("_lstart", lambda s: F.struct(s.alias("pos"), F.lit(1).alias("kind"))),
     )))
     df = with_once(df, _is_head=F.transform("_events", lambda e: F.when(e["kind"] == 0, 1).otherwise(0).cast("bigint")))
     df = with_prefix_sums(df, "_is_head", "_heads_before")
     df = with_once(df, _link_heads=F.transform(
-        F.filter(
-            F.zip_with("_events", "_heads_before", lambda e, h: F.struct(e["kind"].alias("kind"), (h + F.when(e["kind"] == 0, 1).otherwise(0)).alias("n"))),
-            lambda z: z["kind"] == 1,
-        ),
+        F.filter(F.zip_with("_events", "_heads_before", lambda e, h: F.struct(e["kind"].alias("kind"), h.alias("n"))), lambda z: z["kind"] == 1),
         lambda z: z["n"].cast("int"),
     ))
-    heads = F.transform("_hstart", lambda s, i: F.struct(s.alias("start"), strip_ws(F.element_at("_ht", i + 1)).alias("text")))
-    df = with_once(df, headings=heads)
+    return df.drop("_events", "_is_head", "_heads_before")
 
-    def link(m, i):
-        start = F.element_at("_lstart", i + 1)
-        raw = F.substring(m, F.lit(3), F.length(m) - 4)
-        nh = F.element_at("_link_heads", i + 1)
-        section = F.when(nh > 0, F.element_at("headings", F.greatest(nh, F.lit(1)))["text"]).otherwise(F.lit(NO_SECTION))
-        k = 2 * i + 2  # 1-based position of this match in _seq
-        left = F.array_join(F.slice("_seq", F.greatest(k - _CONTEXT_ELEMS, F.lit(1)), F.least(F.lit(_CONTEXT_ELEMS), k - 1)), "")
-        right = F.array_join(F.slice("_seq", k + 1, _CONTEXT_ELEMS), "")
-        snippet = F.concat(_last_chars(left, CONTEXT_CHARS), m, F.substring(right, 1, CONTEXT_CHARS))
-        return F.struct(
-            start.alias("start"),
-            (start + F.length(m)).cast("int").alias("end"),
-            raw.alias("raw"),
-            link_target(raw).alias("target"),
-            section.alias("section"),
-            strip_ws(F.replace(snippet, F.lit("\n"), F.lit(" "))).alias("context"),
-        )
 
-    df = with_once(df, links=F.filter(F.transform("_lm", link), lambda l: l["target"] != F.lit("")))
-    return df.drop("_lp", "_lm", "_hp", "_hm", "_ht", "_lstep", "_hstep", "_seq", "_lbefore", "_hbefore",
-                   "_lstart", "_hstart", "_events", "_is_head", "_heads_before", "_link_heads")
+def with_structure(df: DataFrame, content: str = "content") -> DataFrame:
+    """Add ``headings`` and ``links`` with all their fields."""
+    return with_links(with_headings(df, content), content)
 
 
 #: Pieces and matches on each side of a link that surely hold 50 code points:

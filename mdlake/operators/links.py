@@ -29,15 +29,17 @@ def note_structure(notes: DataFrame) -> DataFrame:
     return md.with_structure(notes.filter(F.col("content").isNotNull()), "content")
 
 
-def link_occurrences(notes: DataFrame, keep=("id",)) -> DataFrame:
-    """One row per kept wiki link: the ``keep`` note columns plus link fields."""
-    s = note_structure(notes.select(*set(keep) | {"content"}))
-    return s.select(*keep, F.inline("links"))
+def link_occurrences(notes: DataFrame, *fields: str) -> DataFrame:
+    """One row per kept wiki link: the note's id, the link's target and these fields of it."""
+    found = notes.filter(F.col("content").isNotNull()).select("id", "content")
+    if "section" in fields:
+        found = md.with_headings(found)
+    return md.with_links(found, fields=fields).select("id", F.inline("links"))
 
 
 def note_headings(notes: DataFrame) -> DataFrame:
     """Every heading of every note with its offset."""
-    s = note_structure(notes.select("id", "content"))
+    s = md.with_headings(notes.filter(F.col("content").isNotNull()).select("id", "content"))
     return s.select(F.col("id").alias("note_id"), F.inline("headings")).select(
         "note_id", F.col("start").alias("heading_start"), F.col("text").alias("heading_text")
     )
@@ -45,7 +47,7 @@ def note_headings(notes: DataFrame) -> DataFrame:
 
 def wiki_links(notes: DataFrame) -> DataFrame:
     """Every wiki link with its offset, raw text and cleaned target."""
-    return link_occurrences(notes).select(
+    return link_occurrences(notes, "start", "raw").select(
         F.col("id").alias("note_id"), F.col("start").alias("match_start"), F.col("raw").alias("raw_link"),
         F.col("target").alias("target_title"),
     )
@@ -53,14 +55,14 @@ def wiki_links(notes: DataFrame) -> DataFrame:
 
 def link_context(notes: DataFrame) -> DataFrame:
     """Fifty code points each side of every wiki link, on one line."""
-    return link_occurrences(notes).select(
+    return link_occurrences(notes, "start", "context").select(
         F.col("id").alias("note_id"), F.col("start").alias("match_start"), "context"
     )
 
 
 def link_sections(notes: DataFrame) -> DataFrame:
     """The heading each wiki link falls under."""
-    return link_occurrences(notes).select(
+    return link_occurrences(notes, "start", "section").select(
         F.col("id").alias("note_id"), F.col("start").alias("match_start"), "section"
     )
 
@@ -153,7 +155,7 @@ def relationships_for_titles(notes: DataFrame, titles: DataFrame, run_ts=None, r
 
 def related_notes(notes: DataFrame) -> DataFrame:
     """Per note, the sorted distinct link targets exactly as written."""
-    s = note_structure(notes.select("id", "file_path", "content"))
+    s = md.with_links(notes.filter(F.col("content").isNotNull()).select("id", "file_path", "content"), fields=())
     return s.select(
         F.col("id").alias("note_id"),
         "file_path",

@@ -21,6 +21,14 @@ def test_link_graph_runs_in_the_jvm_and_never_joins_note_bodies(spark):
     assert "PushedFilters: [IsNotNull(title), IsNotNull(content)" in plan
 
 
+def test_link_queries_work_out_only_what_they_return(spark):
+    parts = {"headings": "#{1,6}", "contexts": "_seq"}
+    for job, needed in {"note_headings": {"headings"}, "wiki_links": set(), "link_context": {"contexts"}, "link_sections": {"headings"},
+                        "resolve_links": set(), "related_notes": set()}.items():
+        plan = _plan(getattr(jobs, job)(spark, data_dir("sf0.01")))
+        assert {name for name, sign in parts.items() if sign in plan} == needed, job
+
+
 def test_search_scores_in_place_without_pairing_everything(spark):
     plan = _plan(jobs.match_notes_by_similarity(spark, data_dir("sf0.01")))
     assert "MapInArrow" in plan
