@@ -12,7 +12,6 @@ titles and paths are fetched for the winners alone.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mdlake.functions import vectors as V
+from mdlake.operators.keywords import folder_pattern
 from mdlake.operators.request_blocks import SECTION_BYTES, Sections, estimated_bytes, meet
 
 #: Result cap of the SQL-style search and the adaptive candidate pool.
@@ -366,42 +366,22 @@ def similarity_histogram(scored: DataFrame) -> DataFrame:
     return scored.groupBy("query_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("candidates"))
 
 
-#: Distinct folder patterns one pass may test; more are split into passes.
-PATTERN_BLOCK = 2000
-
-
-def _plain_escapes(pattern: str) -> str:
-    """The LIKE pattern without backslashes before ordinary characters, which Spark refuses."""
-    return re.sub(r"\\(.)", lambda m: m[0] if m[1] in "_%\\" else m[1], pattern, flags=re.DOTALL)
+#: Characters of a folder pattern, up to its first wildcard, by which notes find it.
+PREFIX_CHARS = 32
 
 
 def folder_filter(search_requests: DataFrame, notes: DataFrame) -> DataFrame:
     """Notes each request's folder prefix selects, with LIKE semantics ('_' and '%' are wildcards).
 
-    The distinct patterns are few (bounded by the requests, checked before
-    collecting); every note tests them inside its own row, so the notes are
-    scanned once and nothing is paired with everything.
+    A note meets only the distinct patterns that begin like its path, and is then tested against these.
     """
-    req = (
-        search_requests.filter(F.col("folder_path").isNotNull())
-        .select("query_id", "folder_path")
-        .dropDuplicates(["query_id"])
-    )
-    folders = req.select("folder_path").distinct()
-    n_patterns = folders.count()
-    n = notes.select(F.col("id").alias("note_id"), "file_path")
-    patterns = [r.folder_path for r in folders.collect()] if n_patterns else []
-    parts = []
-    for i in range(0, len(patterns), PATTERN_BLOCK):
-        block = F.array(*[F.struct(F.lit(p).alias("folder"), F.lit(_plain_escapes(p) + "%").alias("pattern")) for p in patterns[i:i + PATTERN_BLOCK]])
-        hits = F.transform(F.filter(block, lambda p: F.like(F.col("file_path"), p["pattern"])), lambda p: p["folder"])
-        parts.append(n.select("note_id", "file_path", F.explode(hits).alias("folder_path")))
-    if not parts:
-        return req.select("query_id", F.lit(None).cast("string").alias("note_id"),
-                          F.lit(None).cast("string").alias("file_path")).limit(0)
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+    req = search_requests.filter(F.col("folder_path").isNotNull()).select("query_id", "folder_path").dropDuplicates(["query_id"])
+    plain = F.regexp_replace(F.regexp_extract("pattern", r"(?s)^((?:[^_%\\]|\\.)*)", 1), r"(?s)\\(.)", "$1")
+    patterns = req.select("folder_path").distinct().withColumn("pattern", folder_pattern("folder_path")).withColumn("start", F.left(plain, F.lit(PREFIX_CHARS)))
+    lengths = [r[0] for r in patterns.select(F.length("start")).distinct().collect()] or [0]  # PREFIX_CHARS + 1 numbers at most
+    starts = F.array_distinct(F.array(*[F.left("file_path", F.lit(n)) for n in lengths]))
+    paths = notes.select(F.col("id").alias("note_id"), "file_path", F.explode(starts).alias("start"))
+    hits = paths.join(patterns, "start").filter(F.like("file_path", F.col("pattern")))
     return hits.join(req, "folder_path").select("query_id", "note_id", "file_path")
 
 
