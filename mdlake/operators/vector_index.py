@@ -118,7 +118,7 @@ def add_sections(note_sections: DataFrame, path: str, width: int = 1536) -> None
         rest = vectors - centres[nearest]
         step = np.maximum(np.abs(rest).max(axis=1), 1e-12) / 127
         codes = np.rint(rest / step[:, None]).astype(np.int8)
-        return pd.DataFrame({"section_id": part["section_id"], "area": part["area"], "cell": near["cell"].to_numpy()[nearest], "step": step,
+        return pd.DataFrame({"section_id": part["section_id"].astype(object), "area": part["area"], "cell": near["cell"].to_numpy()[nearest], "step": step,
                              "code": [c.tobytes() for c in codes], "embedding": part["embedding"]})
 
     coded = placed.groupBy("area", "slice").cogroup(cells.groupBy("area", "slice")).applyInPandas(
@@ -181,11 +181,12 @@ def search_index(requests: DataFrame, path: str, top: int = 10, area_share: floa
     def score(part: pd.DataFrame, coded: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(part) and len(coded):
+            ids = coded["section_id"].astype(object)  # joined string columns would be in pieces, which Spark does not take
             rest = np.frombuffer(b"".join(coded["code"]), np.int8).reshape(len(coded), -1).astype(np.float32) * coded["step"].to_numpy(np.float32)[:, None]
             about = part["base"].to_numpy()[:, None] + _units(part["vector"]) @ rest.T
             for query_id, near in zip(part["query_id"], about):
                 best = np.argsort(-near, kind="stable")[: RESCORED * top]
-                found.append(pd.DataFrame({"query_id": query_id, "section_id": coded["section_id"].to_numpy()[best], "area": coded["area"].iloc[0], "about": near[best]}))
+                found.append(pd.DataFrame({"query_id": query_id, "section_id": ids.iloc[best].reset_index(drop=True), "area": coded["area"].iloc[0], "about": near[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "section_id": [], "area": [], "about": []})
 
     keys = ["area", "cell", "slice"]

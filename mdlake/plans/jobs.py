@@ -410,15 +410,13 @@ def section_clusters(spark, tables_dir):
 def ann_cosine_search(spark, tables_dir, index: str | None = None, area_share: float = 1.0, cell_share: float = 0.5):
     """About the ten nearest sections by cosine for each request.
 
-    index: folder of a stored vector index, to which sections it lacks are added first; without it, one is built.
+    index: folder of a stored vector index, to which sections it lacks are added first; without it, cells are made for this search alone.
     """
     t = _t(spark, tables_dir)
     if index is None:
-        index = workspace(spark, "vector-index")
-        vector_index.build_index(t.note_sections, index)
-    else:
-        known = vector_index.indexed_sections(spark, index).select(F.col("section_id").alias("id"))
-        vector_index.add_sections(t.note_sections.join(known, "id", "left_anti"), index)
+        return vector_joins.ann_cosine_search(spark, t.search_requests, t.note_sections, workspace(spark, "ann_cosine_search"), probe_fraction=cell_share)
+    known = vector_index.indexed_sections(spark, index).select(F.col("section_id").alias("id"))
+    vector_index.add_sections(t.note_sections.join(known, "id", "left_anti"), index)
     return vector_index.search_index(t.search_requests, index, area_share=area_share, cell_share=cell_share)
 
 
