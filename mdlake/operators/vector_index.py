@@ -112,7 +112,7 @@ def add_sections(note_sections: DataFrame, path: str, width: int = 1536) -> None
 
     def encode(part: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
         if part.empty:
-            return pd.DataFrame({"section_id": [], "area": [], "cell": [], "step": [], "code": [], "embedding": []})
+            return pd.DataFrame({"section_id": [], "area": [], "cell": [], "step": [], "code": [], "embedding": []}, dtype=object)
         vectors, centres = _units(part["embedding"]), np.stack(near["centre"])
         nearest = (vectors @ centres.T).argmax(axis=1)
         rest = vectors - centres[nearest]
@@ -168,7 +168,7 @@ def search_index(requests: DataFrame, path: str, top: int = 10, area_share: floa
                 chosen = enough(np.argsort(-score, kind="stable"), n, cell_share)
                 found.append(pd.DataFrame({"query_id": query_id, "vector": [v] * len(chosen), "area": near["area"].iloc[0], "cell": near["cell"].to_numpy()[chosen],
                                            "base": score[chosen]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vector": [], "area": [], "cell": [], "base": []})
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vector": [], "area": [], "cell": [], "base": []}, dtype=object)
 
     visits = staged(visits.groupBy("area").cogroup(cells.groupBy("area")).applyInPandas(
         near_cells, "query_id long, vector array<float>, area int, cell int, base double"), "cell-visits")
@@ -186,7 +186,7 @@ def search_index(requests: DataFrame, path: str, top: int = 10, area_share: floa
             for query_id, near in zip(part["query_id"], about):
                 best = np.argsort(-near, kind="stable")[: RESCORED * top]
                 found.append(pd.DataFrame({"query_id": query_id, "section_id": coded["section_id"].to_numpy()[best], "area": coded["area"].iloc[0], "about": near[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "section_id": [], "area": [], "about": []})
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "section_id": [], "area": [], "about": []}, dtype=object)
 
     keys = ["area", "cell", "slice"]
     scored = visits.groupBy(*keys).cogroup(codes.groupBy(*keys)).applyInPandas(score, "query_id long, section_id string, area int, about double")
