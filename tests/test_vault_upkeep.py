@@ -124,3 +124,19 @@ def test_deletions_switch_all_tables_at_once(spark):
 def test_refreshed_links_have_one_edge_each(spark):
     edges = jobs.refresh_vault(spark, data_dir("sf0.01"))
     assert edges.select("start_path", "match_start").distinct().count() == edges.count() > 0
+
+
+def test_word_search_in_blocks_ranks_like_all_scores_at_once(spark, monkeypatch):
+    """Requests and notes made up here: one word stands in every text, so all of them pair up."""
+    monkeypatch.setattr(keywords, "REQUESTS_PER_BLOCK", 3)
+    monkeypatch.setattr(keywords, "NOTES_PER_BLOCK", 7)
+    notes = spark.createDataFrame([(f"n{i:02}", f"{'ab'[i % 2]}_/{i}.md", f"w{i % 5}", f"all {'w1 ' * (i % 4)}w{i % 3}") for i in range(40)],
+                                  "id string, file_path string, title string, content string")
+    requests = spark.createDataFrame([(i, f"ALL w{i % 4} none", [None, "a_/", "b%"][i % 3], [5, None, 0, 30][i % 4]) for i in range(10)],
+                                     "query_id long, query_text string, folder_path string, match_count int")
+    want = {}
+    for r in keywords.keyword_scores(requests, notes).collect():
+        want.setdefault((r.query_id, r.match_count or 200), []).append((-r.score, r.id))
+    want = {(q, rank, i, -s) for (q, k), found in want.items() for rank, (s, i) in enumerate(sorted(found)[:k], 1)}
+    got = [(r.query_id, r.rank, r.note_id, r.score) for r in keywords.keyword_search(requests, notes).collect()]
+    assert len(got) == len(want) > 100 and set(got) == want
