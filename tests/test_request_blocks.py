@@ -1,10 +1,12 @@
-"""Blocks of requests and sections: what a task holds."""
+"""Blocks of requests and sections: what a task holds, and how often a search runs."""
 
 import numpy as np
 import pyarrow as pa
 
 from mdlake.functions import vectors as V
-from mdlake.operators import request_blocks
+from mdlake.operators import answers, request_blocks
+from mdlake.sources.tables import VaultTables
+from tests.conftest import data_dir
 
 
 def test_requests_reach_a_block_in_batches(spark):
@@ -28,3 +30,9 @@ def test_stored_floats_score_like_doubles():
     q, s = rng.normal(size=(7, 12)), rng.normal(size=(50, 12)).astype(np.float32)
     got = V.block_similarity(q, s, np.einsum("ij,ij->i", s, s, dtype=np.float64), rows=16)
     assert np.allclose(got, [V.exact_similarity(x, s.astype(np.float64)) for x in q], atol=1e-6)
+
+
+def test_answer_passages_search_once(spark):
+    t = VaultTables(spark, data_dir("sf0.001"))
+    plan = answers.answer_passages(t.live_requests, t.note_sections, t.notes)._jdf.queryExecution().toString()
+    assert "MapInArrow" not in plan
