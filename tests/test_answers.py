@@ -4,8 +4,9 @@ import collections
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from mdlake.operators import answers, sections
+from mdlake.operators import answers, keywords, sections
 from mdlake.operators.keywords import keyword_scores
 from mdlake.plans import jobs
 from mdlake.sources.tables import TableStore, VaultTables
@@ -81,3 +82,15 @@ def test_refreshed_index_covers_the_synced_notes(spark, tmp_path):
     known = {r.id: r for r in VaultTables(spark, data_dir("sf0.01")).note_sections.collect()}
     reused = out.filter("reused_section_id IS NOT NULL").collect()
     assert reused and all(known[r.reused_section_id].raw_content == r.raw_content and known[r.reused_section_id].embedding == r.embedding for r in reused)
+
+
+def test_places_beyond_the_best_notes_are_counted(spark, monkeypatch):
+    """Notes and a request made up here, in several small blocks."""
+    monkeypatch.setattr(keywords, "NOTES_PER_BLOCK", 9)
+    rows = [(f"n{i:02d}", f"p{i}.md", "T", "word " * (i % 7 + 1) + "other " * (i % 5)) for i in range(40)]
+    notes = spark.createDataFrame(rows, "id string, file_path string, title string, content string")
+    requests = spark.createDataFrame([(1, "word", None, 2)], "query_id long, query_text string, folder_path string, match_count int")
+    full = [r.id for r in keywords.keyword_scores(requests, notes).orderBy(F.desc("score"), "id").collect()]
+    sought = spark.createDataFrame([(1, full[i]) for i in (0, 9, 25, 39)] + [(1, "none")], "query_id long, id string")
+    got = keywords.keyword_ranks(requests, notes, sought, lambda k: k + 1).collect()
+    assert sorted((r.word_rank, r.id) for r in got) == [(i + 1, full[i]) for i in (0, 1, 2, 9, 25, 39)]
