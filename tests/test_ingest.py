@@ -5,6 +5,8 @@ import datetime as dt
 
 from mdlake import schemas
 from mdlake.operators import ingest, upsert
+from mdlake.sources.tables import VaultTables
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -64,3 +66,9 @@ def test_upsert_window_bounds(spark):
     out = {r.file_path: r.title for r in upsert.upsert_notes(vf, notes, lo, hi, "2026-01-01").collect()}
     # from_ts is inclusive and to_ts exclusive: the read at minute 9 is outside the window.
     assert out == {"a.md": "A", "b.md": "B"}
+
+
+def test_files_are_loaded_once(spark):
+    files = VaultTables(spark, data_dir("sf0.001")).vault_files
+    loaded = ingest.load_note_files(files, ingest.vault_scan(files).select("file_path"))
+    assert "Exchange" not in loaded._jdf.queryExecution().toString() and loaded.count() == ingest.vault_scan(files).count() > 0
