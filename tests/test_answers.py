@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mdlake.operators import answers, keywords, sections
+from mdlake.operators import answers, keywords, note_ranking, request_blocks, sections
 from mdlake.operators.keywords import keyword_scores
 from mdlake.plans import jobs
+from mdlake.sources.staging import staged
 from mdlake.sources.tables import TableStore, VaultTables
 from tests.conftest import data_dir
 
@@ -94,3 +95,45 @@ def test_places_beyond_the_best_notes_are_counted(spark, monkeypatch):
     sought = spark.createDataFrame([(1, full[i]) for i in (0, 9, 25, 39)] + [(1, "none")], "query_id long, id string")
     got = keywords.keyword_ranks(requests, notes, sought, lambda k: k + 1).collect()
     assert sorted((r.word_rank, r.id) for r in got) == [(i + 1, full[i]) for i in (0, 1, 2, 9, 25, 39)]
+
+
+@pytest.fixture
+def many_notes(spark, monkeypatch):
+    """Requests that every note passes, and 200 notes with one to three sections, all made up here; some vectors are equal. Several blocks of either."""
+    monkeypatch.setattr(request_blocks, "_block_counts", lambda *_: (3, 2))
+    vectors = np.random.default_rng(5).normal(0, 0.1, (300, 4)).astype(np.float32)
+    vectors[50:80] = vectors[:30]
+    stored = [(f"s{i}", f"n{i % 200 if i % 3 else i % 100:03d}", [float(x) for x in v]) for i, v in enumerate(vectors)]
+    notes = spark.createDataFrame([(f"n{i:03d}", f"p{i}.md", "T", "word") for i in range(200)], "id string, file_path string, title string, content string")
+    found = spark.createDataFrame(stored, "id string, note_id string, embedding array<float>")
+    asked = [(q, None, [float(x) for x in vectors[q]], None, -9.0, 1) for q in (0, 7, 200)]
+    requests = spark.createDataFrame(asked, "query_id long, query_text string, query_embedding array<float>, folder_path string, match_threshold double, match_count int")
+    places = {}
+    for q in (0, 7, 200):
+        near, best = 1 - np.sqrt(((vectors.astype(np.float64) - vectors[q]) ** 2).sum(axis=1)), {}
+        for (_, note, _), score in zip(stored, near):
+            best[note] = max(best.get(note, -9), score)
+        places |= {(q, note): i for i, note in enumerate(sorted(best, key=lambda n: (-best[n], n)), 1)}
+    return requests, found, notes, places
+
+
+def test_places_in_the_meaning_ranking_are_counted(spark, many_notes):
+    requests, stored, notes, places = many_notes
+    near = note_ranking.nearest_notes(requests.withColumn("match_count", F.lit(20)), stored, notes).collect()
+    assert {(r.query_id, r.id): r.meaning_rank for r in near} == {k: v for k, v in places.items() if v <= 20}
+    sought = spark.createDataFrame([*places, (0, "none")], "query_id long, id string")
+    assert {(r.query_id, r.id): r.meaning_rank for r in note_ranking.note_places(requests, stored, notes, sought).collect()} == places
+
+
+def test_hybrid_search_writes_no_full_rankings(many_notes, monkeypatch):
+    requests, stored, notes, places = many_notes
+    written = []
+
+    def counted(df, name, *rest):
+        written.append(staged(df, name, *rest))
+        return written[-1]
+
+    monkeypatch.setattr(answers, "staged", counted)
+    best = answers.hybrid_search(requests, stored, notes).collect()
+    assert {(r.query_id, r.note_id) for r in best} == {k for k, v in places.items() if v == 1}
+    assert max(table.count() for table in written) <= 3 * (2 + answers.RANK_OFFSET)
