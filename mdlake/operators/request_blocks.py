@@ -30,9 +30,6 @@ SECTION_BYTES, REQUEST_BYTES = 128 << 20, 512 << 20
 #: Blocks are made smaller, down to these bytes of sections and this number of requests, until each core has TASKS_PER_CORE pairs of blocks.
 LEAST_SECTION_BYTES, LEAST_REQUESTS, TASKS_PER_CORE = 4 << 20, 512, 3
 
-#: The optimizer takes rows that come from memory for this large, or larger.
-_UNKNOWN = 1 << 60
-
 REQUEST_COLUMNS = ["query_id", "folder_path", "match_threshold", "match_count"]
 
 
@@ -46,33 +43,30 @@ class Sections:
     squares: np.ndarray
 
 
-def estimated_bytes(df: DataFrame, width: int) -> int:
-    """Size of the tables that ``df`` reads, by the optimizer's statistics; where these know none, its rows times vectors of ``width`` floats."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
-    total = 0
-    while leaves.hasNext():
-        total += int(str(leaves.next().stats().sizeInBytes()))
-    return total if total < _UNKNOWN else df.count() * width * 4
+def vector_bytes(sections: DataFrame, width: int) -> int:
+    """Size of all vectors in memory. They are counted, as files in which vectors repeat are many times smaller."""
+    return sections.count() * width * 4
 
 
-def _block_counts(sections: DataFrame, n_requests: int, width: int) -> tuple[int, int]:
+def _block_counts(size: int, tasks: int, n_requests: int, width: int) -> tuple[int, int]:
     """Numbers of section blocks and request blocks: enough for all cores, with few copies of either side."""
-    size, tasks = estimated_bytes(sections, width), TASKS_PER_CORE * sections.sparkSession.sparkContext.defaultParallelism
     even = math.ceil(math.sqrt(tasks * size / max(1, n_requests * width * 4)))
     section_blocks = min(1 << 20, max(1, -(-size // SECTION_BYTES), min(even, tasks, size // LEAST_SECTION_BYTES)))
     return section_blocks, max(1, -(-n_requests * width * 8 // REQUEST_BYTES), min(tasks // section_blocks, n_requests // LEAST_REQUESTS))
 
 
 def meet(requests: DataFrame, sections: DataFrame, visit: Callable[[pa.RecordBatch, dict[int, Sections]], Iterator[pa.RecordBatch]], schema,
-         paths: DataFrame | None = None, n_requests: int = 1, width: int = 1, given: tuple[str, ...] = ()) -> DataFrame:
+         paths: DataFrame | None = None, n_requests: int = 1, width: int = 1, given: tuple[str, ...] = (),
+         size: int | None = None) -> DataFrame:
     """Call ``visit`` with each batch of requests and each block of sections, these by the width of their vectors.
 
     requests: REQUEST_COLUMNS and ``query_embedding``. sections: section_id and embedding. paths: section_id and note_path; with it, only the
     sections that it names take part. n_requests, width: how many requests there are, and their vectors' length.
-    given: further columns of the requests for ``visit``.
+    given: further columns of the requests for ``visit``. size: ``vector_bytes`` of the sections, if known.
     """
     ensure_importable(requests.sparkSession)
-    section_blocks, request_blocks = _block_counts(sections, n_requests, width)
+    tasks = TASKS_PER_CORE * sections.sparkSession.sparkContext.defaultParallelism
+    section_blocks, request_blocks = _block_counts(vector_bytes(sections, width) if size is None else size, tasks, n_requests, width)
 
     def spread(key: str, own: int, other: int, factor: int, other_factor: int):
         mine = F.pmod(F.xxhash64(key), F.lit(own)) * factor
@@ -110,15 +104,18 @@ def meet(requests: DataFrame, sections: DataFrame, visit: Callable[[pa.RecordBat
 
 
 def _by_width(stored: Iterator[tuple[np.ndarray, np.ndarray | None, pa.ListArray]]) -> dict[int, Sections]:
-    parts = defaultdict(list)
+    parts, matrices = defaultdict(list), {}
     for ids, paths, vectors in stored:
         for width in vectors.value_lengths().unique().drop_null().to_pylist():
-            rows, matrix = V.list_matrix(vectors, width, stored_type=True)
-            parts[width].append((ids[rows], None if paths is None else paths[rows], matrix, np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)))
+            rows, part = V.list_matrix(vectors, width, stored_type=True)
+            parts[width].append((ids[rows], None if paths is None else paths[rows], np.einsum("ij,ij->i", part, part, dtype=np.float64)))
+            matrix = matrices.setdefault(width, np.empty((0, width), part.dtype))
+            matrix.resize((len(matrix) + len(part), width), refcheck=False)  # grows in place, so the vectors are never held twice
+            matrix[-len(part) :] = part
     held = {}
-    for width in list(parts):
-        ids, paths, matrices, squares = zip(*parts.pop(width))
-        held[width] = Sections(np.concatenate(ids), None if paths[0] is None else np.concatenate(paths), np.concatenate(matrices), np.concatenate(squares))
+    for width, matrix in matrices.items():
+        ids, paths, squares = zip(*parts.pop(width))
+        held[width] = Sections(np.concatenate(ids), None if paths[0] is None else np.concatenate(paths), matrix, np.concatenate(squares))
     return held
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mdlake.functions import vectors as V
 from mdlake.operators.keywords import folder_pattern
-from mdlake.operators.request_blocks import SECTION_BYTES, Sections, estimated_bytes, meet
+from mdlake.operators.request_blocks import SECTION_BYTES, Sections, meet, vector_bytes
 
 #: Result cap of the SQL-style search and the adaptive candidate pool.
 MAX_MATCHES = 200
@@ -102,7 +102,7 @@ def _prepare(requests: pa.RecordBatch, plan: _Plan) -> dict:
     query_id, folder = requests["query_id"].to_numpy(), np.array([*requests["folder_path"].to_pylist(), None], object)[:-1]
     groups = {}
     for width in requests["vector"].value_lengths().unique().drop_null().to_pylist():
-        rows, q = V.list_matrix(requests["vector"], width)
+        rows, q = V.list_matrix(requests["vector"], width, stored_type=True)
         groups[width] = {"query_id": query_id[rows], "q": q, "k": k[rows], "thr": thresholds[rows].astype(np.float64), "folder": folder[rows]}
     return groups
 
@@ -139,6 +139,7 @@ def _score_group(g: dict, held: Sections, plan: _Plan) -> Iterator[pa.RecordBatc
     s = held.vectors
     for lo in range(0, len(g["q"]), QUERY_CHUNK):
         q, thr, folders = (g[c][lo : lo + QUERY_CHUNK] for c in ("q", "thr", "folder"))
+        q = q.astype(np.float64)
         k = np.clip(g["k"][lo : lo + QUERY_CHUNK], 0, len(s))
         if plan.use_threshold:
             k = np.where(np.isnan(thr), 0, k)
@@ -196,9 +197,10 @@ def scored_top_k(requests: DataFrame, note_sections: DataFrame, notes: DataFrame
     """
     vectors, paths = _vectors_and_paths(note_sections, notes)
     n, width = request_sizes(requests)
-    best = meet(requests, vectors, _best_of_block(plan), "query_id long, section_id string, similarity double, _k long", paths, n, width)
+    size = vector_bytes(vectors, width)
+    best = meet(requests, vectors, _best_of_block(plan), "query_id long, section_id string, similarity double, _k long", paths, n, width, size=size)
     order = [F.desc("similarity"), F.asc("section_id")]
-    fan = estimated_bytes(vectors, width) // SECTION_BYTES // MERGE_FAN_IN
+    fan = size // SECTION_BYTES // MERGE_FAN_IN
     if fan > 1:
         # Two-level merge: first the best k per (request, slice of sections),
         # then per request, so no task receives k rows from every block.

@@ -36,3 +36,16 @@ def test_answer_passages_search_once(spark):
     t = VaultTables(spark, data_dir("sf0.001"))
     plan = answers.answer_passages(t.live_requests, t.note_sections, t.notes)._jdf.queryExecution().toString()
     assert "MapInArrow" not in plan
+
+
+def test_blocks_keep_their_size_where_files_pack_vectors_well(spark, tmp_path, monkeypatch):
+    """A table made up here, whose 20,000 equal vectors take a few kilobytes as a file."""
+    monkeypatch.setattr(request_blocks, "SECTION_BYTES", 1 << 20)
+    spark.range(20_000).selectExpr("CAST(id AS STRING) AS section_id", "array_repeat(1F, 64) AS embedding").write.parquet(f"{tmp_path}/sections")
+    requests = spark.sql("SELECT 1L AS query_id, CAST(NULL AS STRING) AS folder_path, 0D AS match_threshold, 1 AS match_count, array_repeat(1F, 64) AS query_embedding")
+
+    def visit(batch, held):
+        yield pa.record_batch({"held": pa.array([sections.vectors.nbytes for sections in held.values()])})
+
+    found = request_blocks.meet(requests, spark.read.parquet(f"{tmp_path}/sections"), visit, "held long", width=64).collect()
+    assert sum(r.held for r in found) == 20_000 * 64 * 4 and max(r.held for r in found) < 2 << 20
