@@ -101,3 +101,20 @@ def test_sections_that_fail_are_reported_and_not_stored(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "stream/tables/embedding_failures")).count() == 1
     assert [r.query_id for r in jobs.embed_text(spark, folder, model=Failing(), store_root=str(tmp_path / "text")).collect()] == [2]
     assert [r.query_id for r in TableStore(spark, str(tmp_path / "text")).read("blank_query_texts").collect()] == [1]
+
+
+def test_a_model_gets_texts_in_parts_and_its_vectors_are_packed():
+    """Texts and a model made up here; it fails on one of them."""
+    sizes = []
+
+    class Model:
+        def embed(self, texts):
+            sizes.append(len(texts))
+            if "text 7" in texts:
+                raise ValueError("text 7")
+            return [[0.5] * 8 for _ in texts]
+
+    texts = [f"text {i}" for i in range(500)]
+    found = embed_texts(texts, Model())
+    assert max(sizes) < 200 and [t for t, v in zip(texts, found) if v is None] == ["text 7"]
+    assert all(memoryview(v).nbytes == 32 for v in found if v is not None)
