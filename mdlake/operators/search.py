@@ -223,7 +223,9 @@ def scored_top_k(requests: DataFrame, note_sections: DataFrame, notes: DataFrame
 def match_notes_by_similarity(search_requests: DataFrame, note_sections: DataFrame, notes: DataFrame) -> DataFrame:
     """Per request: sections above its threshold, in its folder, best first, at most least(match_count, 200)."""
     plan = _Plan(use_threshold=True, use_folder=True, fixed_k=None)
-    return scored_top_k(distinct_requests(search_requests), note_sections, notes, plan)
+    # Each request's vector goes to every block of sections, so those that can match nothing are left out before.
+    answerable = distinct_requests(search_requests).filter("match_threshold < 1 AND coalesce(match_count, 1) > 0")
+    return scored_top_k(answerable, note_sections, notes, plan)
 
 
 def search_candidates(search_requests: DataFrame, note_sections: DataFrame, notes: DataFrame,

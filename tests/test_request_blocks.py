@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from mdlake.functions import vectors as V
-from mdlake.operators import answers, request_blocks
+from mdlake.operators import answers, request_blocks, search
 from mdlake.sources.tables import VaultTables
 from tests.conftest import data_dir
 
@@ -49,3 +49,14 @@ def test_blocks_keep_their_size_where_files_pack_vectors_well(spark, tmp_path, m
 
     found = request_blocks.meet(requests, spark.read.parquet(f"{tmp_path}/sections"), visit, "held long", width=64).collect()
     assert sum(r.held for r in found) == 20_000 * 64 * 4 and max(r.held for r in found) < 2 << 20
+
+
+def test_requests_that_match_nothing_reach_no_block(spark, monkeypatch):
+    t = VaultTables(spark, data_dir("sf0.01"))
+    requests = t.search_requests.filter("query_embedding IS NOT NULL").limit(1)
+    asked = spark.createDataFrame([(1, 0.2, 5), (2, None, 5), (3, 1.0, 5), (4, 0.2, 0), (5, 0.2, None)], "query_id long, match_threshold double, match_count int")
+    asked = requests.drop("query_id", "match_threshold", "match_count").crossJoin(asked)
+    met = []
+    monkeypatch.setattr(search, "meet", lambda found, *rest, **more: met.append(found) or request_blocks.meet(found, *rest, **more))
+    search.match_notes_by_similarity(asked, t.note_sections, t.notes)
+    assert {r.query_id for r in met[0].collect()} == {1, 5}
