@@ -80,22 +80,16 @@ def dedupe_relationships(note_links: DataFrame) -> DataFrame:
 
 
 def reresolve_dangling_links(note_links: DataFrame, notes: DataFrame, run_ts=None) -> DataFrame:
-    """Point dangling edges at notes that now carry their target title; stamp the updated rows."""
-    ts = as_timestamp(run_ts)
-    winners = title_winners(notes).select("title_key", F.col("end_node_id").alias("_new_id"),
-                                          F.col("end_node_title").alias("_new_title"))
-    dangling = F.col("end_node_id").isNull()
-    j = note_links.withColumn("_key", F.when(dangling, F.lower("end_node_title"))).join(
-        winners, F.col("_key") == winners.title_key, "left"
-    )
-    hit = dangling & F.col("_new_id").isNotNull()
-    return j.select(
-        "id", "start_node_id", "start_node_title",
-        F.when(hit, F.col("_new_id")).otherwise(F.col("end_node_id")).alias("end_node_id"),
-        F.when(hit, F.col("_new_title")).otherwise(F.col("end_node_title")).alias("end_node_title"),
-        "relationship_type", "context", "section", "created_at",
-        F.when(hit, ts).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
+    """Point dangling edges at notes that now carry their target title; stamp the updated rows.
+
+    Only dangling edges are joined: the others have no title to look up and would all meet in one task.
+    """
+    winners = title_winners(notes).select("title_key", F.struct("end_node_id", "end_node_title").alias("_new"))
+    found = note_links.filter("end_node_id IS NULL").join(winners, F.lower("end_node_title") == winners.title_key, "left")
+    hit = F.col("_new.end_node_id").isNotNull()
+    new = {"end_node_id": F.col("_new.end_node_id"), "end_node_title": F.col("_new.end_node_title"), "updated_at": as_timestamp(run_ts)}
+    found = found.withColumns({c: F.when(hit, value).otherwise(F.col(c)) for c, value in new.items()})
+    return note_links.filter("end_node_id IS NOT NULL").unionByName(found.select(note_links.columns))
 
 
 def update_relationships(note_links: DataFrame, updates: DataFrame, run_ts=None) -> DataFrame:

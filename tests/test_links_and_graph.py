@@ -1,12 +1,15 @@
 """Link graph building and stored-graph jobs against brute-force Python versions."""
 
+import collections
 import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from mdlake import schemas
 from mdlake.operators import graph, links
+from mdlake.sources.tables import VaultTables
 from tests.conftest import data_dir
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -211,3 +214,21 @@ def test_components_ignore_loops_repeats_and_nulls(spark):
     edges = spark.createDataFrame([(1, 1), (5, 3), (3, 5), (5, 3), (None, 3), (9, 8), (8, 5), (20, 21)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(3, 3), (5, 3), (8, 3), (9, 3), (20, 20), (21, 20)}
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_resolved_edges_stay_spread_while_dangling_ones_are_resolved(spark):
+    """Edges made up here: 1,000 resolved ones and two that dangle, of which one finds a note."""
+    t = VaultTables(spark, data_dir("sf0.001"))
+    edges = spark.range(1002).repartition(4).selectExpr(
+        "CAST(id AS STRING) AS id", "IF(id < 1000, 'n', NULL) AS end_node_id", "IF(id = 1001, 'Found', 'none') AS end_node_title")
+    edges = edges.unionByName(t.note_links.limit(0), allowMissingColumns=True).select(t.note_links.columns)
+    notes = spark.createDataFrame([("x", "x.md", "found")], "id string, file_path string, title string")
+    for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"):
+        spark.conf.set(key, "false" if "adaptive" in key else "-1")
+    try:
+        rows = graph.reresolve_dangling_links(edges, notes, "2026-01-01").select("*", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(rows) == 1002 and max(collections.Counter(r.part for r in rows).values()) < 400
+    assert [(r.id, r.end_node_id, r.end_node_title) for r in rows if r.updated_at] == [("1001", "x", "found")]
