@@ -128,3 +128,21 @@ def test_near_duplicates_in_one_crowded_cell(spark):
     got = vector_joins.near_duplicate_sections(spark, df, 0.9, block_rows=8).collect()
     assert {(r.section_a, r.section_b) for r in got} == want
     assert len(want) > 100
+
+
+def test_all_requests_are_scored_against_a_batch_at_once():
+    """Vectors made up here, one of them without length; the second request probes one cell only."""
+    import pyarrow as pa
+
+    from mdlake.operators.vector_joins import _best_cosines
+
+    rng = np.random.default_rng(3)
+    stored, asked, cells = rng.normal(size=(40, 6)).astype(np.float32), rng.normal(size=(3, 6)), np.arange(40) % 4
+    stored[11], stored[20:24] = 0, stored[4:8]
+    probes = np.ones((3, 4), bool)
+    probes[1] = [False, True, False, False]
+    batch = pa.RecordBatch.from_pydict({"section_id": [f"s{i:02d}" for i in range(40)], "embedding": pa.array(list(stored), pa.list_(pa.float32())), "cell": pa.array(cells, pa.int32())})
+    got = [r for part in _best_cosines(batch, np.array([5, 6, 7]), asked, probes, 9) for r in part.to_pylist()]
+    for query_id, q, probed in zip((5, 6, 7), asked, probes):
+        near = [(-round(float(s @ q / np.linalg.norm(s) / np.linalg.norm(q)), 12), f"s{i:02d}") for i, s in enumerate(stored.astype(np.float64)) if s.any() and probed[cells[i]]]
+        assert [(-round(r["cosine"], 12), r["section_id"]) for r in got if r["query_id"] == query_id] == sorted(near)[:9]
