@@ -162,3 +162,23 @@ def test_sql_function_equals_the_batch_search_for_any_folder_text(spark):
     got = match_via_sql_function(spark, requests, sections, notes).select(want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert {r.query_id for r in got.collect()} == set(range(len(folders)))
+
+
+def test_sql_function_reads_a_file_of_sections_once_for_all_calls(spark, monkeypatch):
+    """Calls for one file share its vectors, which are not copied for each pair of a call and a section. The vectors are made up here."""
+    import pyarrow as pa
+
+    from mdlake.operators import sql_functions
+
+    notes = spark.createDataFrame([("n", "t", "p.md")], "id string, title string, file_path string")
+    sections = spark.createDataFrame([(f"s{i}", "n", "content", "text", 1, [float(i), 1.0]) for i in range(9)],
+                                     "id string, note_id string, type string, raw_content string, section_order int, embedding array<float>")
+    sql_functions.register_match_function(spark, sections, notes)
+    (file,) = [r.file for r in spark.table(sql_functions.FILES_VIEW).collect()]
+    opened, open_shared = [], sql_functions.open_shared
+    monkeypatch.setattr(sql_functions, "open_shared", lambda name: opened.append(name) or open_shared(name))
+    vectors = pa.array([[float(i % 9), 1.0] for i in range(50)] + [None], pa.list_(pa.float32()))
+    n = len(vectors)
+    hits = sql_functions._best_of_file(pa.array([file] * n), vectors, pa.array([0.5] * n), pa.array([3] * n, pa.int32()), pa.nulls(n, pa.string()))
+    assert [[h["section_id"] for h in call] for call in hits.to_pylist()] == [[f"s{i % 9}"] for i in range(50)] + [[]]
+    assert opened == [file]
